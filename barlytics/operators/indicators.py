@@ -85,7 +85,8 @@ def bounded_indicators(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     df = df.withColumns({
         "bb_upper": F.col("bb_middle") + BB_WIDTH * F.col("_bb_sd"),
         "bb_lower": F.col("bb_middle") - BB_WIDTH * F.col("_bb_sd"),
-        "trend_flag": F.when(F.col("ma20") > F.col("ma50"), F.lit(1)).otherwise(F.lit(-1)),
+        # Averages are compared at 8 decimals so summation noise cannot flip a flat series.
+        "trend_flag": F.when(F.round("ma20", 8) > F.round("ma50", 8), F.lit(1)).otherwise(F.lit(-1)),
     })
     df = df.withColumns({"_prev_flag": F.lag("trend_flag").over(w), "_prev_rsi": F.lag("rsi").over(w)})
     return df.where("_own").drop("_d", "_bb_sd")
