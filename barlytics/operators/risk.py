@@ -46,10 +46,11 @@ def return_shape(series: DataFrame) -> DataFrame:
     r = returns(series)
     g = r.groupBy("symbol").agg(F.count("ret").alias("_n"), F.skewness("ret").alias("_g1"),
                                 F.kurtosis("ret").alias("_g2"), F.var_pop("ret").alias("_m2"))
-    n = F.col("_n").cast("double")
     ok = F.col("_m2") > 0
-    skew = F.when(ok & (n >= 3), F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))
-    kurt = F.when(ok & (n >= 4), ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    n3 = F.when(ok & (F.col("_n") >= 3), F.col("_n").cast("double"))
+    n4 = F.when(ok & (F.col("_n") >= 4), F.col("_n").cast("double"))
+    skew = F.col("_g1") * F.sqrt(n3 * (n3 - 1)) / (n3 - 2)
+    kurt = ((n4 + 1) * F.col("_g2") + 6) * (n4 - 1) / ((n4 - 2) * (n4 - 3))
     return g.select("symbol", skew.alias("skewness"), kurt.alias("kurtosis"))
 
 
@@ -73,7 +74,7 @@ def sharpe_ratio(series: DataFrame, compat: bool = False, rf: float = RISK_FREE,
     g = returns(series).groupBy("symbol").agg(F.count("ret").alias("_n"), F.avg(x).alias("_m"),
                                              F.stddev_samp(x).alias("_sd"))
     sharpe = F.when((F.col("_n") >= 2) & (F.col("_sd") > 0),
-                    F.lit(math.sqrt(periods)) * (F.col("_m") - F.lit(rf / periods)) / F.col("_sd"))
+                    F.lit(math.sqrt(periods)) * F.try_divide(F.col("_m") - F.lit(rf / periods), F.col("_sd")))
     return g.select("symbol", sharpe.alias("sharpe"))
 
 

@@ -362,3 +362,112 @@ def approx_distinct_users_per_symbol_job(spark: SparkSession, tables_dir: str) -
 
 def stale_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.stale_reports(_runs(spark, tables_dir), read_table(spark, tables_dir, "report_files"))
+
+
+# ---------------------------------------------------------------- statistical tests
+
+def normality_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.operators import stats
+    s = series(spark, tables_dir)
+    return stats.with_all_symbols(s, stats.normality_test(s))
+
+
+def shapiro_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.operators import stats
+    s = series(spark, tables_dir)
+    res = stats.shapiro_test(s)
+    n = risk.return_moments(s).select("symbol", F.col("n_returns").alias("_n"))
+    return (n.join(res, "symbol", "left")
+            .select("symbol", F.coalesce(F.col("n"), F.col("_n")).alias("n"), "w", "pvalue"))
+
+
+def adf_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.operators import stats
+    return stats.adf_test(series(spark, tables_dir))
+
+
+def stationarity_verdict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.stationarity_verdict(adf_test_job(spark, tables_dir))
+
+
+def normality_verdict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.normality_verdict(normality_test_job(spark, tables_dir))
+
+
+def arima_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.operators import forecast
+    return forecast.arima_forecast(series(spark, tables_dir))
+
+
+def statistical_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.operators import forecast, stats
+    s = series(spark, tables_dir)
+    adf = stats.adf_test(s).select("symbol", F.col("stat").alias("adf_stat"), F.col("pvalue").alias("adf_pvalue"))
+    k2 = stats.normality_test(s).select("symbol", F.col("pvalue").alias("normality_pvalue"))
+    ac = risk.return_autocorr(s)
+    ar = forecast.arima_forecast(s).select("symbol", F.col("forecast").alias("arima_forecast"),
+                                           F.col("status").alias("arima_status"))
+    return (stats.symbols(s).join(adf, "symbol", "left").join(k2, "symbol", "left")
+            .join(ac, "symbol", "left").join(ar, "symbol", "left")
+            .select("symbol", "adf_stat", "adf_pvalue", "normality_pvalue", "autocorr", "arima_forecast",
+                    F.coalesce(F.col("arima_status"), F.lit("failed")).alias("arima_status")))
+
+
+# ---------------------------------------------------------------- forecasts
+
+def forecast_training_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.operators import forecast
+    return forecast.forecast_training_rows(series(spark, tables_dir))
+
+
+def standardize_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.operators import forecast
+    return forecast.standardize_features(series(spark, tables_dir))
+
+
+def forecast_next_bar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.operators import forecast
+    return forecast.forecast_next_bar(series(spark, tables_dir))
+
+
+def volume_scenarios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scenarios from each symbol's last bar, standing in for a next-bar forecast."""
+    from barlytics.operators import forecast
+    s = series(spark, tables_dir)
+    last = s.where(F.col("n") == F.col("_bars")).select("symbol", "open", "high", "low", "close")
+    return forecast.volume_scenarios(last)
+
+
+# ---------------------------------------------------------------- report figures
+
+def key_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.operators import report
+    return report.key_findings_table(series(spark, tables_dir))
+
+
+def formatted_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.operators import report
+    return report.formatted_metrics(series(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def _report_job(spark: SparkSession, tables_dir: str, profile: str) -> DataFrame:
+    from barlytics.operators import report
+    folder = run_folder(spark, f"report_{profile}")
+    # Many report sections read the clean series; compute and store it once.
+    s = materialize(series(spark, tables_dir), f"{folder}/series")
+    rep = report.analysis_report(s, profile).unionByName(report.chart_rows(indicators.bounded_indicators(s)))
+    report.write_reports(rep, f"{folder}/reports")
+    return report.read_reports(spark, f"{folder}/reports").select(
+        "symbol", "section", "position", "metric", "value", "text")
+
+
+def analysis_report_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full report of every usable symbol, stored partitioned by symbol."""
+    return _report_job(spark, tables_dir, "full")
+
+
+def analysis_report_basic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short report (forecast, scenarios, snapshot, return statistics, trend) of every usable symbol."""
+    return _report_job(spark, tables_dir, "basic")
