@@ -471,3 +471,49 @@ def analysis_report_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analysis_report_basic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Short report (forecast, scenarios, snapshot, return statistics, trend) of every usable symbol."""
     return _report_job(spark, tables_dir, "basic")
+
+
+# ---------------------------------------------------------------- batch requests
+
+def run_analysis_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every analysis request, store reports and append the run log."""
+    from barlytics.operators.requests import run_requests
+    return run_requests(spark, read_table(spark, tables_dir, "analysis_requests"), _lines(spark, tables_dir),
+                        run_folder(spark, "requests"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_args(spark: SparkSession, tables_dir: str, name: str) -> dict:
+    schema = read_table(spark, tables_dir, name).schema
+    return {"source": tables_dir, "schema": schema, "glob": f"{name}.parquet"}
+
+
+def stream_bar_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the loaded bars through the upsert and return the curated table."""
+    from barlytics.streaming import jobs as sj
+    folder = run_folder(spark, "stream_bar_upsert")
+    sj.bar_upsert(spark, folder=folder, **_stream_args(spark, tables_dir, "price_bars"))
+    return sj.curated_bars(spark, folder)
+
+
+def stream_bar_file_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the uploaded files through validation and loading; return the loaded bars."""
+    from barlytics.streaming import jobs as sj
+    folder = run_folder(spark, "stream_bar_file_ingest")
+    sj.bar_file_ingest(spark, folder=folder, **_stream_args(spark, tables_dir, "bar_file_lines"))
+    return sj.ingested_bars(spark, folder)
+
+
+def stream_run_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.streaming import jobs as sj
+    folder = run_folder(spark, "stream_run_counts")
+    sj.run_counts(spark, folder=folder, **_stream_args(spark, tables_dir, "analysis_runs"))
+    return sj.current_run_counts(spark, folder)
+
+
+def stream_latest_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barlytics.streaming import jobs as sj
+    folder = run_folder(spark, "stream_latest_snapshot")
+    sj.latest_snapshot(spark, folder=folder, **_stream_args(spark, tables_dir, "price_bars"))
+    return sj.current_snapshot(spark, folder)
