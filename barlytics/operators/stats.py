@@ -44,25 +44,27 @@ def normality_test(series: DataFrame) -> DataFrame:
     g = _returns(series).groupBy("symbol").agg(
         F.count("ret").alias("n"), F.skewness("ret").alias("_g1"), F.kurtosis("ret").alias("_g2"),
         F.var_pop("ret").alias("_m2"))
-    # n is NULL where the test cannot run, so no formula below ever divides by zero.
-    n = F.when((F.col("n") >= 8) & (F.col("_m2") > 0), F.col("n").cast("double"))
-    y = F.col("_g1") * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
-    beta2 = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = F.sqrt(2 * (beta2 - 1)) - 1
-    delta = 1 / F.sqrt(0.5 * F.log(w2))
-    alpha = F.sqrt(2 / (w2 - 1))
-    z1 = delta * F.asinh(y / alpha)
-    b2 = F.col("_g2") + 3
-    mean_b2 = 3 * (n - 1) / (n + 1)
-    var_b2 = 24 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (b2 - mean_b2) / F.sqrt(var_b2)
-    sb1 = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6 + 8 / sb1 * (2 / sb1 + F.sqrt(1 + 4 / (sb1 * sb1)))
-    denom = 1 + x * F.sqrt(2 / (a - 4))
-    term2 = F.signum(denom) * F.cbrt(F.try_divide(1 - 2 / a, F.abs(denom)))
-    z2 = (1 - 2 / (9 * a) - term2) / F.sqrt(2 / (9 * a))
-    k2 = z1 * z1 + z2 * z2
-    k2 = finite_or_null(F.when(denom != 0, k2))
+    # Each step is its own column so no sub-expression is repeated in the plan.
+    # _nn is NULL where the test cannot run, so no formula below ever divides by zero.
+    c = F.col
+    g = g.withColumn("_nn", F.when((c("n") >= 8) & (c("_m2") > 0), c("n").cast("double")))
+    n = c("_nn")
+    g = g.withColumns({
+        "_y": c("_g1") * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2))),
+        "_beta2": 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9)),
+        "_x": (c("_g2") + 3 - 3 * (n - 1) / (n + 1))
+        / F.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))),
+        "_sb1": 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))),
+    })
+    g = g.withColumns({"_w2": F.sqrt(2 * (c("_beta2") - 1)) - 1,
+                       "_a": 6 + 8 / c("_sb1") * (2 / c("_sb1") + F.sqrt(1 + 4 / (c("_sb1") * c("_sb1"))))})
+    g = g.withColumns({"_z1": F.asinh(c("_y") / F.sqrt(2 / (c("_w2") - 1))) / F.sqrt(0.5 * F.log(c("_w2"))),
+                       "_den": 1 + c("_x") * F.sqrt(2 / (c("_a") - 4))})
+    g = g.withColumn("_z2", (1 - 2 / (9 * c("_a"))
+                             - F.signum(c("_den")) * F.cbrt(F.try_divide(1 - 2 / c("_a"), F.abs(c("_den")))))
+                     / F.sqrt(2 / (9 * c("_a"))))
+    g = g.withColumn("k2", finite_or_null(F.when(c("_den") != 0, c("_z1") * c("_z1") + c("_z2") * c("_z2"))))
+    k2 = c("k2")
     return g.select("symbol", "n", k2.alias("k2"), F.exp(-k2 / 2).alias("pvalue"))
 
 
