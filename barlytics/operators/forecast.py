@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from barlytics.functions import arima as arima_kernel
 from barlytics.functions import boosting
 from barlytics.operators.indicators import bounded_indicators
+from barlytics.operators.series import spread
 
 FEATURES = ("open", "high", "low", "close", "ret", "vol20", "ma20", "ma50", "rsi",
             "high_low", "open_close", "range_pct", "momentum")
@@ -72,38 +73,44 @@ def standardize_features(series: DataFrame, rows: DataFrame | None = None) -> Da
                     ((F.col("last_value") - F.col("mean")) / scale).alias("last_z")))
 
 
-FORECAST_SCHEMA = ("symbol string, next_open double, next_high double, next_low double, "
-                   "next_close double, status string")
+MODEL_SCHEMA = "symbol string, label string, forecast double, status string"
 
 
-def _fit_symbol(pdf: pd.DataFrame, trees: int, depth: int, rate: float) -> pd.DataFrame:
-    sym = pdf["symbol"].iloc[0]
+def _fit_label(pdf: pd.DataFrame, trees: int, depth: int, rate: float) -> pd.DataFrame:
+    """One symbol, one label: standardise on the training rows, fit, predict the last bar."""
+    sym, lab = pdf["symbol"].iloc[0], pdf["label"].iloc[0]
     train = pdf[pdf["_train"]]
     last = pdf[pdf["_last"]]
     feats = list(FEATURES)
-    empty = {"symbol": [sym], **{c: [None] for c in LABELS}, "status": ["insufficient_history"]}
     if train.empty or last.empty or last[feats].isna().any(axis=1).iloc[0]:
-        return pd.DataFrame(empty)
+        return pd.DataFrame({"symbol": [sym], "label": [lab], "forecast": [None], "status": ["insufficient_history"]})
     X = train[feats].to_numpy(dtype="float64")
     mean = X.mean(axis=0)
     sd = X.std(axis=0)
     sd = np.where(sd == 0, 1.0, sd)
-    Xz = (X - mean) / sd
     xz = (last[feats].to_numpy(dtype="float64")[0] - mean) / sd
-    out = {"symbol": [sym], "status": ["ok"]}
-    for lab in LABELS:
-        y = train[lab].to_numpy(dtype="float64")
-        out[lab] = [boosting.fit_predict(Xz, y, xz, trees=trees, depth=depth, rate=rate)]
-    return pd.DataFrame(out)[["symbol", *LABELS, "status"]]
+    f = boosting.fit_predict((X - mean) / sd, train["y"].to_numpy(dtype="float64"), xz,
+                             trees=trees, depth=depth, rate=rate)
+    return pd.DataFrame({"symbol": [sym], "label": [lab], "forecast": [f], "status": ["ok"]})
 
 
 def forecast_next_bar(series: DataFrame, trees: int = 100, depth: int = 3, rate: float = 0.1) -> DataFrame:
-    """Four boosted-tree forecasts of the next bar per symbol, one row per symbol."""
+    """Four boosted-tree forecasts of the next bar per symbol, one row per symbol.
+
+    Each (symbol, label) pair is its own group, so the four models of a symbol
+    train in parallel tasks.
+    """
     fr = feature_rows(series).where(F.col("_train") | F.col("_last"))
-    fitted = fr.select("symbol", *FEATURES, *LABELS, "_train", "_last").groupBy("symbol").applyInPandas(
-        lambda pdf: _fit_symbol(pdf, trees, depth, rate), FORECAST_SCHEMA)
-    return series.select("symbol").distinct().join(fitted, "symbol", "left").select(
-        "symbol", *LABELS, F.coalesce(F.col("status"), F.lit("insufficient_history")).alias("status"))
+    per_label = fr.select("symbol", *FEATURES, "_train", "_last",
+                          F.inline(F.array(*[F.struct(F.lit(lab).alias("label"), F.col(lab).alias("y"))
+                                             for lab in LABELS])))
+    fitted = (spread(per_label, ["symbol", "label"]).groupBy("symbol", "label")
+              .applyInPandas(lambda pdf: _fit_label(pdf, trees, depth, rate), MODEL_SCHEMA))
+    wide = fitted.groupBy("symbol").agg(
+        *[F.max(F.when(F.col("label") == lab, F.col("forecast"))).alias(lab) for lab in LABELS],
+        F.min("status").alias("status"))
+    # Every symbol has a last bar, so every symbol has groups and a row here.
+    return wide.select("symbol", *LABELS, F.coalesce(F.col("status"), F.lit("insufficient_history")).alias("status"))
 
 
 ARIMA_SCHEMA = "symbol string, forecast double, status string"
@@ -120,7 +127,8 @@ def _arima_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def arima_forecast(series: DataFrame) -> DataFrame:
     """One-step ARIMA(1,1,1) forecast of close, no drift, by exact likelihood."""
-    return series.select("symbol", "n", "close").groupBy("symbol").applyInPandas(_arima_symbol, ARIMA_SCHEMA)
+    return spread(series.select("symbol", "n", "close"), ["symbol"]).groupBy("symbol").applyInPandas(
+        _arima_symbol, ARIMA_SCHEMA)
 
 
 # Volume scenario multipliers for open, high, low, close.

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.operators.series import DEFAULT_CHUNK_ROWS, chunk_window, chunked, trailing
+from barlytics.operators.series import DEFAULT_CHUNK_ROWS, chunk_window, chunked, spread, trailing
 
 WINDOW_HALO = 201      # longest bounded frame (200-bar average) plus the previous bar
 EMA_HALO = 12_000      # (25/27) ** 12000 underflows double precision
@@ -112,7 +112,7 @@ def ema_indicators(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                    back: int = EMA_HALO) -> DataFrame:
     """EMA12, EMA26, MACD and its signal line per bar (keys symbol, _part, n)."""
     df = chunked(series.select("symbol", "n", "ts", "close", "_bars"), back=back, chunk_rows=chunk_rows)
-    return (df.select("symbol", "_part", "n", "ts", "close", "_own")
+    return (spread(df.select("symbol", "_part", "n", "ts", "close", "_own"), ["symbol", "_part"])
             .groupBy("symbol", "_part").applyInPandas(_ema_chunk, EMA_SCHEMA))
 
 

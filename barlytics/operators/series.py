@@ -102,3 +102,13 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
         lo_v, hi_v = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
         out.append(F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(name))
     return g.select(*keys, *out)
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition by ``keys`` into the configured number of shuffle partitions.
+
+    Used before grouped Python passes: their cost is CPU per group, not bytes,
+    so the partition count must not be coalesced down by data size.
+    """
+    p = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(p, *keys)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from barlytics.functions.columns import finite_or_null
 from barlytics.functions.normal import norm_cdf, norm_ppf_col, norm_sf_udf
 from barlytics.operators.indicators import daily_return
-from barlytics.operators.series import DEFAULT_CHUNK_ROWS, chunked, rank_within
+from barlytics.operators.series import DEFAULT_CHUNK_ROWS, chunked, rank_within, spread
 
 
 def _returns(series: DataFrame) -> DataFrame:
@@ -287,9 +287,9 @@ def adf_test(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFra
     usable = per_sym.where((F.col("_K") >= 0) & F.col("_varies"))
     s = series.select("symbol", "n", "close").join(usable, "symbol")
     ch = chunked(s, back=max(kmax, 0) + 1, chunk_rows=chunk_rows)
-    parts = (ch.select("symbol", "_part", "n", "close", "_own", "_K", "_mean")
+    parts = (spread(ch.select("symbol", "_part", "n", "close", "_own", "_K", "_mean"), ["symbol", "_part"])
              .groupBy("symbol", "_part").applyInPandas(_gram_chunk, GRAM_SCHEMA))
     summed = parts.groupBy("symbol", "kind", "t", "i", "j").agg(F.sum("v").alias("v"))
-    res = (summed.join(usable.select("symbol", "_K", "_bars"), "symbol")
+    res = (spread(summed.join(usable.select("symbol", "_K", "_bars"), "symbol"), ["symbol"])
            .groupBy("symbol").applyInPandas(_adf_symbol, ADF_SCHEMA))
     return symbols(series).join(res, "symbol", "left")

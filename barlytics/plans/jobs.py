@@ -23,8 +23,23 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean, numbered series (internal columns included)."""
-    return clean.clean_series(_bars(spark, tables_dir))
+    """The clean, numbered series (internal columns included).
+
+    Built once per version of the input and stored under the checkpoint
+    folder, sorted by symbol and bar so per-symbol reads skip row groups;
+    every analytic job then starts from that table instead of re-deriving it.
+    """
+    from barlytics.sources.tables import table_path
+    from barlytics.session import input_fingerprint, stored
+
+    src = table_path(tables_dir, "price_bars")
+
+    def build() -> DataFrame:
+        s = clean.clean_series(_bars(spark, tables_dir))
+        return s.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "symbol") \
+            .sortWithinPartitions("symbol", "n")
+
+    return stored(spark, "clean_series", input_fingerprint(spark, src), build)
 
 
 # ---------------------------------------------------------------- loading and cleaning

@@ -72,3 +72,39 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of the files under ``path`` (names, sizes, modification times).
+
+    Changes whenever the input is rewritten or appended to, so derived tables
+    keyed by it are rebuilt exactly when their input changes.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    it = fs.listFiles(p, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
+def stored(spark: SparkSession, name: str, key: str, build) -> DataFrame:
+    """Read the table ``name`` for ``key`` from the shared folder, building it once if absent.
+
+    ``build`` returns the DataFrame to store. The table is complete once
+    Spark's commit marker (``_SUCCESS``) exists; an interrupted write is
+    simply rebuilt.
+    """
+    path = f"{checkpoint_root(spark)}/barlytics/{name}/{key}"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(conf).exists(marker):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
