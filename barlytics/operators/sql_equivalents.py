@@ -268,3 +268,235 @@ WHERE file_path NOT IN (SELECT DISTINCT file_path FROM bar_file_lines)"""
 EMPTY_FILES_SQL = """
 SELECT file_path, max(CASE WHEN line_no = 1 THEN regexp_replace(line, '\\r$', '') END) AS header
 FROM bar_file_lines GROUP BY file_path HAVING count(*) FILTER (WHERE line_no > 1) = 0"""
+
+# Loaded-bar bookkeeping.
+UPSERT_PRICE_BARS_SQL = """
+WITH dr AS (SELECT DISTINCT * FROM price_bars),
+v AS (SELECT symbol, ts, count(*) AS versions FROM dr GROUP BY symbol, ts),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY loaded_at DESC, source_file DESC,
+        close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+        low DESC NULLS LAST) AS rk FROM price_bars) WHERE rk = 1)
+SELECT w.symbol, w.ts, open, high, low, close, volume, source_file, loaded_at, versions
+FROM w JOIN v USING (symbol, ts)"""
+BAR_QUALITY_AUDIT_SQL = f"""WITH {CLEAN_CTE},
+raw AS (SELECT symbol, count(*) AS rows,
+    count(*) FILTER (WHERE open IS NULL OR isnan(open) OR isinf(open) OR high IS NULL OR isnan(high) OR isinf(high)
+                     OR low IS NULL OR isnan(low) OR isinf(low) OR close IS NULL OR isnan(close) OR isinf(close))
+      AS bad_price_rows,
+    count(*) FILTER (WHERE volume IS NULL) AS null_volume_rows,
+    count(*) FILTER (WHERE volume = 0) AS zero_volume_rows,
+    count(*) FILTER (WHERE isfinite(high) AND isfinite(low) AND high < low) AS inverted_rows
+  FROM price_bars GROUP BY symbol),
+dr AS (SELECT DISTINCT * FROM price_bars),
+pb AS (SELECT symbol, ts, count(*) AS v FROM dr GROUP BY symbol, ts),
+b AS (SELECT symbol, count(*) AS bars, sum(v) AS dist, count(*) FILTER (WHERE v >= 2) AS revised_bars
+      FROM pb GROUP BY symbol)
+SELECT raw.symbol, rows, bars, rows - dist AS repeated_rows, revised_bars, bad_price_rows, null_volume_rows,
+       zero_volume_rows, inverted_rows, raw.symbol IN (SELECT symbol FROM usable) AS usable
+FROM raw JOIN b USING (symbol)"""
+LATE_BAR_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT symbol, ts, loaded_at FROM price_bars),
+a AS (SELECT *, max(ts) OVER (PARTITION BY symbol ORDER BY epoch_us(loaded_at)
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead_ts FROM d)
+SELECT symbol, ts, loaded_at, ahead_ts, (epoch_us(ahead_ts) - epoch_us(ts)) / 86400000000.0 AS behind_days
+FROM a WHERE ahead_ts > ts"""
+BAR_GAPS_SQL = f"""WITH {CLEAN_CTE},
+g AS (SELECT symbol, lag(ts) OVER (PARTITION BY symbol ORDER BY n) AS prev_ts, ts FROM clean)
+SELECT symbol, prev_ts, ts, (epoch_us(ts) - epoch_us(prev_ts)) / 86400000000.0 AS gap_days
+FROM g WHERE prev_ts IS NOT NULL AND (epoch_us(ts) - epoch_us(prev_ts)) / 86400000000.0 > 4"""
+VOLUME_SCENARIOS_SQL = f"""WITH {CLEAN_CTE}
+SELECT symbol, 'high_volume' AS scenario, open * 1.01 AS open, high * 1.02 AS high, low * 1.005 AS low,
+       close * 1.015 AS close FROM clean WHERE n = bars
+UNION ALL
+SELECT symbol, 'low_volume', open * 0.995, high * 0.99, low * 0.98, close * 0.99 FROM clean WHERE n = bars"""
+
+# Forecast inputs.
+TRAINING_CTE = WINDOWS_CTE + """,
+feat AS (
+  SELECT symbol, ts, n, bars, open, high, low, close, ret, vol20, ma20, ma50, rsi, high - low AS high_low,
+         close - open AS open_close, (high - low) / NULLIF(close, 0) * 100 AS range_pct, momentum,
+         next_open, next_high, next_low, next_close,
+         (ret IS NOT NULL AND vol20 IS NOT NULL AND ma20 IS NOT NULL AND ma50 IS NOT NULL AND ma200 IS NOT NULL
+          AND rsi IS NOT NULL AND bb_sd IS NOT NULL AND momentum IS NOT NULL AND volume_momentum IS NOT NULL
+          AND (high - low) / NULLIF(close, 0) IS NOT NULL AND (volume IS NOT NULL OR NOT has_volume)
+          AND next_open IS NOT NULL AND next_high IS NOT NULL AND next_low IS NOT NULL
+          AND next_close IS NOT NULL) AS train
+  FROM ind
+)"""
+FORECAST_TRAINING_ROWS_SQL = f"""WITH {TRAINING_CTE}
+SELECT symbol, ts, open, high, low, close, ret, vol20, ma20, ma50, rsi, high_low, open_close, range_pct, momentum,
+       next_open, next_high, next_low, next_close FROM feat WHERE train"""
+STANDARDIZE_FEATURES_SQL = f"""WITH {TRAINING_CTE},
+l AS (UNPIVOT (SELECT symbol, train, n = bars AS last, open, high, low, close, ret, vol20, ma20, ma50, rsi,
+                      high_low, open_close, range_pct, momentum FROM feat WHERE train OR n = bars)
+      ON open, high, low, close, ret, vol20, ma20, ma50, rsi, high_low, open_close, range_pct, momentum
+      INTO NAME feature VALUE value),
+g AS (SELECT symbol, feature, avg(value) FILTER (WHERE train) AS mean,
+        CASE WHEN stddev_pop(value) FILTER (WHERE train) = 0 THEN 1.0
+             ELSE stddev_pop(value) FILTER (WHERE train) END AS scale,
+        count(*) FILTER (WHERE train) AS rows_, max(value) FILTER (WHERE last) AS last_value
+      FROM l GROUP BY symbol, feature)
+SELECT symbol, feature, mean, scale, last_value, (last_value - mean) / scale AS last_z FROM g WHERE rows_ > 0"""
+
+# Verdict rules over per-symbol figures.
+FIGURES_CTE = WINDOWS_CTE + """,
+snap AS (SELECT symbol, close, ma20, ma50, rsi FROM ind WHERE n = bars),
+fig AS (
+  SELECT symbol, count(ret) AS n_ret, stddev_samp(ret) * sqrt(252) AS annual_volatility,
+    CASE WHEN count(ret) >= 2 AND stddev_samp(ret / 100) > 0
+         THEN sqrt(252) * (avg(ret / 100) - 0.05 / 252) / stddev_samp(ret / 100) END AS sharpe,
+    quantile_cont(ret, 0.05) AS var95,
+    max(CASE WHEN n = 1 THEN close END) AS first_close, max(CASE WHEN n = bars THEN close END) AS last_close,
+    max(CASE WHEN n = bars THEN volume END) AS last_volume, avg(volume) AS mean_volume, bool_or(has_volume) AS hv
+  FROM rets GROUP BY symbol
+),
+ratio AS (SELECT symbol, CASE WHEN NOT hv OR mean_volume IS NULL OR mean_volume <= 0 THEN 1.0
+                              ELSE last_volume / mean_volume END AS ratio FROM fig)"""
+TREND_STATE_SQL = f"""WITH {FIGURES_CTE}
+SELECT symbol,
+  CASE WHEN round(close, 8) > round(ma20, 8) AND round(ma20, 8) > round(ma50, 8) THEN 'strong_up'
+       WHEN round(close, 8) > round(ma20, 8) THEN 'up'
+       WHEN round(close, 8) < round(ma20, 8) AND round(ma20, 8) < round(ma50, 8) THEN 'strong_down'
+       WHEN round(close, 8) < round(ma20, 8) THEN 'down' ELSE 'flat' END AS trend5,
+  CASE WHEN round(close, 8) > round(ma20, 8) THEN 'up' WHEN round(close, 8) < round(ma20, 8) THEN 'down'
+       ELSE 'flat' END AS trend3
+FROM snap"""
+RSI_ZONE_SQL = f"""WITH {FIGURES_CTE}
+SELECT symbol, rsi, CASE WHEN round(rsi, 8) > 70 THEN 'overbought' WHEN round(rsi, 8) < 30 THEN 'oversold'
+                         ELSE 'neutral' END AS zone FROM snap"""
+VOLUME_REGIME_SQL = f"""WITH {FIGURES_CTE}
+SELECT symbol, ratio, CASE WHEN round(ratio, 8) > 1.5 THEN 'high' WHEN round(ratio, 8) < 0.5 THEN 'low'
+                           ELSE 'normal' END AS regime,
+  CASE WHEN round(ratio, 8) > 1.5 THEN (ratio - 1) * 100 WHEN round(ratio, 8) < 0.5 THEN (1 - ratio) * 100
+  END AS deviation_pct FROM ratio"""
+SHARPE_GRADE_SQL = f"""WITH {FIGURES_CTE}
+SELECT symbol, sharpe, CASE WHEN round(sharpe, 8) > 1 THEN 'high' WHEN round(sharpe, 8) > 0 THEN 'medium'
+                            ELSE 'low' END AS grade FROM fig"""
+PERFORMANCE_GRADE_SQL = f"""WITH {FIGURES_CTE}
+SELECT symbol, sharpe, CASE WHEN round(sharpe, 8) > 1 THEN 'strong' WHEN round(sharpe, 8) < 0 THEN 'weak'
+                            ELSE 'medium' END AS grade FROM fig"""
+VOLATILITY_BAND_SQL = f"""WITH {FIGURES_CTE}
+SELECT symbol, annual_volatility,
+  CASE WHEN round(annual_volatility, 8) > 30 THEN 'high' WHEN round(annual_volatility, 8) > 20 THEN 'medium'
+       ELSE 'low' END AS band,
+  coalesce(round(annual_volatility, 8) > 30, false) AS above_market,
+  CASE WHEN round(annual_volatility, 8) > 30 THEN 'at_most_5_10_pct' WHEN round(annual_volatility, 8) > 20
+       THEN '10_20_pct' ELSE 'heavier_ok' END AS position FROM fig"""
+RISK_LEVEL_SQL = f"""WITH {FIGURES_CTE}
+SELECT symbol, annual_volatility, sharpe,
+  CASE WHEN coalesce(round(annual_volatility, 8) > 30, false) OR coalesce(abs(round(sharpe, 8)) > 2, false) THEN 'high'
+       WHEN coalesce(round(annual_volatility, 8) > 20, false) OR coalesce(abs(round(sharpe, 8)) > 1, false)
+       THEN 'medium' ELSE 'low' END AS level FROM fig"""
+RECOMMENDATIONS_SQL = f"""WITH {FIGURES_CTE}
+SELECT f.symbol,
+  CASE WHEN coalesce(round(abs(last_close - first_close) / NULLIF(first_close, 0) * 100, 8) > 20, false)
+       THEN 'strong_' ELSE '' END || CASE WHEN last_close > first_close THEN 'up' ELSE 'down' END AS stance,
+  CASE WHEN round(annual_volatility, 8) > 30 THEN 'at_most_5_10_pct' WHEN round(annual_volatility, 8) > 20
+       THEN '10_20_pct' ELSE 'heavier_ok' END AS position,
+  var95 AS stop_loss_pct,
+  CASE WHEN round(s.rsi, 8) > 70 THEN 'take_profit' WHEN round(s.rsi, 8) < 30 THEN 'buy_opportunity'
+       ELSE 'follow_trend' END AS rsi_action
+FROM fig f JOIN snap s USING (symbol)"""
+RISK_SUMMARY_SQL = f"""WITH {DRAWDOWN_CTE},
+dd AS (SELECT symbol, min(wealth / NULLIF(peak, 0) - 1) AS max_drawdown FROM curve GROUP BY symbol),
+f AS (SELECT symbol, quantile_cont(ret, 0.05) AS var95, quantile_cont(ret, 0.01) AS var99,
+        CASE WHEN count(ret) >= 2 AND stddev_samp(ret / 100) > 0
+             THEN sqrt(252) * (avg(ret / 100) - 0.05 / 252) / stddev_samp(ret / 100) END AS sharpe
+      FROM rets GROUP BY symbol)
+SELECT symbol, var95, var99, sharpe, max_drawdown FROM f JOIN dd USING (symbol)"""
+RISK_LEADERBOARD_SQL = f"""WITH {DRAWDOWN_CTE},
+dd AS (SELECT symbol, min(wealth / NULLIF(peak, 0) - 1) AS max_drawdown FROM curve GROUP BY symbol),
+f AS (SELECT symbol, count(ret) AS n_ret, stddev_samp(ret) * sqrt(252) AS annual_volatility,
+        CASE WHEN count(ret) >= 2 AND stddev_samp(ret / 100) > 0
+             THEN sqrt(252) * (avg(ret / 100) - 0.05 / 252) / stddev_samp(ret / 100) END AS sharpe
+      FROM rets GROUP BY symbol),
+c AS (SELECT * FROM f JOIN dd USING (symbol) WHERE n_ret >= 252 AND sharpe IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY sharpe DESC, symbol) AS INTEGER) AS rank, symbol, sharpe,
+       annual_volatility, max_drawdown FROM c QUALIFY rank <= 20"""
+
+# Uploaded files.
+FILES_CTE = """
+l AS (SELECT file_path, line_no,
+        CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END AS line
+      FROM bar_file_lines),
+h AS (SELECT file_path, max(CASE WHEN line_no = 1 THEN line END) AS header,
+        count(*) FILTER (WHERE line_no > 1) AS data_lines FROM l GROUP BY file_path),
+hx AS (SELECT *, list_transform(string_split(coalesce(header, ''), ','), lambda x: trim(x, ' ')) AS names FROM h),
+idx AS (SELECT *, coalesce(list_position(names, 'time'), 0) AS i_time, coalesce(list_position(names, 'open'), 0) AS i_open,
+          coalesce(list_position(names, 'high'), 0) AS i_high, coalesce(list_position(names, 'low'), 0) AS i_low,
+          coalesce(list_position(names, 'close'), 0) AS i_close, coalesce(list_position(names, 'Volume'), 0) AS i_vol
+        FROM hx),
+cells AS (SELECT l.file_path, idx.*, list_transform(string_split(l.line, ','), lambda x: trim(x, ' ')) AS c
+          FROM l JOIN idx USING (file_path) WHERE l.line_no > 1),
+v AS (SELECT file_path, i_time, i_open, i_high, i_low, i_close, i_vol,
+        CASE WHEN i_time > 0 THEN coalesce(c[i_time], '') END AS s_time,
+        CASE WHEN i_open > 0 THEN coalesce(c[i_open], '') END AS s_open,
+        CASE WHEN i_high > 0 THEN coalesce(c[i_high], '') END AS s_high,
+        CASE WHEN i_low > 0 THEN coalesce(c[i_low], '') END AS s_low,
+        CASE WHEN i_close > 0 THEN coalesce(c[i_close], '') END AS s_close,
+        CASE WHEN i_vol > 0 THEN coalesce(c[i_vol], '') END AS s_vol
+      FROM cells),
+p AS (SELECT *,
+        CASE WHEN regexp_full_match(s_time, '-?[0-9]+')
+              AND length(ltrim(ltrim(s_time, '-'), '0')) <= 10
+              AND coalesce(TRY_CAST(nullif(ltrim(ltrim(s_time, '-'), '0'), '') AS BIGINT), 0) <= 9223372036
+             THEN CAST(s_time AS BIGINT) END AS t,
+        NOT (regexp_full_match(s_open, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(s_open AS DOUBLE))) AS b_open,
+        NOT (regexp_full_match(s_high, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(s_high AS DOUBLE))) AS b_high,
+        NOT (regexp_full_match(s_low, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(s_low AS DOUBLE))) AS b_low,
+        NOT (regexp_full_match(s_close, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(s_close AS DOUBLE))) AS b_close,
+        NOT (regexp_full_match(s_vol, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(s_vol AS DOUBLE))) AS b_vol
+      FROM v),
+rep AS (SELECT file_path, count(*) AS repeated_times FROM
+          (SELECT file_path, t FROM p WHERE t IS NOT NULL GROUP BY file_path, t HAVING count(*) > 1)
+        GROUP BY file_path),
+fc AS (SELECT idx.file_path, idx.header, idx.data_lines, idx.i_time, idx.i_open, idx.i_high, idx.i_low, idx.i_close,
+         idx.i_vol,
+         coalesce(count(*) FILTER (WHERE p.i_time > 0 AND p.t IS NULL), 0) AS bad_time_lines,
+         coalesce(count(*) FILTER (WHERE p.b_open), 0) AS bad_open, coalesce(count(*) FILTER (WHERE p.b_high), 0) AS bad_high,
+         coalesce(count(*) FILTER (WHERE p.b_low), 0) AS bad_low, coalesce(count(*) FILTER (WHERE p.b_close), 0) AS bad_close,
+         coalesce(count(*) FILTER (WHERE p.b_vol), 0) AS bad_vol,
+         coalesce(max(rep.repeated_times), 0) AS repeated_times
+       FROM idx LEFT JOIN p USING (file_path) LEFT JOIN rep USING (file_path)
+       GROUP BY ALL),
+st AS (SELECT *,
+    list_filter(['time', 'open', 'high', 'low', 'close', 'Volume'],
+                lambda x: (x = 'time' AND i_time = 0) OR (x = 'open' AND i_open = 0) OR (x = 'high' AND i_high = 0)
+                     OR (x = 'low' AND i_low = 0) OR (x = 'close' AND i_close = 0) OR (x = 'Volume' AND i_vol = 0))
+      AS missing
+  FROM fc)"""
+VALIDATE_BAR_FILES_SQL = f"""WITH {FILES_CTE},
+s AS (SELECT *, CASE WHEN data_lines = 0 THEN 'empty' WHEN len(missing) > 0 THEN 'missing_columns'
+                     WHEN bad_time_lines > 0 OR repeated_times > 0 THEN 'bad_time'
+                     WHEN bad_open + bad_high + bad_low + bad_close + bad_vol > 0 THEN 'non_numeric'
+                     ELSE 'ok' END AS status FROM st)
+SELECT file_path, regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\\.csv$', '') AS symbol, status,
+  CASE WHEN status = 'missing_columns' THEN array_to_string(missing, ',')
+       WHEN status = 'non_numeric' THEN CASE WHEN bad_open > 0 THEN 'open' WHEN bad_high > 0 THEN 'high'
+            WHEN bad_low > 0 THEN 'low' WHEN bad_close > 0 THEN 'close' ELSE 'Volume' END END AS detail,
+  data_lines
+FROM s"""
+MISSING_COLUMNS_SQL = f"""WITH {FILES_CTE}
+SELECT file_path, missing, CAST(len(missing) AS INTEGER) AS n_missing FROM st WHERE len(missing) > 0"""
+BAD_TIME_FILES_SQL = f"""WITH {FILES_CTE}
+SELECT file_path, bad_time_lines AS bad_lines, repeated_times FROM st
+WHERE i_time > 0 AND (bad_time_lines > 0 OR repeated_times > 0)"""
+NON_NUMERIC_FILES_SQL = f"""WITH {FILES_CTE}
+SELECT file_path, CASE WHEN bad_open > 0 THEN 'open' WHEN bad_high > 0 THEN 'high' WHEN bad_low > 0 THEN 'low'
+                       WHEN bad_close > 0 THEN 'close' ELSE 'Volume' END AS first_bad_column,
+       bad_open + bad_high + bad_low + bad_close + bad_vol AS bad_cells
+FROM st WHERE i_open > 0 AND i_high > 0 AND i_low > 0 AND i_close > 0
+  AND bad_open + bad_high + bad_low + bad_close + bad_vol > 0"""
+INGEST_BAR_FILES_SQL = f"""WITH {FILES_CTE},
+okf AS (SELECT file_path FROM st WHERE data_lines > 0 AND len(list_filter(missing, lambda x: x <> 'Volume')) = 0
+          AND bad_time_lines = 0 AND repeated_times = 0 AND bad_open + bad_high + bad_low + bad_close + bad_vol = 0)
+SELECT file_path, make_timestamp(t * 1000000) AS ts,
+  regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\\.csv$', '') AS symbol,
+  CAST(s_open AS DOUBLE) AS open, CAST(s_high AS DOUBLE) AS high, CAST(s_low AS DOUBLE) AS low,
+  CAST(s_close AS DOUBLE) AS close, CASE WHEN i_vol > 0 THEN CAST(s_vol AS DOUBLE) END AS volume
+FROM p WHERE file_path IN (SELECT file_path FROM okf)"""

@@ -19,6 +19,9 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(df: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
+        if df[c].dtype == object and len(df[c].dropna()) and hasattr(df[c].dropna().iloc[0], "__len__") \
+                and not isinstance(df[c].dropna().iloc[0], str):
+            df[c] = df[c].map(lambda v: tuple(v) if v is not None else None)
         if df[c].dtype == object and len(df[c].dropna()) and type(df[c].dropna().iloc[0]).__name__ == "date":
             df[c] = pd.to_datetime(df[c])
         if pd.api.types.is_datetime64_any_dtype(df[c]):

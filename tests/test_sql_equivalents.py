@@ -16,6 +16,10 @@ KEYS = {
     "symbol_popularity": ["rank"], "user_activity": ["username"], "runs_per_day": ["day"],
     "orphan_runs": ["username"], "stale_reports": ["username", "symbol", "analysis_date", "report_path"],
     "missing_sources": ["request_id"], "empty_files": ["file_path"],
+    "standardize_features": ["symbol", "feature"], "volume_scenarios": ["symbol", "scenario"],
+    "late_bar_arrivals": ["symbol", "ts", "loaded_at"], "validate_bar_files": ["file_path"],
+    "missing_columns": ["file_path"], "bad_time_files": ["file_path"], "non_numeric_files": ["file_path"],
+    "ingest_bar_files": ["file_path", "ts"], "risk_leaderboard": ["rank"], "bar_quality_audit": ["symbol"],
 }
 NAMES = sorted(n[:-4].lower() for n in dir(Q) if n.endswith("_SQL"))
 
