@@ -500,3 +500,100 @@ SELECT file_path, make_timestamp(t * 1000000) AS ts,
   CAST(s_open AS DOUBLE) AS open, CAST(s_high AS DOUBLE) AS high, CAST(s_low AS DOUBLE) AS low,
   CAST(s_close AS DOUBLE) AS close, CASE WHEN i_vol > 0 THEN CAST(s_vol AS DOUBLE) END AS volume
 FROM p WHERE file_path IN (SELECT file_path FROM okf)"""
+
+# All indicators in one table.
+INDICATORS_SQL = f"""WITH RECURSIVE {EMA_CTE.replace(CLEAN_CTE, WINDOWS_CTE)}
+SELECT i.symbol, i.ts, open, high, low, close, volume, ret, vol20, ma20, ma50, ma200, rsi, e.macd, e.signal,
+       ma20 AS bb_middle, ma20 + 2 * bb_sd AS bb_upper, ma20 - 2 * bb_sd AS bb_lower, momentum, volume_momentum,
+       high - low AS high_low, close - open AS open_close, (high - low) / NULLIF(close, 0) * 100 AS range_pct,
+       CASE WHEN round(ma20, 8) > round(ma50, 8) THEN 1 ELSE -1 END AS trend_flag
+FROM ind i JOIN e USING (symbol, n)"""
+
+# The compounding of percent returns as if they were fractions.
+DRAWDOWN_COMPAT_CTE = CLEAN_CTE + """,
+wealth AS (
+  SELECT symbol, ts, n, ret,
+    CASE WHEN n > 1 THEN product(1 + ret) OVER (PARTITION BY symbol ORDER BY n
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS w,
+    sum(CASE WHEN n > 1 AND ret IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY symbol ORDER BY n
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS miss
+  FROM rets
+),
+raw_curve AS (
+  SELECT symbol, ts, n, miss, w, max(w) OVER (PARTITION BY symbol ORDER BY n
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pk FROM wealth
+),
+curve AS (
+  SELECT symbol, ts, CASE WHEN miss = 0 AND isfinite(w) AND isfinite(pk) THEN w END AS wealth,
+         CASE WHEN miss = 0 AND isfinite(w) AND isfinite(pk) THEN pk END AS peak FROM raw_curve
+)"""
+DRAWDOWN_CURVE_COMPAT_SQL = f"""WITH {DRAWDOWN_COMPAT_CTE}
+SELECT symbol, ts, wealth, peak,
+  CASE WHEN isfinite(wealth / NULLIF(peak, 0) - 1) THEN wealth / NULLIF(peak, 0) - 1 END AS drawdown FROM curve"""
+MAX_DRAWDOWN_COMPAT_SQL = f"""WITH {DRAWDOWN_COMPAT_CTE}
+SELECT symbol, min(CASE WHEN isfinite(wealth / NULLIF(peak, 0) - 1) THEN wealth / NULLIF(peak, 0) - 1 END)
+  AS max_drawdown FROM curve GROUP BY symbol"""
+DRAWDOWN_GRADE_SQL = f"""WITH {DRAWDOWN_CTE},
+dd AS (SELECT symbol, min(wealth / NULLIF(peak, 0) - 1) AS max_drawdown FROM curve GROUP BY symbol)
+SELECT symbol, max_drawdown, CASE WHEN abs(round(max_drawdown, 8)) > 0.3 THEN 'high'
+  WHEN abs(round(max_drawdown, 8)) > 0.15 THEN 'medium' ELSE 'low' END AS grade FROM dd"""
+AUTOCORR_STRENGTH_SQL = f"""WITH {CLEAN_CTE},
+p AS (SELECT symbol, ret, lag(ret) OVER (PARTITION BY symbol ORDER BY n) AS prev FROM rets),
+a AS (SELECT symbol, {PEARSON.format(x='prev', y='ret')} AS autocorr FROM p GROUP BY symbol)
+SELECT symbol, autocorr, CASE WHEN abs(round(autocorr, 8)) > 0.7 THEN 'strong'
+  WHEN abs(round(autocorr, 8)) > 0.3 THEN 'moderate' ELSE 'weak' END AS strength FROM a"""
+
+# D'Agostino-Pearson K-squared from the uncorrected moments.
+K2_CTE = CLEAN_CTE + """,
+mom AS (SELECT symbol, count(ret) AS n, avg(ret) AS m FROM rets GROUP BY symbol),
+cm AS (SELECT r.symbol, avg(power(ret - m, 2)) AS m2, avg(power(ret - m, 3)) AS m3, avg(power(ret - m, 4)) AS m4
+       FROM rets r JOIN mom USING (symbol) WHERE ret IS NOT NULL GROUP BY r.symbol),
+k0 AS (SELECT mom.symbol, mom.n, CASE WHEN mom.n >= 8 AND m2 > 0 THEN CAST(mom.n AS DOUBLE) END AS nn,
+          m3 / power(m2, 1.5) AS g1, m4 / (m2 * m2) AS b2
+       FROM mom LEFT JOIN cm USING (symbol)),
+k1 AS (SELECT *, g1 * sqrt((nn + 1) * (nn + 3) / (6 * (nn - 2))) AS y,
+          3 * (nn * nn + 27 * nn - 70) * (nn + 1) * (nn + 3) / ((nn - 2) * (nn + 5) * (nn + 7) * (nn + 9)) AS beta2,
+          (b2 - 3 * (nn - 1) / (nn + 1)) / sqrt(24 * nn * (nn - 2) * (nn - 3) / ((nn + 1) * (nn + 1) * (nn + 3) * (nn + 5))) AS x,
+          6 * (nn * nn - 5 * nn + 2) / ((nn + 7) * (nn + 9)) * sqrt(6 * (nn + 3) * (nn + 5) / (nn * (nn - 2) * (nn - 3))) AS sb1
+       FROM k0),
+k2a AS (SELECT *, sqrt(2 * (beta2 - 1)) - 1 AS w2, 6 + 8 / sb1 * (2 / sb1 + sqrt(1 + 4 / (sb1 * sb1))) AS a FROM k1),
+k2b AS (SELECT *, asinh(y / sqrt(2 / (w2 - 1))) / sqrt(0.5 * ln(w2)) AS z1, 1 + x * sqrt(2 / (a - 4)) AS den FROM k2a),
+k2c AS (SELECT symbol, n, CASE WHEN den <> 0 THEN z1 * z1 + power((1 - 2 / (9 * a) - sign(den) * cbrt((1 - 2 / a) / abs(den)))
+                                                / sqrt(2 / (9 * a)), 2) END AS k2 FROM k2b)"""
+NORMALITY_TEST_SQL = f"""WITH {K2_CTE}
+SELECT symbol, n, k2, exp(-k2 / 2) AS pvalue FROM k2c"""
+NORMALITY_VERDICT_SQL = f"""WITH {K2_CTE}, t AS (SELECT symbol, exp(-k2 / 2) AS pvalue FROM k2c)
+SELECT symbol, pvalue, CASE WHEN pvalue IS NULL THEN NULL WHEN pvalue < 0.05 THEN 'non_normal' ELSE 'normal' END AS verdict,
+  CASE WHEN pvalue IS NULL THEN NULL WHEN pvalue > 0.05 THEN 'reliable' ELSE 'caution' END AS reliability FROM t"""
+KEY_FINDINGS_SQL = f"""WITH {K2_CTE.replace(CLEAN_CTE, FIGURES_CTE)},
+cyc AS (SELECT symbol, {PEARSON.format(x='prev', y='close')} AS autocorr30 FROM
+          (SELECT symbol, close, lag(close, 30) OVER (PARTITION BY symbol ORDER BY n) AS prev FROM clean)
+        GROUP BY symbol),
+t AS (SELECT f.symbol, abs(last_close - first_close) / NULLIF(first_close, 0) * 100 AS strength,
+        CASE WHEN last_close > first_close THEN 'up' ELSE 'down' END AS trend, c.autocorr30, s.rsi,
+        CASE WHEN round(s.rsi, 8) > 70 THEN 'overbought' WHEN round(s.rsi, 8) < 30 THEN 'oversold'
+             ELSE 'neutral' END AS zone,
+        annual_volatility, exp(-k.k2 / 2) AS p, var95, sharpe
+      FROM fig f JOIN snap s USING (symbol) JOIN cyc c USING (symbol) JOIN k2c k USING (symbol))
+SELECT symbol, 1 AS position, 'trend' AS topic, strength AS value, trend AS verdict FROM t UNION ALL
+SELECT symbol, 2, 'cyclicality', autocorr30,
+  CASE WHEN coalesce(abs(autocorr30) > 0.7, false) THEN 'cyclical' ELSE 'not_cyclical' END FROM t UNION ALL
+SELECT symbol, 3, 'rsi', rsi, zone FROM t UNION ALL
+SELECT symbol, 4, 'volatility', annual_volatility,
+  CASE WHEN coalesce(round(annual_volatility, 8) > 30, false) THEN 'above_market' ELSE 'below_market' END FROM t UNION ALL
+SELECT symbol, 5, 'normality', p, CASE WHEN coalesce(p > 0.05, false) THEN 'reliable' ELSE 'caution' END FROM t UNION ALL
+SELECT symbol, 6, 'var95', var95, NULL FROM t UNION ALL
+SELECT symbol, 7, 'sharpe', sharpe, NULL FROM t"""
+
+# Streaming results, stated for the whole input at once.
+STREAM_BAR_UPSERT_SQL = """
+SELECT symbol, ts, open, high, low, close, volume, source_file, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY loaded_at DESC, source_file DESC,
+      close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+      low DESC NULLS LAST) AS rk FROM price_bars) WHERE rk = 1"""
+STREAM_RUN_COUNTS_SQL = """
+SELECT CAST(substr(analysis_date, 1, 10) AS DATE) AS day,
+       upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol, count(*) AS runs
+FROM analysis_runs GROUP BY 1, 2"""
+STREAM_LATEST_SNAPSHOT_SQL = MARKET_SNAPSHOT_SQL
+STREAM_BAR_FILE_INGEST_SQL = INGEST_BAR_FILES_SQL

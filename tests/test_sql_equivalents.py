@@ -20,6 +20,8 @@ KEYS = {
     "late_bar_arrivals": ["symbol", "ts", "loaded_at"], "validate_bar_files": ["file_path"],
     "missing_columns": ["file_path"], "bad_time_files": ["file_path"], "non_numeric_files": ["file_path"],
     "ingest_bar_files": ["file_path", "ts"], "risk_leaderboard": ["rank"], "bar_quality_audit": ["symbol"],
+    "key_findings": ["symbol", "position"], "stream_run_counts": ["day", "symbol"],
+    "stream_bar_file_ingest": ["file_path", "ts"],
 }
 NAMES = sorted(n[:-4].lower() for n in dir(Q) if n.endswith("_SQL"))
 
