@@ -134,3 +134,38 @@ def test_boosting_training_loss_never_rises():
         preds = np.array([boosting.fit_predict(X, y, X[i], trees=trees) for i in range(0, 200, 10)])
         losses.append(float(((preds - y[::10]) ** 2).mean()))
     assert all(a >= b - 1e-12 for a, b in zip(losses, losses[1:]))
+
+
+def test_long_series_use_distributed_trees(spark, sf001):
+    from barlytics.operators import forecast
+    from barlytics.sources.tables import read_table
+
+    s = clean.clean_series(read_table(spark, sf001, "price_bars"))
+    exact = {r.symbol: r for r in forecast.forecast_next_bar(s, trees=20).collect()}
+    routed = {r.symbol: r for r in forecast.forecast_next_bar(s, trees=20, max_rows_per_task=300).collect()}
+    assert exact.keys() == routed.keys()
+    for sym, r in routed.items():
+        assert r.status == exact[sym].status
+        if r.status == "ok":
+            assert abs(r.next_close - exact[sym].next_close) <= 0.05 * abs(exact[sym].next_close)
+
+
+def test_long_series_arima_is_summed_over_chunks(spark):
+    from barlytics.operators import forecast
+
+    rng = np.random.default_rng(8)
+    e = rng.normal(size=1301)
+    d = np.zeros(1300)
+    for t in range(1300):
+        d[t] = (0.5 * d[t - 1] if t else 0.0) + e[t + 1] - 0.2 * e[t]
+    closes = {"LONGA": [float(v) for v in 100 + np.cumsum(d)]}
+    s = clean.clean_series(bars_from_closes(spark, closes))
+    whole = forecast.arima_forecast(s).collect()[0]
+    old = forecast.ARIMA_HALO
+    forecast.ARIMA_HALO = 400
+    try:
+        split = forecast.arima_forecast(s, max_rows_per_task=500, chunk_rows=450).collect()[0]
+    finally:
+        forecast.ARIMA_HALO = old
+    assert whole.status == split.status == "ok"
+    assert split.forecast == pytest.approx(whole.forecast, abs=0.05)
