@@ -33,8 +33,17 @@ def _epoch() -> Column:
 
 
 def epoch_micros(c: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of session zone."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), col(c))
+    """Microseconds since 1970-01-01 of a zone-less timestamp.
+
+    Built from the calendar date and the time of day, which are read from a
+    zone-less value without any zone conversion, so the result does not
+    depend on the session time zone (daylight-saving gaps included).
+    """
+    x = col(c)
+    day = F.unix_date(F.to_date(x)).cast("long")
+    secs = F.hour(x) * 3600 + F.minute(x) * 60
+    micros = (F.date_part(F.lit("SECOND"), x) * 1_000_000).cast("long")
+    return day * 86_400_000_000 + secs.cast("long") * 1_000_000 + micros
 
 
 def epoch_seconds_to_ntz(c: str | Column) -> Column:

@@ -16,9 +16,10 @@ first uncommitted batch.
 * ``bar_file_ingest``: each batch validates and loads the uploaded files it
   carries; files already recorded are skipped, so a file arriving twice under
   one path is loaded once.
-* ``latest_snapshot``: each batch merges its bars into a curated log and
-  recomputes the market snapshot of the symbols it touched; symbols that
-  became unusable get a removal marker.
+* ``latest_snapshot``: each batch appends its bars to a log partitioned by a
+  hash bucket of the symbol and recomputes the market snapshot of the symbols
+  it touched from their buckets only; symbols that became unusable get a
+  removal marker.
 """
 
 from __future__ import annotations
@@ -45,8 +46,11 @@ def _source(spark: SparkSession, folder: str, schema: StructType, glob: str | No
     return r.parquet(folder)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{path}/batch={batch_id}")
 
 
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -117,6 +121,11 @@ def ingested_status(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- live snapshot
 
 SNAPSHOT_COLUMNS = ("symbol", "ts", "close", "ma20", "ma50", "rsi", "volatility", "momentum", "trend", "rsi_zone")
+SYMBOL_BUCKETS = 64   # hash buckets of the bar log, so a batch re-reads only its symbols' buckets
+
+
+def _bucket(c: str = "symbol") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(SYMBOL_BUCKETS)).cast("int")
 
 
 def latest_snapshot(spark: SparkSession, source: str, folder: str, schema: StructType,
@@ -127,9 +136,12 @@ def latest_snapshot(spark: SparkSession, source: str, folder: str, schema: Struc
 
     def handle(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        _write_batch(df, log_path, batch_id)
+        _write_batch(df.withColumn("_sb", _bucket()), log_path, batch_id, ["_sb"])
         touched = df.select("symbol").distinct()
-        history = s.read.parquet(log_path).join(touched, "symbol", "left_semi").drop("batch")
+        # At most SYMBOL_BUCKETS numbers reach the driver; they prune the log to the touched buckets.
+        buckets = [r[0] for r in touched.select(_bucket()).distinct().collect()]
+        history = (s.read.parquet(log_path).where(F.col("_sb").isin(buckets))
+                   .join(touched, "symbol", "left_semi").drop("batch", "_sb"))
         series = clean.clean_series(history)
         snap = signals.market_snapshot(signals.latest_snapshot(series))
         # Symbols touched in this batch that are no longer usable get a removal marker.
