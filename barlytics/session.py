@@ -71,7 +71,8 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read back with the written schema: partition values stay strings, never inferred as numbers.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
