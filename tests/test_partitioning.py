@@ -42,3 +42,37 @@ def test_exact_quantiles_match_numpy(spark):
         xs = np.array([v for s, v in rows if s == sym])
         assert got[sym].q05 == np.quantile(xs, 0.05)
         assert abs(got[sym].q50 - np.quantile(xs, 0.5)) < 1e-12
+
+
+def test_late_arrivals_ignore_load_time_buckets(spark, sf001):
+    pb = read_table(spark, sf001, "price_bars")
+    a = clean.late_bar_arrivals(pb)
+    b = clean.late_bar_arrivals(pb, rows_per_bucket=40)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_ranks_do_not_depend_on_partition_count(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [("HOT" if i % 4 else f"S{i % 7}", float((i * 37) % 101)) for i in range(3000)]   # one hot key
+    df = spark.createDataFrame(rows, "symbol string, v double")
+    want = df.withColumn("_rank", F.row_number().over(Window.partitionBy("symbol").orderBy("v")) - 1)
+    for p in (1, 5, 31):
+        got = series_ops.rank_within(df, ["symbol"], "v", partitions=p).select("symbol", "v", "_rank")
+        assert got.exceptAll(want.select("symbol", "v", "_rank")).count() == 0
+
+
+def test_history_positions_match_a_single_sort(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from barlytics.operators import runs as run_ops
+
+    log = read_table(spark, sf001, "analysis_runs")
+    order = [F.col("analysis_date").desc(), F.col("symbol"), F.col("report_path"), F.col("status").asc_nulls_last()]
+    got = run_ops.run_history(log)
+    mine = log.where(F.col("username") == "batch_scheduler")
+    want = mine.select(F.row_number().over(Window.orderBy(*order)).alias("pos"), "symbol", "analysis_date",
+                       "report_path", "status")
+    assert got.exceptAll(want).count() == 0 and got.count() == want.count()
