@@ -108,7 +108,10 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition by ``keys`` into the configured number of shuffle partitions.
 
     Used before grouped Python passes: their cost is CPU per group, not bytes,
-    so the partition count must not be coalesced down by data size.
+    so the partition count must not be coalesced down by data size, and at
+    least four partitions per core keep one expensive group from queueing
+    many others behind it in the same task.
     """
-    p = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    p = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     return df.repartition(p, *keys)
