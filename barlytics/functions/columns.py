@@ -51,11 +51,6 @@ def epoch_seconds_to_ntz(c: str | Column) -> Column:
     return F.timestamp_add("SECOND", col(c), _epoch())
 
 
-def days_between(later: str | Column, earlier: str | Column) -> Column:
-    """(later - earlier) in days, as a fraction."""
-    return (epoch_micros(later) - epoch_micros(earlier)) / F.lit(86_400_000_000.0)
-
-
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both sides are non-null.
 

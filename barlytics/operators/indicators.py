@@ -31,7 +31,6 @@ BB_WIDTH = 2.0
 MOMENTUM_LAG = 5
 EMA_FAST, EMA_SLOW, EMA_SIGNAL = 12, 26, 9
 
-BAR_VALUES = ("open", "high", "low", "close", "volume")
 
 
 def daily_return() -> F.Column:
@@ -39,11 +38,6 @@ def daily_return() -> F.Column:
     return (F.try_divide(F.col("close"), F.col("_prev_close")) - 1) * 100
 
 
-def with_returns(series: DataFrame) -> DataFrame:
-    """Add ``ret`` using the previous close carried by the clean series."""
-    return series.withColumn("ret", daily_return())
-
-
 def _full(k: int, expr: F.Column, counted: str) -> F.Column:
     return F.when(F.count(F.col(counted)).over(trailing(k)) == k, expr)
 

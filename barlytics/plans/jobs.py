@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators import clean, indicators, risk, runs, signals
-from barlytics.session import materialize, run_folder
+from barlytics.operators import clean, forecast, indicators, report, risk, runs, signals, stats
+from barlytics.operators.requests import run_requests
+from barlytics.session import input_fingerprint, materialize, run_folder, stored
 from barlytics.sources import bar_files
-from barlytics.sources.tables import read_table
+from barlytics.sources.ingest import ingest_to_tables
+from barlytics.sources.tables import read_table, table_path
+from barlytics.streaming import jobs as sj
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,8 +32,6 @@ def series(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, sorted by symbol and bar so per-symbol reads skip row groups;
     every analytic job then starts from that table instead of re-deriving it.
     """
-    from barlytics.sources.tables import table_path
-    from barlytics.session import input_fingerprint, stored
 
     src = table_path(tables_dir, "price_bars")
 
@@ -317,7 +318,6 @@ def validate_bar_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_bar_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.sources.ingest import ingest_to_tables
     return ingest_to_tables(spark, _lines(spark, tables_dir), run_folder(spark, "ingest"))
 
 
@@ -382,13 +382,11 @@ def stale_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- statistical tests
 
 def normality_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.operators import stats
     s = series(spark, tables_dir)
     return stats.with_all_symbols(s, stats.normality_test(s))
 
 
 def shapiro_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.operators import stats
     s = series(spark, tables_dir)
     res = stats.shapiro_test(s)
     n = risk.return_moments(s).select("symbol", F.col("n_returns").alias("_n"))
@@ -397,7 +395,6 @@ def shapiro_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adf_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.operators import stats
     return stats.adf_test(series(spark, tables_dir))
 
 
@@ -410,12 +407,10 @@ def normality_verdict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arima_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.operators import forecast
     return forecast.arima_forecast(series(spark, tables_dir))
 
 
 def statistical_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.operators import forecast, stats
     s = series(spark, tables_dir)
     adf = stats.adf_test(s).select("symbol", F.col("stat").alias("adf_stat"), F.col("pvalue").alias("adf_pvalue"))
     k2 = stats.normality_test(s).select("symbol", F.col("pvalue").alias("normality_pvalue"))
@@ -431,23 +426,19 @@ def statistical_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- forecasts
 
 def forecast_training_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.operators import forecast
     return forecast.forecast_training_rows(series(spark, tables_dir))
 
 
 def standardize_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.operators import forecast
     return forecast.standardize_features(series(spark, tables_dir))
 
 
 def forecast_next_bar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.operators import forecast
     return forecast.forecast_next_bar(series(spark, tables_dir))
 
 
 def volume_scenarios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scenarios from each symbol's last bar, standing in for a next-bar forecast."""
-    from barlytics.operators import forecast
     s = series(spark, tables_dir)
     last = s.where(F.col("n") == F.col("_bars")).select("symbol", "open", "high", "low", "close")
     return forecast.volume_scenarios(last)
@@ -456,19 +447,16 @@ def volume_scenarios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- report figures
 
 def key_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.operators import report
     return report.key_findings_table(series(spark, tables_dir))
 
 
 def formatted_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.operators import report
     return report.formatted_metrics(series(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reports
 
 def _report_job(spark: SparkSession, tables_dir: str, profile: str) -> DataFrame:
-    from barlytics.operators import report
     folder = run_folder(spark, f"report_{profile}")
     # Many report sections read the clean series; compute and store it once.
     s = materialize(series(spark, tables_dir), f"{folder}/series")
@@ -492,7 +480,6 @@ def analysis_report_basic_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_analysis_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every analysis request, store reports and append the run log."""
-    from barlytics.operators.requests import run_requests
     return run_requests(spark, read_table(spark, tables_dir, "analysis_requests"), _lines(spark, tables_dir),
                         run_folder(spark, "requests"))
 
@@ -506,7 +493,6 @@ def _stream_args(spark: SparkSession, tables_dir: str, name: str) -> dict:
 
 def stream_bar_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the loaded bars through the upsert and return the curated table."""
-    from barlytics.streaming import jobs as sj
     folder = run_folder(spark, "stream_bar_upsert")
     sj.bar_upsert(spark, folder=folder, **_stream_args(spark, tables_dir, "price_bars"))
     return sj.curated_bars(spark, folder)
@@ -514,21 +500,18 @@ def stream_bar_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_bar_file_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the uploaded files through validation and loading; return the loaded bars."""
-    from barlytics.streaming import jobs as sj
     folder = run_folder(spark, "stream_bar_file_ingest")
     sj.bar_file_ingest(spark, folder=folder, **_stream_args(spark, tables_dir, "bar_file_lines"))
     return sj.ingested_bars(spark, folder)
 
 
 def stream_run_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.streaming import jobs as sj
     folder = run_folder(spark, "stream_run_counts")
     sj.run_counts(spark, folder=folder, **_stream_args(spark, tables_dir, "analysis_runs"))
     return sj.current_run_counts(spark, folder)
 
 
 def stream_latest_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barlytics.streaming import jobs as sj
     folder = run_folder(spark, "stream_latest_snapshot")
     sj.latest_snapshot(spark, folder=folder, **_stream_args(spark, tables_dir, "price_bars"))
     return sj.current_snapshot(spark, folder)
