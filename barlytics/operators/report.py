@@ -46,26 +46,23 @@ def fmt(value: Column, pattern: str) -> Column:
 def summary(series: DataFrame, profile: str = "full") -> DataFrame:
     """One wide row per symbol with every figure the report shows."""
     snap = signals.latest_snapshot(series)
+    figures = risk.symbol_figures(series)
+    regime = signals.volume_regime(figures.select("symbol", "ratio"))
     parts = [
         snap.select("symbol", F.col("ts").alias("last_ts"), "close", "ma20", "ma50", "rsi", "vol20", "momentum",
                     signals.trend5_expr(F.col("close"), F.col("ma20"), F.col("ma50")).alias("trend5"),
                     signals.trend3_expr(F.col("close"), F.col("ma20")).alias("trend3"),
                     signals.zone_expr(F.col("rsi")).alias("zone")),
-        risk.return_moments(series),
-        risk.return_shape(series),
-        risk.annual_volatility(series),
-        risk.period_trend(series).select("symbol", "first_close", "last_close", F.col("trend").alias("period_trend"),
-                                         "strength"),
-        signals.volume_regime(risk.volume_ratio(series)).select("symbol", F.col("ratio").alias("volume_ratio"),
-                                                                "regime", F.col("deviation_pct").alias("volume_deviation")),
+        figures.select("symbol", "n_returns", "mean_return", "std_return", "skewness", "kurtosis",
+                       "annual_volatility", "first_close", "last_close", F.col("trend").alias("period_trend"),
+                       "strength", "bars", "first_ts", "max_high", "min_low", "sharpe"),
+        regime.select("symbol", F.col("ratio").alias("volume_ratio"), "regime",
+                      F.col("deviation_pct").alias("volume_deviation")),
         forecast.forecast_next_bar(series).select("symbol", *forecast.LABELS, F.col("status").alias("forecast_status")),
     ]
     if profile == "full":
         parts += [
-            series.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"), F.min("ts").alias("first_ts")),
-            risk.price_extremes(series),
             risk.value_at_risk(series),
-            risk.sharpe_ratio(series),
             risk.max_drawdown(series),
             risk.return_autocorr(series),
             risk.price_cyclicality(series),
@@ -226,30 +223,28 @@ def chart_rows(ind_bounded: DataFrame) -> DataFrame:
 def key_findings_table(series: DataFrame) -> DataFrame:
     """The seven key findings per symbol."""
     snap = signals.rsi_zone(signals.latest_snapshot(series))
-    inputs = (risk.period_trend(series).select("symbol", "strength", "trend")
+    figures = risk.symbol_figures(series)
+    inputs = (figures.select("symbol", "strength", "trend", "annual_volatility", "sharpe")
               .join(risk.price_cyclicality(series), "symbol", "left")
               .join(snap, "symbol", "left")
-              .join(risk.annual_volatility(series), "symbol", "left")
               .join(stats.normality_test(series).select("symbol", F.col("pvalue").alias("normality_pvalue")),
                     "symbol", "left")
-              .join(risk.value_at_risk(series).select("symbol", "var95"), "symbol", "left")
-              .join(risk.sharpe_ratio(series), "symbol", "left"))
+              .join(risk.value_at_risk(series).select("symbol", "var95"), "symbol", "left"))
     return signals.key_findings(inputs)
 
 
 def formatted_metrics(series: DataFrame) -> DataFrame:
     """Display text of the main figures per symbol and metric."""
     snap = signals.latest_snapshot(series).select("symbol", "close", "ma20", "ma50", "rsi")
-    s = (snap.join(risk.sharpe_ratio(series), "symbol", "left")
+    figures = risk.symbol_figures(series)
+    s = (snap.join(figures.select("symbol", "sharpe", "annual_volatility", "ratio"), "symbol", "left")
          .join(risk.value_at_risk(series), "symbol", "left")
-         .join(risk.annual_volatility(series), "symbol", "left")
          .join(risk.max_drawdown(series), "symbol", "left")
          .join(stats.adf_test(series).select("symbol", F.col("pvalue").alias("adf_pvalue")), "symbol", "left")
          .join(stats.normality_test(series).select("symbol", F.col("pvalue").alias("normality_pvalue")),
                "symbol", "left")
          .join(risk.return_autocorr(series), "symbol", "left")
-         .join(signals.volume_regime(risk.volume_ratio(series))
-               .select("symbol", F.col("deviation_pct").alias("volume_deviation")), "symbol", "left"))
+         .withColumn("volume_deviation", signals.volume_deviation_expr(F.col("ratio"))))
     cells = [F.struct(F.lit(m).alias("metric"),
                       fmt(F.col(m) * F.lit(mult) if mult != 1.0 else F.col(m), pat).alias("text"))
              for m, pat, mult in METRIC_FORMATS]

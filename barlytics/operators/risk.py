@@ -35,23 +35,55 @@ def symbols(series: DataFrame) -> DataFrame:
     return series.select("symbol").distinct()
 
 
+def symbol_figures(series: DataFrame, rf: float = RISK_FREE, periods: int = PERIODS) -> DataFrame:
+    """Every algebraic per-symbol figure in one aggregation pass over the series.
+
+    Queries that need one figure select it (unused aggregates are pruned);
+    jobs that need several read the series once.
+    """
+    ret = daily_return()
+    x = ret / 100
+    n_, last = F.col("n"), F.col("n") == F.col("_bars")
+    g = series.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("bars"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count(ret).alias("n_returns"), F.avg(ret).alias("mean_return"), F.stddev_samp(ret).alias("std_return"),
+        F.skewness(ret).alias("_g1"), F.kurtosis(ret).alias("_g2"), F.var_pop(ret).alias("_m2"),
+        F.avg(x).alias("_mx"), F.stddev_samp(x).alias("_sdx"),
+        F.max(F.when(n_ == 1, F.col("close"))).alias("first_close"),
+        F.max(F.when(last, F.col("close"))).alias("last_close"),
+        F.max(F.when(last, F.col("volume"))).alias("last_volume"), F.avg("volume").alias("mean_volume"),
+        F.max(F.col("_has_volume").cast("int")).alias("_hv"),
+        F.max("high").alias("max_high"), F.min("low").alias("min_low"))
+    ok = F.col("_m2") > 0
+    # Sample sizes are NULL where a figure is undefined, so no formula divides by zero.
+    n3 = F.when(ok & (F.col("n_returns") >= 3), F.col("n_returns").cast("double"))
+    n4 = F.when(ok & (F.col("n_returns") >= 4), F.col("n_returns").cast("double"))
+    sharpe = F.when((F.col("n_returns") >= 2) & (F.col("_sdx") > 0),
+                    F.lit(math.sqrt(periods)) * F.try_divide(F.col("_mx") - F.lit(rf / periods), F.col("_sdx")))
+    sharpe_compat = F.when((F.col("n_returns") >= 2) & (F.col("std_return") > 0),
+                           F.lit(math.sqrt(periods)) * F.try_divide(F.col("mean_return") - F.lit(rf / periods),
+                                                                     F.col("std_return")))
+    ratio = F.when((F.col("_hv") == 0) | (F.col("mean_volume") <= 0) | F.col("mean_volume").isNull(), F.lit(1.0)) \
+        .otherwise(F.try_divide(F.col("last_volume"), F.col("mean_volume")))
+    return g.withColumns({
+        "skewness": F.col("_g1") * F.sqrt(n3 * (n3 - 1)) / (n3 - 2),
+        "kurtosis": ((n4 + 1) * F.col("_g2") + 6) * (n4 - 1) / ((n4 - 2) * (n4 - 3)),
+        "annual_volatility": F.col("std_return") * F.lit(math.sqrt(periods)),
+        "sharpe": sharpe,
+        "sharpe_compat": sharpe_compat,
+        "trend": F.when(F.col("last_close") > F.col("first_close"), F.lit("up")).otherwise(F.lit("down")),
+        "strength": F.try_divide(F.abs(F.col("last_close") - F.col("first_close")), F.col("first_close")) * 100,
+        "ratio": ratio,
+    }).drop("_g1", "_g2", "_m2", "_mx", "_sdx", "_hv")
+
+
 def return_moments(series: DataFrame) -> DataFrame:
-    r = returns(series)
-    return r.groupBy("symbol").agg(F.count("ret").alias("n_returns"), F.avg("ret").alias("mean_return"),
-                                   F.stddev_samp("ret").alias("std_return"))
+    return symbol_figures(series).select("symbol", "n_returns", "mean_return", "std_return")
 
 
 def return_shape(series: DataFrame) -> DataFrame:
     """Bias-corrected skewness (n >= 3) and excess kurtosis (n >= 4) of returns."""
-    r = returns(series)
-    g = r.groupBy("symbol").agg(F.count("ret").alias("_n"), F.skewness("ret").alias("_g1"),
-                                F.kurtosis("ret").alias("_g2"), F.var_pop("ret").alias("_m2"))
-    ok = F.col("_m2") > 0
-    n3 = F.when(ok & (F.col("_n") >= 3), F.col("_n").cast("double"))
-    n4 = F.when(ok & (F.col("_n") >= 4), F.col("_n").cast("double"))
-    skew = F.col("_g1") * F.sqrt(n3 * (n3 - 1)) / (n3 - 2)
-    kurt = ((n4 + 1) * F.col("_g2") + 6) * (n4 - 1) / ((n4 - 2) * (n4 - 3))
-    return g.select("symbol", skew.alias("skewness"), kurt.alias("kurtosis"))
+    return symbol_figures(series).select("symbol", "skewness", "kurtosis")
 
 
 def value_at_risk(series: DataFrame) -> DataFrame:
@@ -67,24 +99,17 @@ def approx_value_at_risk(series: DataFrame, accuracy: int = 10_000) -> DataFrame
     return g.select("symbol", F.col("_q")[0].alias("var95"), F.col("_q")[1].alias("var99"))
 
 
-def sharpe_ratio(series: DataFrame, compat: bool = False, rf: float = RISK_FREE,
-                 periods: int = PERIODS) -> DataFrame:
+def sharpe_ratio(series: DataFrame, compat: bool = False) -> DataFrame:
     """Annualised Sharpe ratio; returns as fractions, or as percents with ``compat``."""
-    x = F.col("ret") if compat else F.col("ret") / 100
-    g = returns(series).groupBy("symbol").agg(F.count("ret").alias("_n"), F.avg(x).alias("_m"),
-                                             F.stddev_samp(x).alias("_sd"))
-    sharpe = F.when((F.col("_n") >= 2) & (F.col("_sd") > 0),
-                    F.lit(math.sqrt(periods)) * F.try_divide(F.col("_m") - F.lit(rf / periods), F.col("_sd")))
-    return g.select("symbol", sharpe.alias("sharpe"))
+    return symbol_figures(series).select("symbol", F.col("sharpe_compat" if compat else "sharpe").alias("sharpe"))
 
 
-def annual_volatility(series: DataFrame, periods: int = PERIODS) -> DataFrame:
-    g = returns(series).groupBy("symbol").agg(F.stddev_samp("ret").alias("_sd"))
-    return g.select("symbol", (F.col("_sd") * F.lit(math.sqrt(periods))).alias("annual_volatility"))
+def annual_volatility(series: DataFrame) -> DataFrame:
+    return symbol_figures(series).select("symbol", "annual_volatility")
 
 
 def price_extremes(series: DataFrame) -> DataFrame:
-    return series.groupBy("symbol").agg(F.max("high").alias("max_high"), F.min("low").alias("min_low"))
+    return symbol_figures(series).select("symbol", "max_high", "min_low")
 
 
 def fibonacci_levels(extremes: DataFrame) -> DataFrame:
@@ -99,22 +124,11 @@ def fibonacci_levels(extremes: DataFrame) -> DataFrame:
 
 def volume_ratio(series: DataFrame) -> DataFrame:
     """Last bar's volume over the mean volume of the whole history (1 without volume)."""
-    g = series.groupBy("symbol").agg(
-        F.max(F.when(F.col("n") == F.col("_bars"), F.col("volume"))).alias("last_volume"),
-        F.avg("volume").alias("mean_volume"),
-        F.max(F.col("_has_volume").cast("int")).alias("_hv"))
-    ratio = F.when((F.col("_hv") == 0) | (F.col("mean_volume") <= 0) | F.col("mean_volume").isNull(), F.lit(1.0)) \
-        .otherwise(F.try_divide(F.col("last_volume"), F.col("mean_volume")))
-    return g.select("symbol", "last_volume", "mean_volume", ratio.alias("ratio"))
+    return symbol_figures(series).select("symbol", "last_volume", "mean_volume", "ratio")
 
 
 def period_trend(series: DataFrame) -> DataFrame:
-    g = series.groupBy("symbol").agg(
-        F.max(F.when(F.col("n") == 1, F.col("close"))).alias("first_close"),
-        F.max(F.when(F.col("n") == F.col("_bars"), F.col("close"))).alias("last_close"))
-    trend = F.when(F.col("last_close") > F.col("first_close"), F.lit("up")).otherwise(F.lit("down"))
-    strength = F.try_divide(F.abs(F.col("last_close") - F.col("first_close")), F.col("first_close")) * 100
-    return g.select("symbol", "first_close", "last_close", trend.alias("trend"), strength.alias("strength"))
+    return symbol_figures(series).select("symbol", "first_close", "last_close", "trend", "strength")
 
 
 def lagged(series: DataFrame, lags: dict[str, tuple[str, int]], columns: tuple[str, ...],

@@ -85,12 +85,17 @@ def rsi_zone(snapshot: DataFrame) -> DataFrame:
     return snapshot.select("symbol", "rsi", zone_expr(F.col("rsi")).alias("zone"))
 
 
+def volume_deviation_expr(ratio: F.Column) -> F.Column:
+    """How far the last volume is from normal, in percent; NULL when within 0.5 to 1.5 of the mean."""
+    r = round_sig(ratio)
+    return F.when(r > 1.5, (ratio - 1) * 100).when(r < 0.5, (1 - ratio) * 100)
+
+
 def volume_regime(ratio: DataFrame) -> DataFrame:
     r = round_sig(F.col("ratio"))
     regime = F.when(r > 1.5, F.lit("high")).when(r < 0.5, F.lit("low")).otherwise(F.lit("normal"))
-    dev = (F.when(r > 1.5, (F.col("ratio") - 1) * 100)
-           .when(r < 0.5, (1 - F.col("ratio")) * 100))
-    return ratio.select("symbol", "ratio", regime.alias("regime"), dev.alias("deviation_pct"))
+    return ratio.select("symbol", "ratio", regime.alias("regime"),
+                        volume_deviation_expr(F.col("ratio")).alias("deviation_pct"))
 
 
 def stationarity_verdict(adf: DataFrame) -> DataFrame:
