@@ -237,16 +237,15 @@ def max_drawdown(series: DataFrame, compat: bool = False, chunk_rows: int = DEFA
 def risk_summary(series: DataFrame) -> DataFrame:
     """VaR 95 and 99, Sharpe ratio and maximum drawdown in one row per symbol."""
     return (value_at_risk(series)
-            .join(sharpe_ratio(series), "symbol", "left")
+            .join(symbol_figures(series).select("symbol", "sharpe"), "symbol", "left")
             .join(max_drawdown(series), "symbol", "left")
             .select("symbol", "var95", "var99", "sharpe", "max_drawdown"))
 
 
 def risk_leaderboard(series: DataFrame, top: int = 20, min_returns: int = PERIODS) -> DataFrame:
     """Best Sharpe ratios among symbols with at least a year of returns."""
-    m = return_moments(series).where(F.col("n_returns") >= min_returns).select("symbol")
-    cand = (m.join(sharpe_ratio(series), "symbol").where(F.col("sharpe").isNotNull())
-            .join(annual_volatility(series), "symbol", "left")
+    cand = (symbol_figures(series).where((F.col("n_returns") >= min_returns) & F.col("sharpe").isNotNull())
+            .select("symbol", "sharpe", "annual_volatility")
             .join(max_drawdown(series), "symbol", "left"))
     topk = cand.orderBy(F.col("sharpe").desc(), F.col("symbol").asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("sharpe").desc(), F.col("symbol").asc())).cast("int")

@@ -289,7 +289,7 @@ def volatility_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = series(spark, tables_dir)
-    return signals.risk_level(risk.annual_volatility(s).join(risk.sharpe_ratio(s), "symbol"))
+    return signals.risk_level(risk.symbol_figures(s).select("symbol", "annual_volatility", "sharpe"))
 
 
 def performance_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,8 +298,8 @@ def performance_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = series(spark, tables_dir)
-    inputs = (risk.period_trend(s).select("symbol", "trend", "strength")
-              .join(signals.volatility_band(risk.annual_volatility(s)).select("symbol", "position"), "symbol")
+    figures = risk.symbol_figures(s).select("symbol", "trend", "strength", "annual_volatility")
+    inputs = (figures.withColumn("position", signals.position_expr(signals.band_expr(F.col("annual_volatility"))))
               .join(risk.value_at_risk(s).select("symbol", "var95"), "symbol", "left")
               .join(signals.rsi_zone(signals.latest_snapshot(s)).select("symbol", "zone"), "symbol", "left"))
     return signals.recommendations(inputs)
