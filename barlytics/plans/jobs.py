@@ -29,16 +29,17 @@ def series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean, numbered series (internal columns included).
 
     Built once per version of the input and stored under the checkpoint
-    folder, sorted by symbol and bar so per-symbol reads skip row groups;
+    folder, sorted by symbol and bar within files so per-symbol reads skip
+    row groups;
     every analytic job then starts from that table instead of re-deriving it.
     """
 
     src = table_path(tables_dir, "price_bars")
 
     def build() -> DataFrame:
-        s = clean.clean_series(_bars(spark, tables_dir))
-        return s.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "symbol") \
-            .sortWithinPartitions("symbol", "n")
+        # Rows are already partitioned by (symbol, bucket); sorting inside those
+        # partitions gives row groups with tight symbol ranges without another shuffle.
+        return clean.clean_series(_bars(spark, tables_dir)).sortWithinPartitions("symbol", "n")
 
     return stored(spark, "clean_series", input_fingerprint(spark, src), build)
 
