@@ -132,7 +132,7 @@ def clean_series(price_bars: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_
 
 
 def clean_bars(series: DataFrame) -> DataFrame:
-    """Contract columns of the clean series."""
+    """The public columns of the clean series."""
     return series.select("symbol", "ts", "n", "open", "high", "low", "close", "volume")
 
 
