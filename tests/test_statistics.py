@@ -169,3 +169,33 @@ def test_long_series_arima_is_summed_over_chunks(spark):
         forecast.ARIMA_HALO = old
     assert whole.status == split.status == "ok"
     assert split.forecast == pytest.approx(whole.forecast, abs=0.05)
+
+
+def _closes_from_returns(rets):
+    closes = [100.0]
+    for r in rets:
+        closes.append(closes[-1] * (1 + r / 100))
+    return closes
+
+
+def test_shapiro_three_values_closed_form(spark):
+    # Returns 1, 2 and 4 percent: W = (sqrt(1/2) * (4 - 1))^2 / sum of squares about the mean.
+    s = clean.clean_series(bars_from_closes(spark, {"THREE": _closes_from_returns([1.0, 2.0, 4.0])}))
+    r = stats.shapiro_test(s).collect()[0]
+    xs = np.array([1.0, 2.0, 4.0])
+    w = (math.sqrt(0.5) * 3.0) ** 2 / ((xs - xs.mean()) ** 2).sum()
+    p = 6 / math.pi * (math.asin(math.sqrt(w)) - math.asin(math.sqrt(0.75)))
+    assert r.n == 3
+    assert r.w == pytest.approx(w, rel=1e-6)
+    assert r.pvalue == pytest.approx(p, rel=1e-5)
+
+
+def test_shapiro_normal_quantiles_give_w_near_one(spark):
+    from statistics import NormalDist
+
+    n = 60
+    rets = [NormalDist().inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)]
+    order = np.random.default_rng(1).permutation(n)            # arrival order must not matter
+    s = clean.clean_series(bars_from_closes(spark, {"NORML": _closes_from_returns([rets[i] for i in order])}))
+    r = stats.shapiro_test(s).collect()[0]
+    assert r.n == n and r.w > 0.99 and r.pvalue > 0.5
