@@ -199,3 +199,21 @@ def test_shapiro_normal_quantiles_give_w_near_one(spark):
     s = clean.clean_series(bars_from_closes(spark, {"NORML": _closes_from_returns([rets[i] for i in order])}))
     r = stats.shapiro_test(s).collect()[0]
     assert r.n == n and r.w > 0.99 and r.pvalue > 0.5
+
+
+def test_forecast_matches_plain_boosting_on_training_rows(spark):
+    from barlytics.operators import forecast
+
+    rng = np.random.default_rng(12)
+    closes = [float(v) for v in 50 * np.exp(np.cumsum(rng.normal(0, 0.02, 236)))]
+    s = clean.clean_series(bars_from_closes(spark, {"WALKS": closes}))
+    got = forecast.forecast_next_bar(s, trees=15).collect()[0]
+    rows = forecast.forecast_training_rows(s).toPandas()
+    scale = forecast.standardize_features(s).toPandas().set_index("feature")
+    feats = list(forecast.FEATURES)
+    X = (rows[feats] - scale.loc[feats, "mean"].to_numpy()) / scale.loc[feats, "scale"].to_numpy()
+    x_last = scale.loc[feats, "last_z"].to_numpy()
+    assert len(rows) == 236 - 200 and got.status == "ok"
+    for lab in forecast.LABELS:
+        want = naive_boosting.fit_predict(X.to_numpy(), rows[lab].to_numpy(), x_last, trees=15)
+        assert getattr(got, lab) == pytest.approx(want, rel=1e-9)
