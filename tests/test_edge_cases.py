@@ -89,3 +89,13 @@ def test_cleaning_keeps_latest_version_and_drops_broken_symbols(spark):
     assert out == {("AAAAA", 1.7), (" AAAAA", 1.5)}
     up = {r.symbol: r.versions for r in clean.upsert_bars(df).collect() if r.symbol == "AAAAA"}
     assert up == {"AAAAA": 2}
+
+
+def test_stored_symbol_partitions_stay_strings(spark, tmp_path):
+    from barlytics.session import materialize
+
+    # made-up symbols: one looks like a number, one has a leading space
+    s = clean.clean_series(bars_from_closes(spark, {"12345": [1.0, 2.0], " ABCD": [3.0, 4.0]}))
+    back = materialize(clean.clean_bars(s), str(tmp_path / "clean"), partition_by=["symbol"])
+    assert dict(back.dtypes)["symbol"] == "string"
+    assert {r.symbol for r in back.collect()} == {"12345", " ABCD"}
