@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import decontaminate, exact_dedup
+from barlytics.llm import decontaminate, exact_dedup, piece_codec, token_counts
 from barlytics.llm.tables import read_table
 
 
@@ -22,3 +22,19 @@ def benchmark_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         decontaminate.is_contaminated().alias("contaminated"))
+
+
+#: The longest text, in tokens, that a training sequence holds whole.
+TOKEN_LIMIT = 4096
+
+
+def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its size in bytes and tokens."""
+    found = token_counts.token_counts(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def piece_encoding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as vocabulary pieces, and whether they decode to the same text."""
+    found = piece_codec.encode(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.size("pieces").cast("long").alias("n_pieces"), "pieces", "restored")
