@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import decontaminate, exact_dedup, piece_codec, token_counts
+from barlytics.llm import decontaminate, exact_dedup, language_id, piece_codec, similar_texts, token_counts
 from barlytics.llm.tables import read_table
 
 
@@ -38,3 +38,21 @@ def piece_encoding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as vocabulary pieces, and whether they decode to the same text."""
     found = piece_codec.encode(read_table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.size("pieces").cast("long").alias("n_pieces"), "pieces", "restored")
+
+
+def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the size of its shingle set and the near-copy component that it belongs to."""
+    found = similar_texts.similar_texts(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def held_out(share: int, rest: int):
+    """Whether a document is kept from training: the checksum of its id leaves ``rest`` when divided by ``share``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % share == rest
+
+
+def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from three quarters of the labelled documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language_id.identify(docs, language_id.train(docs, ~held_out(4, 2)))
+    return found.withColumnRenamed("id", "doc_id").select("doc_id", held_out(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
