@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.llm.components import components
@@ -95,22 +95,31 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def _prefixes(words: int, percent: int, shared):
-    """Rows of (id, n, key of the prefix, prefix) under the global order."""
+    """Rows of (id, n, key of the prefix, prefix, reach) under the global order.
+
+    ``reach`` is where in the order the prefix ends: frequency class first, then the hash without its last bits.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, rank = shared.value
         for batch in batches:
             for first, end, data, offsets in text_runs(batch.column("text")):
-                sizes, prefixes = [], []
+                sizes, prefixes, reach = [], [], []
                 for own in shingle_sets(data, offsets, words):
                     sizes.append(len(own))
-                    if len(common) and len(own):
+                    last = prefix_length(len(own), percent) - 1 if len(own) else 0
+                    ranks = np.zeros(len(own), np.uint64)
+                    if len(common):
                         at = np.minimum(np.searchsorted(common, own), len(common) - 1)
-                        own = own[np.argsort(np.where(common[at] == own, rank[at], 0), kind="stable")]
-                    prefixes.append(own[:prefix_length(len(own), percent)] if len(own) else own)
+                        ranks = np.where(common[at] == own, rank[at], 0).astype(np.uint64)
+                        order = np.argsort(ranks, kind="stable")
+                        own, ranks = own[order], ranks[order]
+                    prefixes.append(own[:last + 1])
+                    reach.append(int(ranks[last] << np.uint64(57) | own[last] >> np.uint64(7)) if len(own) else 0)
                 keys = [_set_key(p) for p in prefixes]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id")[first:end], pa.array(sizes, pa.int64()), *(pa.array([k[i] for k in keys], pa.int64()) for i in (0, 1)),
-                    pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64()))], ["id", "n", "key_a", "key_b", "prefix"])
+                    pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64())), pa.array(reach, pa.int64())],
+                    ["id", "n", "key_a", "key_b", "prefix", "reach"])
 
     return run
 
@@ -125,11 +134,14 @@ def _whole_sets(words: int):
     return run
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can be similar, by their sizes and the places of the shingle that they share."""
-    na, nb, pa_, pb = (F.col(f"{x}.{c}") for c in ("n", "place") for x in (a, b))
-    most = F.least(pa_, pb) + 1 + F.least(na - pa_ - 1, nb - pb - 1)
-    return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & ((100 + percent) * most >= percent * (na + nb))
+def _may_link(a: str, b: str, shared: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` can be similar if their prefixes have ``shared`` shingles in common.
+
+    Of the set whose prefix ends first, everything after the prefix may be common as well, but no more.
+    """
+    na, nb = F.col(a), F.col(b)
+    after = F.floor((F.lit(percent) * F.greatest(na, nb) + 99) / 100) - 1
+    return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & ((100 + percent) * (shared + after) >= percent * (na + nb))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -141,16 +153,44 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return both.filter((100 + percent) * shared >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
 
 
-def _across(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components within the lists (key, id, n, place, component)."""
-    mixed = lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    lists = store(lists.join(mixed.select("key"), "key"), "mixed_lists")
-    parts = lists.select("key", "component").distinct()
-    pairs = parts.toDF("key", "ca").join(parts.toDF("key", "cb"), "key").filter("ca < cb")
-    member = F.struct("id", "n", "place")
-    first, second = (lists.select("key", F.col("component").alias(c), member.alias(x)) for c, x in (("ca", "x"), ("cb", "y")))
-    return pairs.join(first, ["key", "ca"]).join(second, ["key", "cb"]).filter(_may_link("x", "y", percent)).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+def _common_enough(a: str, b: str, percent: int) -> Column:
+    """Whether shingles that only one prefix has leave enough to share between ``a`` and ``b``.
+
+    Everything in the prefix that ends first would be in the other prefix too if both sets had it. So
+    of that set no more than ``most`` can be common. Where ranges overlap, the larger of both holds.
+    """
+    most = F.when(F.col(f"{a}.reach_to") < F.col(f"{b}.reach_from"), F.col(f"{a}.most")).when(
+        F.col(f"{b}.reach_to") < F.col(f"{a}.reach_from"), F.col(f"{b}.most")).otherwise(F.greatest(f"{a}.most", f"{b}.most"))
+    return (100 + percent) * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def _across(lists: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents of different components whose groups share enough of their prefixes.
+
+    ``lists`` has the groups (key, group, n, reach) of each shared shingle, ``placed`` every document's
+    group and component.
+    """
+    parts = placed.select("group", "component").distinct()
+    alone = F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1
+    groups = lists.groupBy("group", "n", "reach").agg(F.count("*").alias("listed")).select(
+        "group", F.struct("n", (F.col("n") - alone + F.col("listed")).alias("most"), F.col("reach").alias("reach_from"), F.col("reach").alias("reach_to")).alias("of"))
+    listed = lists.select("key", "group").join(groups, "group").join(parts, "group")
+    mixed = listed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    listed = store(listed.join(mixed.select("key"), "key"), "mixed_lists")
+    # Components are paired before their groups, so that groups of one component never meet.
+    present = listed.groupBy("key", "component").agg(F.struct(
+        F.min("of.n").alias("n"), F.max("of.most").alias("most"), F.min("of.reach_from").alias("reach_from"), F.max("of.reach_to").alias("reach_to")).alias("of"))
+    present = store(present, "components_of_lists")
+    near = present.toDF("key", "ca", "a").join(present.toDF("key", "cb", "b"), "key").filter(F.col("ca") < F.col("cb")).filter(
+        _common_enough("a", "b", percent)).select("key", "ca", "cb")
+    first, second = (listed.select("key", F.col("component").alias(f"c{x}"), F.col("group").alias(f"g{x}"), F.col("of").alias(x)) for x in "ab")
+    pairs = near.join(first, ["key", "ca"]).join(second, ["key", "cb"]).filter(_common_enough("a", "b", percent)).groupBy(
+        "ca", "cb", "ga", "gb", F.col("a.n").alias("na"), F.col("b.n").alias("nb")).agg(F.count("*").alias("shared")).filter(
+        _may_link("na", "nb", F.col("shared"), percent)).select("ca", "cb", "ga", "gb")
+    within = parts.toDF("ga", "ca").join(parts.toDF("gb", "cb"), F.col("ga") == F.col("gb")).filter("ca < cb").select("ca", "cb", "ga", "gb")
+    one, other = (placed.select(F.col("id").alias(x), F.col("group").alias(f"g{x}"), F.col("component").alias(f"c{x}")) for x in "ab")
+    return pairs.union(within).join(one, ["ga", "ca"]).join(other, ["gb", "cb"]).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -178,29 +218,28 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rank = np.ceil(np.log2(common["times"].to_numpy().astype(float))).astype(np.uint8)
     shared = spark.sparkContext.broadcast((common["shingles"].to_numpy().view(np.uint64)[order], rank[order]))
 
-    prefixes = store(texts.mapInArrow(_prefixes(words, percent, shared), "id long, n long, key_a long, key_b long, prefix array<long>")
+    prefixes = store(texts.mapInArrow(_prefixes(words, percent, shared), "id long, n long, key_a long, key_b long, prefix array<long>, reach long")
                      .filter("n > 0").join(sets, F.col("id") == F.col("set_id"), "left_semi"), "prefixes")
     groups = prefixes.groupBy(*keys).agg(F.min("id").alias("group"))
-    members = store(prefixes.select("id", *keys).join(groups, keys).select("id", "n", "group"), "groups")
-    postings = prefixes.join(members.filter("id = group").select("id"), "id", "left_semi").select(
-        F.col("id").alias("group"), "n", F.posexplode("prefix").alias("place", "key"))
-    pivots = postings.groupBy("key").agg(F.min(F.struct(F.col("group").alias("id"), "n", "place")).alias("pivot"), F.count("*").alias("size")).filter("size > 1")
-    lists = store(postings.join(pivots.select("key", "pivot"), "key"), "lists")
-
-    # Each group with one other per shared shingle, and each member with the first of its group.
-    tried = lists.filter("group != pivot.id").select("pivot", F.struct(F.col("group").alias("id"), "n", "place").alias("own")).filter(
-        _may_link("pivot", "own", percent)).select(F.col("pivot.id").alias("a"), F.col("own.id").alias("b")).union(
-        members.filter("id != group").select("group", "id")).distinct()
-    tried = store(tried, "first_pairs")
+    members = store(prefixes.select("id", *keys).join(groups, keys).select("id", "group"), "groups")
+    postings = prefixes.join(small_side(members.filter("id = group").select("id")), "id", "left_semi").select(
+        F.explode("prefix").alias("key"), F.col("id").alias("group"), F.col("n").cast("int").alias("n"), "reach")
+    # One shuffle gives each shingle's groups the first of them, and drops shingles of a single group.
+    by_key = Window.partitionBy("key").orderBy("group")
+    lists = store(postings.select("*", F.first(F.struct("group", "n")).over(by_key).alias("pivot"), F.lead("group").over(by_key).alias("next"))
+                  .filter("pivot.group != group OR next IS NOT NULL").select("key", "group", "n", "reach", "pivot"), "lists")
+
+    # First each group with the one it shares most with, and each member with the first of its group.
+    nearest = lists.filter("pivot.group != group").select("group", "n", F.col("pivot.group").alias("a"), F.col("pivot.n").alias("na")).groupBy(
+        "group", "n", "a", "na").agg(F.count("*").alias("shared")).filter(_may_link("n", "na", 2 * F.col("shared"), percent)).groupBy(
+        "group").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
+    tried = store(nearest.select("a", F.col("group").alias("b")).union(members.filter("id != group").select("group", "id")), "first_pairs")
     links = store(_linked(tried, texts, words, percent), "first_links")
     reached = components(links)
 
-    # What is left: pairs between components, by shared shingle or within a group.
+    # Then what is left between components.
     placed = store(members.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
-    several = members.filter("id != group").select("group").distinct().select(F.col("group").alias("key"), "group", F.lit(0).alias("place"))
-    shared_keys = lists.select(F.struct("key", F.lit(0).alias("kind")).alias("key"), "group", "place").union(
-        several.select(F.struct("key", F.lit(1).alias("kind")), "group", "place"))
-    left = store(_across(shared_keys.join(placed, "group"), percent).join(tried, ["a", "b"], "left_anti"), "other_pairs")
+    left = store(_across(lists, placed, percent).join(tried, ["a", "b"], "left_anti"), "other_pairs")
     if not left.isEmpty():
         reached = components(links.union(_linked(left, texts, words, percent)))
 
