@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import decontaminate, exact_dedup, language_id, piece_codec, similar_texts, token_counts
+from barlytics.llm import (decontaminate, exact_dedup, language_id, licenses, piece_codec, similar_texts, token_counts,
+                           training_order)
 from barlytics.llm.tables import read_table
 
 
@@ -56,3 +57,17 @@ def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = language_id.identify(docs, language_id.train(docs, ~held_out(4, 2)))
     return found.withColumnRenamed("id", "doc_id").select("doc_id", held_out(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+#: Another key gives another training order.
+ORDER_KEY = 20240229
+
+
+def training_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token shards in training order."""
+    return training_order.training_shards(read_table(spark, tables_dir, "documents"), ORDER_KEY)
+
+
+def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the licence notices in its text."""
+    return licenses.license_notices(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")

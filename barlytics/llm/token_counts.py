@@ -32,22 +32,28 @@ def _library_encoder(processor) -> WordEncoder:
     return WordEncoder(lambda words: [ids if word else space for word, ids in zip(words, processor.encode(words, num_threads=1))])
 
 
-def count_whole(processor, words: WordEncoder | None, texts: pa.Array) -> np.ndarray:
-    """Tokens of each text, as the library counts them.
+def encode_whole(processor):
+    """A function from the bytes and offsets of texts to their ids, as the library gives them, and the ids' offsets.
 
-    ``words`` encodes by distinct words and is None if the vocabulary has tokens that span them. Texts
-    that hold the space mark itself go through the library whole, for it merges with spaces.
+    Texts are encoded by their distinct words if no token spans words. Texts that hold the space mark
+    itself go through the library whole, for it merges with spaces.
     """
-    counts = np.zeros(len(texts), np.int64)
-    for first, end, data, offsets in text_runs(texts):
+    words = _library_encoder(processor) if words_are_apart(processor) else None
+
+    def encode(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         marks = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x96) & (data[2:] == 0x81))
-        whole = np.unique(np.searchsorted(offsets, marks, "right") - 1) if words else np.arange(end - first)
-        if words:
-            counts[first:end] = np.diff(words(data, offsets)[1])
-        if len(whole):
-            own = [data[offsets[k]:offsets[k + 1]].tobytes().decode() for k in whole]
-            counts[first + whole] = [len(x) for x in processor.encode(own, num_threads=1)]
-    return counts
+        if words and not len(marks):
+            return words(data, offsets)
+        parts = []
+        marked = set((np.searchsorted(offsets, marks, "right") - 1).tolist())
+        for k, (low, high) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+            if words and k not in marked:
+                parts.append(words(data[low:high], np.array([0, high - low]))[0])
+            else:
+                parts.append(np.array(processor.encode(data[low:high].tobytes().decode()), np.uint16))
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts])])
+
+    return encode
 
 
 def stable_place(text: str, low: int, high: int) -> int:
@@ -106,11 +112,11 @@ def token_counts(docs: DataFrame, model_path: str | None = None, id_column: str
     texts = texts_of(docs, id_column, text_column).withColumn("n_bytes", F.octet_length("text").cast("long"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = load(model.value)
-        words = _library_encoder(processor) if words_are_apart(processor) else None
+        encode = encode_whole(load(model.value))
         for batch in batches:
-            counts = count_whole(processor, words, batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_bytes"), pa.array(counts)], ["id", "n_bytes", "n_tokens"])
+            for first, end, data, offsets in text_runs(batch.column("text")):
+                counts = np.diff(encode(data, offsets)[1])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c)[first:end] for c in ("id", "n_bytes")), pa.array(counts)], ["id", "n_bytes", "n_tokens"])
 
     huge = F.length("text") > chunk_chars + overlap_chars
     found = texts.filter(~huge).mapInArrow(count, "id long, n_bytes long, n_tokens long")
