@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import (decontaminate, exact_dedup, language_id, licenses, piece_codec, similar_texts, token_counts,
-                           training_order)
+from barlytics.llm import (decontaminate, exact_dedup, katz, language_id, licenses, piece_codec, repeats, similar_texts,
+                           token_counts, training_order)
 from barlytics.llm.tables import read_table
 
 
@@ -71,3 +71,17 @@ def training_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the licence notices in its text."""
     return licenses.license_notices(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with what is left of it without strings that also stand elsewhere."""
+    found = repeats.repeated_spans(read_table(spark, tables_dir, "documents"))
+    length = lambda c: F.aggregate(c, F.lit(0).cast("long"), lambda a, x: a + x)
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", (length("ends") - length("starts")).alias("n_removed"),
+                        F.size("starts").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def text_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability under single words and word pairs, learned from four fifths of the corpus."""
+    found = katz.score_texts(read_table(spark, tables_dir, "documents"), ~held_out(5, 1))
+    return found.withColumnRenamed("id", "doc_id").select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
