@@ -27,6 +27,8 @@ from barlytics.llm.textbytes import NOT_SPACE, mix, running_byte_hash, text_runs
 RUN_BYTES = 4 << 20
 #: Entries of a task that adds up counts, about 100 bytes each.
 PART_ENTRIES = 2_000_000
+#: Replies are sent whole to every executor only up to this size.
+BROADCAST_BYTES = 128 << 20
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 START, END = mix(np.array([1, 2], np.uint64))
@@ -35,11 +37,13 @@ _REPLY = "run long, part long, answer array<binary>, figures array<double>"
 
 
 def _pack(*arrays: np.ndarray) -> list[bytes]:
-    return [zstandard.compress(np.ascontiguousarray(x).tobytes(), 1) for x in arrays]
+    """Compressed arrays, first bytes of all values first, so that the empty high bytes take no room."""
+    return [zstandard.compress(np.ascontiguousarray(np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T).tobytes(), 1) for x in arrays]
 
 
 def _unpack(packed: list[bytes], *types) -> list[np.ndarray]:
-    return [np.frombuffer(zstandard.decompress(x), t) for x, t in zip(packed, types)]
+    planes = (np.frombuffer(zstandard.decompress(x), np.uint8).reshape(np.dtype(t).itemsize, -1) for x, t in zip(packed, types))
+    return [np.ascontiguousarray(x.T).view(t).ravel() for x, t in zip(planes, types)]
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +197,12 @@ def _score(tokens: float, types: float, factors: np.ndarray):
     return run
 
 
-def _answers(replies: DataFrame, name: str) -> DataFrame:
-    return replies.filter("run IS NOT NULL").groupBy("run").agg(F.collect_list(F.struct("part", "answer")).alias(name))
+def _with_answers(runs: DataFrame, replies: DataFrame, name: str) -> DataFrame:
+    """The runs with the stored replies to each; small replies go to the runs, else both are shuffled."""
+    own = replies.filter("run IS NOT NULL")
+    size = own.agg(F.sum(F.aggregate("answer", F.lit(0), lambda a, x: a + F.length(x)))).first()[0] or 0
+    by_run = own.groupBy("run").agg(F.collect_list(F.struct("part", "answer")).alias(name))
+    return runs.join(F.broadcast(by_run) if size <= BROADCAST_BYTES else by_run, "run")
 
 
 def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -213,9 +221,9 @@ def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", t
 
     words = store(runs.mapInArrow(_word_counts(parts), blob).groupBy("part").applyInArrow(_add_words, _REPLY), "word_totals")
     tokens, types = (words.agg(F.sum(F.get("figures", F.lit(k)))).first()[0] or 0.0 for k in range(2))
-    runs = runs.join(_answers(words, "word_totals"), "run")
+    runs = _with_answers(runs, words, "word_totals")
     pairs = store(runs.mapInArrow(_pair_counts(parts), blob).groupBy("part").applyInArrow(_add_pairs(tokens, types), _REPLY), "pair_totals")
     counts = pairs.agg(*(F.sum(F.get("figures", F.lit(k))) for k in range(DISCOUNTED + 1))).first()
     factors = discounts(np.array([x or 0.0 for x in counts]))
-    return runs.join(_answers(pairs, "pair_totals"), "run").mapInArrow(
+    return _with_answers(runs, pairs, "pair_totals").mapInArrow(
         _score(tokens, types, factors), "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
