@@ -28,7 +28,7 @@ RUN_BYTES = 4 << 20
 #: Entries of a task that adds up counts, about 100 bytes each.
 PART_ENTRIES = 2_000_000
 #: Replies are sent whole to every executor only up to this size.
-BROADCAST_BYTES = 128 << 20
+BROADCAST_BYTES = 48 << 20
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 START, END = mix(np.array([1, 2], np.uint64))
@@ -49,16 +49,23 @@ def _unpack(packed: list[bytes], *types) -> list[np.ndarray]:
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per run: ids, training flags and token ends of its texts, its distinct words, and the tokens by number."""
     run = TaskContext.get().partitionId() << 32
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.binary())]
+
+    def row(ids: pa.Array, train: pa.Array, parts: list[np.ndarray], ends: list[np.ndarray]) -> pa.RecordBatch:
+        words, tokens = np.unique(np.concatenate([*parts, [START]]), return_inverse=True)
+        values = [run], [ids.to_pylist()], [train.to_pylist()], [np.cumsum(np.concatenate(ends))], [_pack(words, tokens[:-1].astype(np.uint32))]
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(values, types)], ["run", "ids", "train", "ends", "data"])
+
     for batch in batches:
-        for first, end, data, offsets in text_runs(batch.column("text"), RUN_BYTES):
+        begin, size, parts, lengths = 0, 0, [], []
+        for _, end, data, offsets in text_runs(batch.column("text")):
             starts, stops, at = word_spans(data, offsets, NOT_SPACE)
-            hashes = np.insert(window_hash(running_byte_hash(data, fold_case=True), starts, stops), at[1:], END)
-            words, tokens = np.unique(np.append(hashes, START), return_inverse=True)
-            row = [[run], [batch.column("id")[first:end].to_pylist()], [batch.column("train")[first:end].to_pylist()],
-                   [at[1:] + np.arange(1, end - first + 1)], [_pack(words, tokens[:-1].astype(np.uint32))]]
-            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, types)], ["run", "ids", "train", "ends", "data"])
-            run += 1
+            parts.append(np.insert(window_hash(running_byte_hash(data, fold_case=True), starts, stops), at[1:], END))
+            lengths.append(np.diff(at) + 1)
+            size += len(data)
+            if size >= RUN_BYTES or end == batch.num_rows:
+                yield row(batch.column("id")[begin:end], batch.column("train")[begin:end], parts, lengths)
+                begin, size, parts, lengths, run = end, 0, [], [], run + 1
 
 
 def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
