@@ -26,11 +26,12 @@ from barlytics.llm.textbytes import NOT_SPACE, mix, running_byte_hash, text_runs
 
 RUN_BYTES = 4 << 20
 #: Entries of a task that adds up counts, about 100 bytes each.
-PART_ENTRIES = 2_000_000
+PART_ENTRIES = 1_000_000
 #: Replies are sent whole to every executor only up to this size.
 BROADCAST_BYTES = 48 << 20
 #: Counts up to this are discounted.
 DISCOUNTED = 5
+COVERED_STEPS = 2.0 ** 40
 START, END = mix(np.array([1, 2], np.uint64))
 
 _REPLY = "run long, part long, answer array<binary>, figures array<double>"
@@ -157,7 +158,8 @@ def _add_pairs(tokens: float, types: float):
         size = len(heads)
         few = [np.bincount(own[totals == r], minlength=size).astype(np.uint32) for r in range(1, DISCOUNTED + 1)]
         many = np.bincount(own, np.where(totals > DISCOUNTED, totals, 0), minlength=size).astype(np.uint64)
-        covered = np.bincount(own, np.where(seen, chance, 0), minlength=size)
+        # In steps of 2^-40, which leaves out digits that no score needs and that would not compress.
+        covered = np.round(np.bincount(own, np.where(seen, chance, 0), minlength=size) * COVERED_STEPS).astype(np.uint64)
         pair_ends, head_ends = np.cumsum([len(r[2]) for r in rows])[:-1], np.cumsum([len(r[0]) for r in rows])[:-1]
         answers = [_pack(t.astype(np.uint64), *(x[h] for x in few), many[h], covered[h]) for t, h in zip(np.split(totals[inverse], pair_ends), np.split(head, head_ends))]
         return _replies(table, answers, [float((totals == r).sum()) for r in range(1, DISCOUNTED + 2)])
@@ -183,14 +185,14 @@ def _score(tokens: float, types: float, factors: np.ndarray):
             for row in batch.to_pylist():
                 words, first, second, of_token, _, token, before, ends = _pairs(row)
                 totals = _with_totals(row).astype(float)
-                kinds = [np.uint64, *[np.uint32] * DISCOUNTED, np.uint64, np.float64]
+                kinds = [np.uint64, *[np.uint32] * DISCOUNTED, np.uint64, np.uint64]
                 columns = list(zip(*(_unpack(x["answer"], *kinds) for x in sorted(row["pair_totals"], key=lambda x: x["part"]))))
                 pair_total, *few, many, covered = (np.concatenate(x).astype(float) for x in columns)
                 heads = np.unique(first)
                 # One more than the count of the first word, so that something is always left for unseen pairs.
                 given = totals[heads] + 1
                 kept = sum(f * r * x for r, (f, x) in enumerate(zip(factors, few), 1)) + many
-                weight = (1 - kept / given) / np.maximum(1 - covered, 1e-12)
+                weight = (1 - kept / given) / np.maximum(1 - covered / COVERED_STEPS, 1e-12)
                 word = np.log10((totals + 0.5) / (tokens + 0.5 * (types + 1)))
                 factor = np.concatenate([[1.0], factors, [1.0]])[np.minimum(pair_total, DISCOUNTED + 1).astype(int)]
                 at = np.searchsorted(heads, first)
