@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,11 +67,14 @@ def _examples(data: np.ndarray) -> Iterator[np.ndarray]:
                 yield (counts / np.sqrt(counts.sum())).astype(np.float32)
 
 
-def fit_machine(rows: np.ndarray, positive: np.ndarray, steps: int = 120, penalty: float = 1e-3) -> np.ndarray:
-    """Weights of a linear support vector machine with squared hinge loss, both classes weighing the same."""
+def fit_machine(rows: np.ndarray, positive: np.ndarray, negative: np.ndarray, steps: int = 120, penalty: float = 1e-3) -> np.ndarray:
+    """Weights of a linear support vector machine with squared hinge loss, both classes weighing the same.
+
+    Rows of neither class weigh nothing, so the machines of all pairs share one array.
+    """
     sign = np.where(positive, 1.0, -1.0).astype(np.float32)
-    share = np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum()).astype(np.float32)
-    rate = 1 / (2 * float((share * (rows ** 2).sum(axis=1)).sum()) + penalty)
+    share = (positive * (0.5 / positive.sum()) + negative * (0.5 / negative.sum())).astype(np.float32)
+    rate = 1 / (2 * float((share * np.einsum("ij,ij->i", rows, rows)).sum()) + penalty)
     weights = ahead = np.zeros(rows.shape[1], np.float32)
     for step in range(steps):
         short = np.maximum(0, 1 - sign * (rows @ ahead))
@@ -93,11 +97,10 @@ class LanguageModel:
         for lang in sorted(set(languages)):
             members.setdefault(family_of.get(lang, lang), []).append(lang)
         families = list(members.values())
-        machines = [fit_machine(rows, np.isin(languages, own)) for own in families] if len(families) > 1 else [np.zeros(FEATURES)] * len(families)
+        machines = [fit_machine(rows, inside, ~inside) for inside in (np.isin(languages, own) for own in families)] if len(families) > 1 else [np.zeros(FEATURES)] * len(families)
         for own in families:
             for a, b in combinations(own, 2):
-                pair = np.isin(languages, [a, b])
-                machines.append(fit_machine(rows[pair], languages[pair] == a))
+                machines.append(fit_machine(rows, languages == a, languages == b))
         weights = np.zeros((FEATURES + 1, max(1, len(machines))), np.float32)
         for k, machine in enumerate(machines):
             weights[:FEATURES, k] = machine
@@ -147,11 +150,13 @@ def train(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", text_co
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, text in zip(batch.column("language").to_pylist(), batch.column("text").to_pylist()):
-                own = [x.tobytes() for x in _examples(np.frombuffer(text.encode(), np.uint8))]
+                own = [zstandard.compress(x.tobytes()) for x in _examples(np.frombuffer(text.encode(), np.uint8))]
                 yield pa.RecordBatch.from_arrays([pa.array([language] * len(own), pa.string()), pa.array(own, pa.binary())], ["language", "counts"])
 
     rows = texts.mapInArrow(count, "language string, counts binary").toArrow().sort_by([("language", "ascending"), ("counts", "ascending")])
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32).reshape(-1, FEATURES)
+    counts = np.empty((len(rows), FEATURES), np.float32)
+    for k, packed in enumerate(rows["counts"]):
+        counts[k] = np.frombuffer(zstandard.decompress(packed.as_py()), np.float32)
     return LanguageModel.fit(np.array(rows["language"].to_pylist(), object), counts)
 
 
