@@ -66,6 +66,16 @@ def pearson(x: str | Column, y: str | Column) -> Column:
                   F.try_divide(sxy, denom))
 
 
-def round_sig(c: str | Column, places: int = 8) -> Column:
-    """Round computed inputs of a threshold rule, so tiny float noise cannot flip it."""
-    return F.round(col(c), places)
+NOISE = 1e-10  # relative differences below this are rounding, not signal
+
+
+def above(x: str | Column, y: Column | float) -> Column:
+    """x > y by more than the rounding noise of computed values, at any scale."""
+    y = y if isinstance(y, Column) else F.lit(float(y))
+    return col(x) - y > NOISE * F.abs(y)
+
+
+def below(x: str | Column, y: Column | float) -> Column:
+    """x < y by more than the rounding noise of computed values, at any scale."""
+    y = y if isinstance(y, Column) else F.lit(float(y))
+    return y - col(x) > NOISE * F.abs(y)

@@ -94,58 +94,19 @@ def _fit_label(pdf: pd.DataFrame, trees: int, depth: int, rate: float) -> pd.Dat
     return pd.DataFrame({"symbol": [sym], "label": [lab], "forecast": [f], "status": ["ok"]})
 
 
-MAX_ROWS_PER_TASK = 2_000_000  # training rows one grouped task may hold for one model
-
-
-def _distributed_fit(rows: DataFrame, symbol: str, trees: int, depth: int, rate: float) -> DataFrame:
-    """Fit the four models of one very long series with Spark ML's distributed boosted trees.
-
-    Spark ML bins each feature into at most ``maxBins`` candidate thresholds
-    and weights trees slightly differently, so forecasts agree with the
-    in-task kernel only approximately; it is used only where one symbol's
-    training rows exceed what a task should hold.
-    """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-
-    mine = rows.where(F.col("symbol") == F.lit(symbol))
-    vec = VectorAssembler(inputCols=list(FEATURES), outputCol="_features", handleInvalid="skip")
-    train = vec.transform(mine.where("_train"))
-    last = vec.transform(mine.where("_last"))
-    out = None
-    for lab in LABELS:
-        model = GBTRegressor(featuresCol="_features", labelCol=lab, maxIter=trees, maxDepth=depth, stepSize=rate,
-                             maxBins=256, subsamplingRate=1.0, featureSubsetStrategy="all",
-                             minInstancesPerNode=1, lossType="squared", seed=42).fit(train)
-        pred = model.transform(last).select(
-            F.lit(symbol).alias("symbol"), F.lit(lab).alias("label"),
-            F.col("prediction").alias("forecast"), F.lit("ok").alias("status"))
-        out = pred if out is None else out.unionByName(pred)
-    return out
-
-
-def forecast_next_bar(series: DataFrame, trees: int = 100, depth: int = 3, rate: float = 0.1,
-                      max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def forecast_next_bar(series: DataFrame, trees: int = 100, depth: int = 3, rate: float = 0.1) -> DataFrame:
     """Four boosted-tree forecasts of the next bar per symbol, one row per symbol.
 
     Each (symbol, label) pair is its own group, so the four models of a
-    symbol train in parallel tasks. A symbol with more than
-    ``max_rows_per_task`` training rows is fitted by distributed boosted
-    trees instead, so no task ever holds an unbounded series.
+    symbol train in parallel tasks. A task holds that symbol's training rows,
+    about 1 KB each while it fits.
     """
     fr = feature_rows(series).where(F.col("_train") | F.col("_last"))
-    sizes = fr.where("_train").groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows"))
-    big = sizes.where(F.col("_rows") > max_rows_per_task).select("symbol")
-    # Only the names of the few symbols above the bound reach the driver.
-    big_names = [r.symbol for r in big.collect()]
-    small = fr.join(big, "symbol", "left_anti") if big_names else fr
-    per_label = small.select("symbol", *FEATURES, "_train", "_last",
-                             F.inline(F.array(*[F.struct(F.lit(lab).alias("label"), F.col(lab).alias("y"))
-                                                for lab in LABELS])))
+    per_label = fr.select("symbol", *FEATURES, "_train", "_last",
+                          F.inline(F.array(*[F.struct(F.lit(lab).alias("label"), F.col(lab).alias("y"))
+                                             for lab in LABELS])))
     fitted = (spread(per_label, ["symbol", "label"]).groupBy("symbol", "label")
               .applyInPandas(lambda pdf: _fit_label(pdf, trees, depth, rate), MODEL_SCHEMA))
-    for name in big_names:
-        fitted = fitted.unionByName(_distributed_fit(fr, name, trees, depth, rate))
     wide = fitted.groupBy("symbol").agg(
         *[F.max(F.when(F.col("label") == lab, F.col("forecast"))).alias(lab) for lab in LABELS],
         F.min("status").alias("status"))
@@ -154,100 +115,63 @@ def forecast_next_bar(series: DataFrame, trees: int = 100, depth: int = 3, rate:
 
 
 ARIMA_SCHEMA = "symbol string, forecast double, status string"
+MAX_BARS_PER_TASK = 2_000_000  # longer series are evaluated over several tasks, by the same search
 
 
 def _arima_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("n")
-    close = pdf["close"].to_numpy(dtype="float64")
-    f = arima_kernel.fit_forecast(np.diff(close)) if len(close) >= 2 else None
-    if f is None:
-        return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "forecast": [None], "status": ["failed"]})
-    return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "forecast": [float(close[-1] + f)], "status": ["ok"]})
+    close = pdf.sort_values("n")["close"].to_numpy(dtype="float64")
+    f = arima_kernel.fit_forecast(np.diff(close), np.abs(close).max())
+    return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "forecast": [None if f is None else float(close[-1] + f)],
+                         "status": ["failed" if f is None else "ok"]})
 
 
-ARIMA_HALO = 50_000      # bars a chunk's recursion runs before its own bars count
-ARIMA_REFINEMENTS = 6
-TERMS_SCHEMA = "symbol string, g int, sse double, slv double, cnt long, pred double, last boolean"
+TERMS = ["a", "b", "c", "logs", "u", "w"]
+TERMS_SCHEMA = "part long, point int, " + ", ".join(f"{c} double" for c in TERMS)
 
 
-def _terms_chunk(pdf: pd.DataFrame, phi: np.ndarray, theta: np.ndarray) -> pd.DataFrame:
-    pdf = pdf.sort_values("n")
-    close = pdf["close"].to_numpy(dtype="float64")
-    d = np.diff(close)
-    own = pdf["_own"].to_numpy()[1:] & (pdf["n"].to_numpy()[1:] >= 2)
-    from_start = int(pdf["n"].iloc[0]) == 1
-    sse, slv, pred = arima_kernel.chunk_terms(d, own, phi, theta, from_start)
-    is_last = bool((pdf["n"] == pdf["_bars"]).any())
-    return pd.DataFrame({"symbol": pdf["symbol"].iloc[0], "g": np.arange(len(phi), dtype="int32"),
-                         "sse": sse, "slv": slv, "cnt": int(own.sum()), "pred": pred, "last": is_last})
+def _evaluate_over_tasks(diffs: DataFrame, bars: int) -> arima_kernel.Evaluate:
+    """Evaluates points on the differences (n, part, d) of one long series: a few thousand rows come back."""
+    def evaluate(phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def part_terms(pdf: pd.DataFrame) -> pd.DataFrame:
+            pdf = pdf.sort_values("n")
+            terms = arima_kernel.series_terms(pdf["d"].to_numpy(), int(pdf["n"].iloc[0]) - 2, phi, theta)
+            return pd.DataFrame(dict(zip(TERMS, terms))).assign(part=pdf["part"].iloc[0], point=np.arange(len(phi)))
 
+        def joined(pdf: pd.DataFrame) -> pd.DataFrame:
+            terms = pdf.sort_values("part")[TERMS].to_numpy().T[:, :, None]
+            return pd.DataFrame(arima_kernel.join_terms(terms).T, columns=TERMS).assign(
+                part=0, point=pdf["point"].iloc[0])
 
-def _terms_for(phi: np.ndarray, theta: np.ndarray):
-    def terms(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _terms_chunk(pdf, phi, theta)
-    return terms
+        parts = diffs.groupBy("part").applyInPandas(part_terms, TERMS_SCHEMA)
+        whole = parts.groupBy("point").applyInPandas(joined, TERMS_SCHEMA).toPandas().sort_values("point")
+        return arima_kernel.objective(whole[TERMS].to_numpy().T, bars - 1)
 
+    return evaluate
 
-def _distributed_arima(series: DataFrame, big: DataFrame, chunk_rows: int) -> DataFrame:
-    """ARIMA(1,1,1) for series too long for one task: the likelihood is summed over chunks.
 
-    Each pass evaluates a grid of (phi, theta) on every chunk in parallel; the
-    per-grid-point sums (a few thousand numbers per symbol) pick the best
-    point and a finer grid around it for the next pass.
-    """
-    from barlytics.operators.series import chunked
-
-    rows = chunked(series.join(big, "symbol", "left_semi").select("symbol", "n", "close", "_bars"),
-                   back=ARIMA_HALO, chunk_rows=chunk_rows)
-    rows = spread(rows.select("symbol", "_part", "n", "close", "_bars", "_own"), ["symbol", "_part"])
-    names = [r.symbol for r in big.collect()]
-    best = {s: None for s in names}
-    grids = {s: arima_kernel.start_grid() for s in names}
-    step = 0.05
-    out = []
-    for it in range(ARIMA_REFINEMENTS + 1):
-        for sym in names:
-            phi, theta = grids[sym]
-            terms = (rows.where(F.col("symbol") == F.lit(sym)).groupBy("symbol", "_part")
-                     .applyInPandas(_terms_for(phi, theta), TERMS_SCHEMA))
-            agg = terms.groupBy("g").agg(F.sum("sse").alias("sse"), F.sum("slv").alias("slv"),
-                                         F.sum("cnt").alias("cnt"),
-                                         F.max(F.when(F.col("last"), F.col("pred"))).alias("pred")).toPandas()
-            agg = agg.sort_values("g")
-            nobs = float(agg["cnt"].iloc[0])
-            with np.errstate(divide="ignore", invalid="ignore"):
-                obj = nobs * np.log(agg["sse"].to_numpy() / nobs) + agg["slv"].to_numpy()
-            obj = np.where(np.isfinite(obj), obj, np.inf)
-            k = int(np.argmin(obj))
-            cand = (obj[k], phi[k], theta[k], float(agg["pred"].to_numpy()[k]))
-            if best[sym] is None or cand[0] < best[sym][0]:
-                best[sym] = cand
-            grids[sym] = arima_kernel.local_grid(best[sym][1], best[sym][2], step)
-        step /= 2
-    for sym in names:
-        b = best[sym]
-        ok = b is not None and np.isfinite(b[0]) and np.isfinite(b[3])
-        out.append((sym, b[3] if ok else None, "ok" if ok else "failed"))
-    last = series.join(big, "symbol", "left_semi").where(F.col("n") == F.col("_bars")).select("symbol", "close")
-    res = series.sparkSession.createDataFrame(out, "symbol string, _d double, status string")
-    return res.join(last, "symbol").select("symbol", (F.col("close") + F.col("_d")).alias("forecast"), "status")
-
-
-def arima_forecast(series: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK,
+def arima_forecast(series: DataFrame, max_bars_per_task: int = MAX_BARS_PER_TASK,
                    chunk_rows: int = 1_000_000) -> DataFrame:
     """One-step ARIMA(1,1,1) forecast of close, no drift, by exact likelihood.
 
-    A series fits in one grouped task up to ``max_rows_per_task`` bars;
-    longer ones are evaluated chunk by chunk (``_distributed_arima``).
+    The same search runs on every series. Up to ``max_bars_per_task`` bars it
+    runs within one task; for a longer one each of its evaluations is a Spark
+    job over chunks of the series.
     """
-    sizes = series.groupBy("symbol").agg(F.max("_bars").alias("_b"))
-    big = sizes.where(F.col("_b") > max_rows_per_task).select("symbol")
-    small = series.join(big, "symbol", "left_anti")
+    d = F.when(F.col("n") > 1, F.col("close") - F.col("_prev_close"))
+    sizes = series.groupBy("symbol").agg(
+        F.max("_bars").alias("bars"), F.max_by("close", "n").alias("last"),
+        (F.max(d) - F.min(d) <= arima_kernel.STRAIGHT * F.max(F.abs("close"))).alias("straight"))
+    long = sizes.where(F.col("bars") > max_bars_per_task).collect()
+    small = series.where(F.col("_bars") <= max_bars_per_task)
     res = spread(small.select("symbol", "n", "close"), ["symbol"]).groupBy("symbol").applyInPandas(
         _arima_symbol, ARIMA_SCHEMA)
-    if big.limit(1).count():
-        res = res.unionByName(_distributed_arima(series, big, chunk_rows))
-    return res
+    rows = []
+    for r in long:
+        diffs = series.where((F.col("symbol") == r.symbol) & (F.col("n") > 1)).select(
+            "n", F.floor((F.col("n") - 2) / chunk_rows).alias("part"), d.alias("d"))
+        found = None if r.straight else arima_kernel.search(_evaluate_over_tasks(diffs, r.bars))
+        rows.append((r.symbol, found and r.last + found[1], "ok" if found else "failed"))
+    return res.unionByName(series.sparkSession.createDataFrame(rows, ARIMA_SCHEMA)) if rows else res
 
 
 # Volume scenario multipliers for open, high, low, close.

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.columns import above, below
 from barlytics.operators.series import DEFAULT_CHUNK_ROWS, chunk_window, chunked, spread, trailing
 
 WINDOW_HALO = 201      # longest bounded frame (200-bar average) plus the previous bar
@@ -79,8 +80,7 @@ def bounded_indicators(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     df = df.withColumns({
         "bb_upper": F.col("bb_middle") + BB_WIDTH * F.col("_bb_sd"),
         "bb_lower": F.col("bb_middle") - BB_WIDTH * F.col("_bb_sd"),
-        # Averages are compared at 8 decimals so summation noise cannot flip a flat series.
-        "trend_flag": F.when(F.round("ma20", 8) > F.round("ma50", 8), F.lit(1)).otherwise(F.lit(-1)),
+        "trend_flag": F.when(above("ma20", F.col("ma50")), F.lit(1)).otherwise(F.lit(-1)),
     })
     df = df.withColumns({"_prev_flag": F.lag("trend_flag").over(w), "_prev_rsi": F.lag("rsi").over(w)})
     return df.where("_own").drop("_d", "_bb_sd")
@@ -159,7 +159,7 @@ def golden_cross_events(bounded: DataFrame) -> DataFrame:
 
 def rsi_zone_expr(rsi: F.Column) -> F.Column:
     """overbought above 70, oversold below 30, else (NULL included) neutral."""
-    return (F.when(rsi > 70, F.lit("overbought")).when(rsi < 30, F.lit("oversold"))
+    return (F.when(above(rsi, 70), F.lit("overbought")).when(below(rsi, 30), F.lit("oversold"))
             .otherwise(F.lit("neutral")))
 
 

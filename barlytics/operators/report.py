@@ -58,6 +58,7 @@ def summary(series: DataFrame, profile: str = "full") -> DataFrame:
                        "strength", "bars", "first_ts", "max_high", "min_low", "sharpe"),
         regime.select("symbol", F.col("ratio").alias("volume_ratio"), "regime",
                       F.col("deviation_pct").alias("volume_deviation")),
+        risk.volatility_outlook(series),
         forecast.forecast_next_bar(series).select("symbol", *forecast.LABELS, F.col("status").alias("forecast_status")),
     ]
     if profile == "full":
@@ -109,6 +110,9 @@ def analysis_report(series: DataFrame, profile: str = "full") -> DataFrame:
         _num("forecast", 6, "volume_ratio", "volume_ratio"),
         _verdict("forecast", 7, "volume_regime", F.col("regime")),
         _num("forecast", 8, "volume_deviation", "volume_deviation", "%.1f%%"),
+        _num("forecast", 9, "volatility_long", "vol_long", "%.2f%%"),
+        _num("forecast", 10, "volatility_short", "vol_short", "%.2f%%"),
+        _verdict("forecast", 11, "volatility_outlook", F.col("outlook")),
     ]
     pos = 1
     for name, mult in (("high_volume", forecast.HIGH_VOLUME), ("low_volume", forecast.LOW_VOLUME)):

@@ -1,9 +1,9 @@
 """Latest-bar snapshot and the rule-based verdicts of the report.
 
 Rules are tried in order, comparisons are strict, and an undefined input
-falls to the last branch (``when`` treats NULL as false). Inputs of a
-threshold rule are rounded to 8 decimals first so that floating-point noise in
-an average cannot flip a verdict.
+falls to the last branch (``when`` treats NULL as false). Values count as
+different only beyond a relative 1e-10, so that floating-point noise in an
+average cannot flip a verdict.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions.columns import round_sig
+from barlytics.functions.columns import above, below
 from barlytics.operators.indicators import MOMENTUM_LAG, RSI_PERIODS, rsi_zone_expr
 
 SNAPSHOT_TAIL = 50  # bars needed to evaluate every snapshot figure on the last bar
@@ -50,21 +50,21 @@ def latest_snapshot(series: DataFrame) -> DataFrame:
 
 
 def trend5_expr(close: F.Column, ma20: F.Column, ma50: F.Column) -> F.Column:
-    c, a, b = round_sig(close), round_sig(ma20), round_sig(ma50)
-    return (F.when((c > a) & (a > b), F.lit("strong_up"))
-            .when(c > a, F.lit("up"))
-            .when((c < a) & (a < b), F.lit("strong_down"))
-            .when(c < a, F.lit("down"))
+    c, a, b = close, ma20, ma50
+    return (F.when(above(c, a) & above(a, b), F.lit("strong_up"))
+            .when(above(c, a), F.lit("up"))
+            .when(below(c, a) & below(a, b), F.lit("strong_down"))
+            .when(below(c, a), F.lit("down"))
             .otherwise(F.lit("flat")))
 
 
 def trend3_expr(close: F.Column, ma20: F.Column) -> F.Column:
-    c, a = round_sig(close), round_sig(ma20)
-    return F.when(c > a, F.lit("up")).when(c < a, F.lit("down")).otherwise(F.lit("flat"))
+    c, a = close, ma20
+    return F.when(above(c, a), F.lit("up")).when(below(c, a), F.lit("down")).otherwise(F.lit("flat"))
 
 
 def zone_expr(rsi: F.Column) -> F.Column:
-    return rsi_zone_expr(round_sig(rsi))
+    return rsi_zone_expr(rsi)
 
 
 def market_snapshot(snapshot: DataFrame) -> DataFrame:
@@ -87,13 +87,13 @@ def rsi_zone(snapshot: DataFrame) -> DataFrame:
 
 def volume_deviation_expr(ratio: F.Column) -> F.Column:
     """How far the last volume is from normal, in percent; NULL when within 0.5 to 1.5 of the mean."""
-    r = round_sig(ratio)
-    return F.when(r > 1.5, (ratio - 1) * 100).when(r < 0.5, (1 - ratio) * 100)
+    r = ratio
+    return F.when(above(r, 1.5), (ratio - 1) * 100).when(below(r, 0.5), (1 - ratio) * 100)
 
 
 def volume_regime(ratio: DataFrame) -> DataFrame:
-    r = round_sig(F.col("ratio"))
-    regime = F.when(r > 1.5, F.lit("high")).when(r < 0.5, F.lit("low")).otherwise(F.lit("normal"))
+    r = F.col("ratio")
+    regime = F.when(above(r, 1.5), F.lit("high")).when(below(r, 0.5), F.lit("low")).otherwise(F.lit("normal"))
     return ratio.select("symbol", "ratio", regime.alias("regime"),
                         volume_deviation_expr(F.col("ratio")).alias("deviation_pct"))
 
@@ -115,14 +115,14 @@ def normality_verdict(k2: DataFrame) -> DataFrame:
 
 
 def autocorr_strength(ac: DataFrame) -> DataFrame:
-    a = F.abs(round_sig(F.col("autocorr")))
-    s = F.when(a > 0.7, F.lit("strong")).when(a > 0.3, F.lit("moderate")).otherwise(F.lit("weak"))
+    a = F.abs(F.col("autocorr"))
+    s = F.when(above(a, 0.7), F.lit("strong")).when(above(a, 0.3), F.lit("moderate")).otherwise(F.lit("weak"))
     return ac.select("symbol", "autocorr", s.alias("strength"))
 
 
 def sharpe_grade_expr(sharpe: F.Column) -> F.Column:
-    s = round_sig(sharpe)
-    return F.when(s > 1, F.lit("high")).when(s > 0, F.lit("medium")).otherwise(F.lit("low"))
+    s = sharpe
+    return F.when(above(s, 1), F.lit("high")).when(above(s, 0), F.lit("medium")).otherwise(F.lit("low"))
 
 
 def sharpe_grade(sh: DataFrame) -> DataFrame:
@@ -130,14 +130,14 @@ def sharpe_grade(sh: DataFrame) -> DataFrame:
 
 
 def drawdown_grade(md: DataFrame) -> DataFrame:
-    a = F.abs(round_sig(F.col("max_drawdown")))
-    g = F.when(a > 0.3, F.lit("high")).when(a > 0.15, F.lit("medium")).otherwise(F.lit("low"))
+    a = F.abs(F.col("max_drawdown"))
+    g = F.when(above(a, 0.3), F.lit("high")).when(above(a, 0.15), F.lit("medium")).otherwise(F.lit("low"))
     return md.select("symbol", "max_drawdown", g.alias("grade"))
 
 
 def band_expr(av: F.Column) -> F.Column:
-    v = round_sig(av)
-    return F.when(v > 30, F.lit("high")).when(v > 20, F.lit("medium")).otherwise(F.lit("low"))
+    v = av
+    return F.when(above(v, 30), F.lit("high")).when(above(v, 20), F.lit("medium")).otherwise(F.lit("low"))
 
 
 def position_expr(band: F.Column) -> F.Column:
@@ -148,23 +148,23 @@ def position_expr(band: F.Column) -> F.Column:
 def volatility_band(av: DataFrame) -> DataFrame:
     band = band_expr(F.col("annual_volatility"))
     return av.select("symbol", "annual_volatility", band.alias("band"),
-                     F.coalesce(round_sig(F.col("annual_volatility")) > 30, F.lit(False)).alias("above_market"),
+                     F.coalesce(above(F.col("annual_volatility"), 30), F.lit(False)).alias("above_market"),
                      position_expr(band).alias("position"))
 
 
 def risk_level(av_sharpe: DataFrame) -> DataFrame:
-    v = round_sig(F.col("annual_volatility"))
-    s = F.abs(round_sig(F.col("sharpe")))
+    v = F.col("annual_volatility")
+    s = F.abs(F.col("sharpe"))
     # A NULL input makes only its own comparison false.
-    lvl = (F.when(F.coalesce(v > 30, F.lit(False)) | F.coalesce(s > 2, F.lit(False)), F.lit("high"))
-           .when(F.coalesce(v > 20, F.lit(False)) | F.coalesce(s > 1, F.lit(False)), F.lit("medium"))
+    lvl = (F.when(F.coalesce(above(v, 30), F.lit(False)) | F.coalesce(above(s, 2), F.lit(False)), F.lit("high"))
+           .when(F.coalesce(above(v, 20), F.lit(False)) | F.coalesce(above(s, 1), F.lit(False)), F.lit("medium"))
            .otherwise(F.lit("low")))
     return av_sharpe.select("symbol", "annual_volatility", "sharpe", lvl.alias("level"))
 
 
 def performance_grade(sh: DataFrame) -> DataFrame:
-    s = round_sig(F.col("sharpe"))
-    g = F.when(s > 1, F.lit("strong")).when(s < 0, F.lit("weak")).otherwise(F.lit("medium"))
+    s = F.col("sharpe")
+    g = F.when(above(s, 1), F.lit("strong")).when(below(s, 0), F.lit("weak")).otherwise(F.lit("medium"))
     return sh.select("symbol", "sharpe", g.alias("grade"))
 
 
@@ -173,7 +173,7 @@ def recommendations(inputs: DataFrame) -> DataFrame:
 
     ``inputs``: symbol, trend, strength, position, var95, zone.
     """
-    strong = F.coalesce(round_sig(F.col("strength")) > 20, F.lit(False))
+    strong = F.coalesce(above(F.col("strength"), 20), F.lit(False))
     stance = F.when(strong, F.concat(F.lit("strong_"), F.col("trend"))).otherwise(F.col("trend"))
     action = (F.when(F.col("zone") == "overbought", F.lit("take_profit"))
               .when(F.col("zone") == "oversold", F.lit("buy_opportunity")).otherwise(F.lit("follow_trend")))
@@ -194,7 +194,7 @@ def key_findings(inputs: DataFrame) -> DataFrame:
         ("cyclicality", F.col("autocorr30"),
          F.when(F.col("cyclical"), F.lit("cyclical")).otherwise(F.lit("not_cyclical"))),
         ("rsi", F.col("rsi"), F.col("zone")),
-        ("volatility", av, F.when(F.coalesce(round_sig(av) > 30, F.lit(False)), F.lit("above_market"))
+        ("volatility", av, F.when(F.coalesce(above(av, 30), F.lit(False)), F.lit("above_market"))
          .otherwise(F.lit("below_market"))),
         ("normality", p, F.when(F.coalesce(p > 0.05, F.lit(False)), F.lit("reliable")).otherwise(F.lit("caution"))),
         ("var95", F.col("var95"), F.lit(None).cast("string")),

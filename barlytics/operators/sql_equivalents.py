@@ -70,7 +70,7 @@ ind AS (
          w200 AS (PARTITION BY symbol ORDER BY n ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
 ),
 flags AS (
-  SELECT *, CASE WHEN round(ma20, 8) > round(ma50, 8) THEN 1 ELSE -1 END AS trend_flag FROM ind
+  SELECT *, CASE WHEN ma20 - ma50 > 1e-10 * abs(ma50) THEN 1 ELSE -1 END AS trend_flag FROM ind
 ),
 flagged AS (
   SELECT *, lag(trend_flag) OVER (PARTITION BY symbol ORDER BY n) AS prev_flag,
@@ -98,10 +98,10 @@ LATEST_SNAPSHOT_SQL = f"""WITH {WINDOWS_CTE}
 SELECT symbol, ts, close, ma20, ma50, rsi, vol20, momentum FROM ind WHERE n = bars"""
 MARKET_SNAPSHOT_SQL = f"""WITH {WINDOWS_CTE}
 SELECT symbol, ts, close, ma20, ma50, rsi, vol20 AS volatility, momentum,
-  CASE WHEN round(close, 8) > round(ma20, 8) AND round(ma20, 8) > round(ma50, 8) THEN 'strong_up'
-       WHEN round(close, 8) > round(ma20, 8) THEN 'up'
-       WHEN round(close, 8) < round(ma20, 8) AND round(ma20, 8) < round(ma50, 8) THEN 'strong_down'
-       WHEN round(close, 8) < round(ma20, 8) THEN 'down' ELSE 'flat' END AS trend,
+  CASE WHEN close - ma20 > 1e-10 * abs(ma20) AND ma20 - ma50 > 1e-10 * abs(ma50) THEN 'strong_up'
+       WHEN close - ma20 > 1e-10 * abs(ma20) THEN 'up'
+       WHEN ma20 - close > 1e-10 * abs(ma20) AND ma50 - ma20 > 1e-10 * abs(ma50) THEN 'strong_down'
+       WHEN ma20 - close > 1e-10 * abs(ma20) THEN 'down' ELSE 'flat' END AS trend,
   CASE WHEN round(rsi, 8) > 70 THEN 'overbought' WHEN round(rsi, 8) < 30 THEN 'oversold'
        ELSE 'neutral' END AS rsi_zone
 FROM ind WHERE n = bars"""
@@ -354,11 +354,11 @@ ratio AS (SELECT symbol, CASE WHEN NOT hv OR mean_volume IS NULL OR mean_volume
                               ELSE last_volume / mean_volume END AS ratio FROM fig)"""
 TREND_STATE_SQL = f"""WITH {FIGURES_CTE}
 SELECT symbol,
-  CASE WHEN round(close, 8) > round(ma20, 8) AND round(ma20, 8) > round(ma50, 8) THEN 'strong_up'
-       WHEN round(close, 8) > round(ma20, 8) THEN 'up'
-       WHEN round(close, 8) < round(ma20, 8) AND round(ma20, 8) < round(ma50, 8) THEN 'strong_down'
-       WHEN round(close, 8) < round(ma20, 8) THEN 'down' ELSE 'flat' END AS trend5,
-  CASE WHEN round(close, 8) > round(ma20, 8) THEN 'up' WHEN round(close, 8) < round(ma20, 8) THEN 'down'
+  CASE WHEN close - ma20 > 1e-10 * abs(ma20) AND ma20 - ma50 > 1e-10 * abs(ma50) THEN 'strong_up'
+       WHEN close - ma20 > 1e-10 * abs(ma20) THEN 'up'
+       WHEN ma20 - close > 1e-10 * abs(ma20) AND ma50 - ma20 > 1e-10 * abs(ma50) THEN 'strong_down'
+       WHEN ma20 - close > 1e-10 * abs(ma20) THEN 'down' ELSE 'flat' END AS trend5,
+  CASE WHEN close - ma20 > 1e-10 * abs(ma20) THEN 'up' WHEN ma20 - close > 1e-10 * abs(ma20) THEN 'down'
        ELSE 'flat' END AS trend3
 FROM snap"""
 RSI_ZONE_SQL = f"""WITH {FIGURES_CTE}
@@ -506,7 +506,7 @@ INDICATORS_SQL = f"""WITH RECURSIVE {EMA_CTE.replace(CLEAN_CTE, WINDOWS_CTE)}
 SELECT i.symbol, i.ts, open, high, low, close, volume, ret, vol20, ma20, ma50, ma200, rsi, e.macd, e.signal,
        ma20 AS bb_middle, ma20 + 2 * bb_sd AS bb_upper, ma20 - 2 * bb_sd AS bb_lower, momentum, volume_momentum,
        high - low AS high_low, close - open AS open_close, (high - low) / NULLIF(close, 0) * 100 AS range_pct,
-       CASE WHEN round(ma20, 8) > round(ma50, 8) THEN 1 ELSE -1 END AS trend_flag
+       CASE WHEN ma20 - ma50 > 1e-10 * abs(ma50) THEN 1 ELSE -1 END AS trend_flag
 FROM ind i JOIN e USING (symbol, n)"""
 
 # The compounding of percent returns as if they were fractions.

@@ -489,7 +489,8 @@ def run_analysis_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _stream_args(spark: SparkSession, tables_dir: str, name: str) -> dict:
     schema = read_table(spark, tables_dir, name).schema
-    return {"source": tables_dir, "schema": schema, "glob": f"{name}.parquet"}
+    # As a pattern the path may name a single file or a folder of part files; a plain path must be a folder.
+    return {"source": f"{table_path(tables_dir, name)[:-1]}[t]", "schema": schema}
 
 
 def stream_bar_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ Layout under the target folder::
                         keep their status and detail: the quarantine list)
 
 A batch's status rows are written last and act as its commit mark: readers
-only see bars of batches that have status rows, and a rerun skips every file
-that already has a status. A run stopped half-way therefore leaves at most an
-uncommitted bars folder, which is never read, and the rerun loads those files
-again under a new batch id.
+only see bars of batches that have status rows. A batch replaces its own two
+folders, so one that was stopped between the writes, or after them, can be run
+again under its id and gives the same tables. Files that another batch has
+recorded are skipped.
 """
 
 from __future__ import annotations
@@ -46,16 +46,15 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, folder: str, batch: str
 
     Returns the number of newly recorded files.
     """
-    batch = batch or uuid.uuid4().hex[:16]
+    batch = batch or f"b{uuid.uuid4().hex[:16]}"
     done = committed_status(spark, folder)
     if done is not None:
-        lines = lines.join(done.select("file_path"), "file_path", "left_anti")
+        # A replayed batch loads its own files again, whatever it had recorded before.
+        lines = lines.join(done.where(F.col("batch") != batch).select("file_path"), "file_path", "left_anti")
     status = bar_files.statuses(bar_files.file_checks(lines), require_volume=False)
-    bars = bar_files.ingest_bar_files(lines, status)
-    bars.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(f"{folder}/bars")
-    st = status.withColumn("batch", F.lit(batch))
-    st.write.mode("append").partitionBy("batch").parquet(f"{folder}/status")
-    return spark.read.parquet(f"{folder}/status").where(F.col("batch") == batch).count()
+    bar_files.ingest_bar_files(lines, status).write.mode("overwrite").parquet(f"{folder}/bars/batch={batch}")
+    status.write.mode("overwrite").parquet(f"{folder}/status/batch={batch}")
+    return spark.read.parquet(f"{folder}/status/batch={batch}").count()
 
 
 def ingest_to_tables(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:

@@ -99,3 +99,15 @@ def test_stored_symbol_partitions_stay_strings(spark, tmp_path):
     back = materialize(clean.clean_bars(s), str(tmp_path / "clean"), partition_by=["symbol"])
     assert dict(back.dtypes)["symbol"] == "string"
     assert {r.symbol for r in back.collect()} == {"12345", " ABCD"}
+
+
+def test_verdicts_do_not_depend_on_the_price_scale(spark):
+    from barlytics.operators import indicators, signals
+
+    closes = [100 + k * 0.5 for k in range(80)]
+    scaled = {f"S{i}": [c * f for c in closes] for i, f in enumerate((1.0, 1e-10, 1e10))}
+    s = clean.clean_series(bars_from_closes(spark, scaled))
+    states = signals.trend_state(signals.latest_snapshot(s)).collect()
+    assert {(r.trend5, r.trend3) for r in states} == {("strong_up", "up")} and len(states) == 3
+    last = indicators.bounded_indicators(s).where("n = _bars").select("trend_flag").collect()
+    assert [r.trend_flag for r in last] == [1, 1, 1]

@@ -91,6 +91,29 @@ def test_file_ingest_loads_each_file_once(spark, tmp_path):
     assert st == {"u/A.csv": "ok", "u/B.csv": "bad_time", "u/C.csv": "ok"}
 
 
+def test_replayed_ingest_batch_neither_loses_nor_doubles_bars(spark, tmp_path):
+    # made-up uploads
+    lines = lines_df(spark, {"u/A.csv": ["time,open,high,low,close,Volume", "1700000000,1,2,0.5,1.5,10"]})
+    folder = str(tmp_path / "tables")
+    ingest.ingest_batch(spark, lines, folder, batch="b1")
+    ingest.ingest_batch(spark, lines, folder, batch="b1")    # stopped after both writes
+    assert ingest.committed_bars(spark, folder).count() == 1
+    late = str(tmp_path / "late")
+    spark.read.parquet(f"{folder}/bars/batch=b1").write.parquet(f"{late}/bars/batch=b1")
+    ingest.ingest_batch(spark, lines, late, batch="b1")      # stopped before the status was written
+    assert ingest.committed_bars(spark, late).count() == 1
+
+
+def test_stream_reads_a_table_kept_as_a_folder(spark, sf001, tmp_path):
+    from barlytics.plans import jobs
+
+    runs_table = read_table(spark, sf001, "analysis_runs")
+    runs_table.repartition(3).write.parquet(str(tmp_path / "analysis_runs.parquet"))
+    got, want = jobs.stream_run_counts_job(spark, str(tmp_path)), jobs.stream_run_counts_job(spark, sf001)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_request_rerun_handles_each_request_once(spark, sf001, tmp_path):
     req = read_table(spark, sf001, "analysis_requests")
     lines = read_table(spark, sf001, "bar_file_lines")

@@ -136,18 +136,29 @@ def test_boosting_training_loss_never_rises():
     assert all(a >= b - 1e-12 for a, b in zip(losses, losses[1:]))
 
 
-def test_long_series_use_distributed_trees(spark, sf001):
+def test_arima_search_finds_the_best_valley():
+    """No point of a dense grid, edges included, has a better likelihood than the search finds."""
+    rng = np.random.default_rng(12)
+    dense = np.tanh(np.linspace(-6, 6, 161))
+    phi, theta = (x.ravel() for x in np.meshgrid(dense, dense, indexing="ij"))
+    for k in range(50):
+        e = rng.normal(size=160)
+        d = e[1:] + (k % 5 - 2) * 0.45 * e[:-1]
+        if k % 2:
+            d = np.diff(np.cumsum(d) * 0.2 + e[1:], prepend=0.0)
+        found, _ = arima.search(lambda p, t, d=d: arima.objective(arima.series_terms(d, 0, p, t), len(d)))
+        best, _ = arima.objective(arima.series_terms(d, 0, phi, theta), len(d))
+        assert found <= best.min() + 1e-6
+
+
+def test_arima_fails_on_a_straight_line(spark):
     from barlytics.operators import forecast
-    from barlytics.sources.tables import read_table
 
-    s = clean.clean_series(read_table(spark, sf001, "price_bars"))
-    exact = {r.symbol: r for r in forecast.forecast_next_bar(s, trees=20).collect()}
-    routed = {r.symbol: r for r in forecast.forecast_next_bar(s, trees=20, max_rows_per_task=300).collect()}
-    assert exact.keys() == routed.keys()
-    for sym, r in routed.items():
-        assert r.status == exact[sym].status
-        if r.status == "ok":
-            assert abs(r.next_close - exact[sym].next_close) <= 0.05 * abs(exact[sym].next_close)
+    closes = {"LINEA": [10 + k / 10 for k in range(60)], "FLATA": [7.0] * 60}
+    s = clean.clean_series(bars_from_closes(spark, closes))
+    for most in (1000, 20):
+        got = forecast.arima_forecast(s, max_bars_per_task=most).collect()
+        assert {(r.symbol, r.status, r.forecast) for r in got} == {("LINEA", "failed", None), ("FLATA", "failed", None)}
 
 
 def test_long_series_arima_is_summed_over_chunks(spark):
@@ -161,14 +172,9 @@ def test_long_series_arima_is_summed_over_chunks(spark):
     closes = {"LONGA": [float(v) for v in 100 + np.cumsum(d)]}
     s = clean.clean_series(bars_from_closes(spark, closes))
     whole = forecast.arima_forecast(s).collect()[0]
-    old = forecast.ARIMA_HALO
-    forecast.ARIMA_HALO = 400
-    try:
-        split = forecast.arima_forecast(s, max_rows_per_task=500, chunk_rows=450).collect()[0]
-    finally:
-        forecast.ARIMA_HALO = old
+    split = forecast.arima_forecast(s, max_bars_per_task=500, chunk_rows=450).collect()[0]
     assert whole.status == split.status == "ok"
-    assert split.forecast == pytest.approx(whole.forecast, abs=0.05)
+    assert split.forecast == pytest.approx(whole.forecast, abs=1e-6)
 
 
 def _closes_from_returns(rets):
