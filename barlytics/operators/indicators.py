@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.columns import above, below
+from barlytics.functions.columns import above
 from barlytics.operators.series import DEFAULT_CHUNK_ROWS, chunk_window, chunked, spread, trailing
 
 WINDOW_HALO = 201      # longest bounded frame (200-bar average) plus the previous bar
@@ -159,7 +159,7 @@ def golden_cross_events(bounded: DataFrame) -> DataFrame:
 
 def rsi_zone_expr(rsi: F.Column) -> F.Column:
     """overbought above 70, oversold below 30, else (NULL included) neutral."""
-    return (F.when(above(rsi, 70), F.lit("overbought")).when(below(rsi, 30), F.lit("oversold"))
+    return (F.when(rsi > 70, F.lit("overbought")).when(rsi < 30, F.lit("oversold"))
             .otherwise(F.lit("neutral")))
 
 

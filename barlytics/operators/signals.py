@@ -64,7 +64,8 @@ def trend3_expr(close: F.Column, ma20: F.Column) -> F.Column:
 
 
 def zone_expr(rsi: F.Column) -> F.Column:
-    return rsi_zone_expr(rsi)
+    """The zone of the latest bar: an RSI within rounding noise of 70 or 30 is neutral."""
+    return F.when(above(rsi, 70) | below(rsi, 30), rsi_zone_expr(rsi)).otherwise(F.lit("neutral"))
 
 
 def market_snapshot(snapshot: DataFrame) -> DataFrame:
