@@ -5,7 +5,7 @@ algebraic aggregates (count, sums, moments, min/max) that Spark combines
 map-side before the shuffle, so a symbol of any size costs one partial
 aggregate per task plus a merge. The two exceptions are handled without
 gathering a symbol in one place: exact quantiles use
-``operators.series.exact_quantiles`` (range-partitioned ranks), and the
+``operators.series.exact_quantiles`` (distinct values placed range by range), and the
 compounded wealth curve is a running product computed per chunk with a carry
 from earlier chunks.
 """

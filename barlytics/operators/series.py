@@ -7,17 +7,20 @@ at most ``back`` bars back and ``forward`` bars ahead then gives exactly the
 same value when evaluated over (symbol, chunk) as over the whole symbol.
 Copies are marked ``_own = False`` and dropped after the windows run.
 
-``rank_within`` numbers values within a group in ascending order through a
-range-partitioned sort, so exact quantiles and order statistics of a group of
-any size are computed without collecting the group in one place.
+``value_positions`` places the distinct values of a group in ascending order,
+range by range, so exact quantiles and order statistics of a group of any size
+are computed without collecting the group in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 1_000_000
+RANGES_PER_E = 1000    # ranges of values per factor of e
+RANGE_SHIFT = 746      # above -log of the smallest positive double, so range numbers of positive values are positive
+RANK_BLOCK = 100_000   # ranks of one value that a task writes out at a time
 
 
 def chunked(series: DataFrame, back: int, forward: int = 0,
@@ -48,28 +51,51 @@ def trailing(k: int) -> Window:
     return chunk_window().rowsBetween(1 - k, 0)
 
 
-def rank_within(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
-    """Add ``_rank``: 0-based position of ``value`` in ascending order within ``keys``.
+def value_range(value: str) -> Column:
+    """Number of the narrow range that a value falls in: greater values never get a smaller number.
 
-    Rows are range-partitioned on (keys, value), so a large group spreads over
-    many partitions. Within a partition rows are sorted and numbered; a small
-    table of per-partition counts turns local positions into group ranks.
+    Ranges are 0.1 % wide on either side of zero and depend on the value alone, so every
+    evaluation of a plan puts a value into the same one.
+    """
+    x = F.col(value).cast("double")
+    size = F.floor((F.log(F.abs(x)) + RANGE_SHIFT) * RANGES_PER_E).cast("long")
+    return (F.when(F.isnan(x), F.lit(2**62)).when(F.abs(x) == float("inf"), F.signum(x).cast("long") * 2**61)
+            .when(x > 0, size).when(x < 0, -size).otherwise(F.lit(0)))
+
+
+def value_positions(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """One row per distinct ``value`` of a group, with its place in ascending order.
+
+    ``_count`` rows hold the value, ``_before`` rows of the group hold a smaller one, and the
+    group has ``_n`` rows. Equal values are counted before the shuffle, and distinct values are
+    ordered within narrow ranges, so neither a frequent value nor a large group fills one task.
     Rows with NULL ``value`` should be removed first.
     """
-    spark = df.sparkSession
-    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    r = (df.repartitionByRange(p, *keys, value)
-         .sortWithinPartitions(*keys, value)
-         .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_pos", F.monotonically_increasing_id()))
-    counts = r.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_p0"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
-              .drop("_c"))
-    return (r.join(counts, [*keys, "_pid"])
-            .withColumn("_rank", F.col("_off") + F.col("_pos") - F.col("_p0"))
-            .drop("_pid", "_pos", "_p0", "_off"))
+    counts = (df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"))
+              .withColumn("_range", value_range(value)))
+    smaller = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (counts.groupBy(*keys, "_range").agg(F.sum("_count").alias("_rows"))
+              .withColumn("_off", F.coalesce(F.sum("_rows").over(smaller), F.lit(0)))
+              .withColumn("_n", F.sum("_rows").over(Window.partitionBy(*keys)))
+              .drop("_rows"))
+    inside = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (counts.join(ranges, [*keys, "_range"])
+            .withColumn("_before", F.col("_off") + F.coalesce(F.sum("_count").over(inside), F.lit(0)))
+            .drop("_range", "_off"))
+
+
+def rank_within(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The keys and ``value`` of every row with ``_rank``, its 0-based position in ascending order, and ``_n``.
+
+    The ranks of a frequent value are dealt out in blocks, so many tasks share them.
+    """
+    last = F.col("_before") + F.col("_count") - 1
+    blocks = (value_positions(df, keys, value)
+              .withColumn("_last", last)
+              .withColumn("_from", F.explode(F.sequence("_before", "_last", F.lit(RANK_BLOCK))))
+              .repartition(*keys, "_from"))
+    to = F.least(F.col("_from") + RANK_BLOCK - 1, F.col("_last"))
+    return blocks.select(*keys, value, "_n", F.explode(F.sequence("_from", to)).alias("_rank"))
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str,
@@ -80,28 +106,23 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     values, interpolated between neighbours; columns are named by ``probs``.
     Groups with no non-null value are absent.
     """
-    ranked = rank_within(df.where(F.col(value).isNotNull()).select(*keys, value), keys, value)
-    picks = []
-    for name, p in probs.items():
-        pos = F.lit(p) * (F.col("_n") - 1)
-        lo = F.floor(pos).cast("long")
-        picks.append((name, pos, lo))
-    wanted = F.lit(False)
-    for _, _, lo in picks:
-        wanted = wanted | (F.col("_rank") == lo) | (F.col("_rank") == lo + 1)
-    chosen = ranked.where(wanted)
-    aggs = [F.first("_n").alias("_n")]
-    for name, _, lo in picks:
-        aggs.append(F.max(F.when(F.col("_rank") == lo, F.col(value))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(F.col("_rank") == lo + 1, F.col(value))).alias(f"_{name}_hi"))
-    g = chosen.groupBy(*keys).agg(*aggs)
+    placed = value_positions(df.where(F.col(value).isNotNull()), keys, value)
+
+    def at(pos: Column) -> Column:
+        return (F.col("_before") <= pos) & (pos < F.col("_before") + F.col("_count"))
+
+    position = {name: F.lit(p) * (F.col("_n") - 1) for name, p in probs.items()}
+    picks = [F.max("_n").alias("_n")]
+    for name, pos in position.items():
+        low = F.floor(pos).cast("long")
+        picks += [F.max(F.when(at(low), F.col(value))).alias(f"_{name}_lo"),
+                  F.max(F.when(at(low + 1), F.col(value))).alias(f"_{name}_hi")]
     out = []
-    for name, p, _ in [(n, p, None) for n, p in probs.items()]:
-        pos = F.lit(p) * (F.col("_n") - 1)
+    for name, pos in position.items():
         frac = pos - F.floor(pos)
         lo_v, hi_v = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
         out.append(F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(name))
-    return g.select(*keys, *out)
+    return placed.groupBy(*keys).agg(*picks).select(*keys, *out)
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:

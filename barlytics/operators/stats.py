@@ -3,7 +3,7 @@
 * D'Agostino-Pearson K² needs only the sample moments, so it is one
   algebraic aggregate plus column arithmetic.
 * Shapiro-Wilk needs the rank of every return. Ranks come from
-  ``rank_within`` (a range-partitioned sort), the expected normal order
+  ``rank_within`` (distinct values placed range by range), the expected normal order
   statistics from the AS 241 quantile as a column expression, and W from a
   handful of sums and the four extreme order statistics, following Royston's
   AS R94 (1995).

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from barlytics.operators import clean, indicators, risk, series as series_ops
 from barlytics.sources.tables import read_table
+from compare import assert_same
 
 
 def test_numbering_and_indicators_ignore_bucket_and_chunk_sizes(spark, sf001):
@@ -58,9 +59,48 @@ def test_ranks_do_not_depend_on_partition_count(spark):
     rows = [("HOT" if i % 4 else f"S{i % 7}", float((i * 37) % 101)) for i in range(3000)]   # one hot key
     df = spark.createDataFrame(rows, "symbol string, v double")
     want = df.withColumn("_rank", F.row_number().over(Window.partitionBy("symbol").orderBy("v")) - 1)
-    for p in (1, 5, 31):
-        got = series_ops.rank_within(df, ["symbol"], "v", partitions=p).select("symbol", "v", "_rank")
-        assert got.exceptAll(want.select("symbol", "v", "_rank")).count() == 0
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for p in (1, 5, 31):
+            spark.conf.set("spark.sql.shuffle.partitions", p)
+            got = series_ops.rank_within(df, ["symbol"], "v").select("symbol", "v", "_rank")
+            assert got.count() == 3000 and got.exceptAll(want.select("symbol", "v", "_rank")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_ranks_do_not_depend_on_shuffle_reuse(spark, sf001):
+    from barlytics.plans import jobs
+
+    checked = {jobs.value_at_risk_job: ["symbol"], jobs.describe_bars_job: ["symbol", "column"],
+               jobs.shapiro_test_job: ["symbol"], jobs.run_history_job: ["pos"]}
+    for job, keys in checked.items():
+        shared = job(spark, sf001).toPandas()
+        spark.conf.set("spark.sql.exchange.reuse", "false")
+        try:
+            apart = job(spark, sf001).toPandas()
+        finally:
+            spark.conf.set("spark.sql.exchange.reuse", "true")
+        assert_same(shared, apart, keys)
+
+
+def test_ranks_of_a_frequent_value_are_dealt_out_in_blocks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(series_ops, "RANK_BLOCK", 10)
+    df = spark.range(1000).select(F.lit("A").alias("symbol"),      # made up: nine values in ten are zero
+                                  F.when(F.col("id") % 10 == 0, F.col("id") - 500).otherwise(0).cast("double").alias("v"))
+    ranked = series_ops.rank_within(df, ["symbol"], "v").orderBy("_rank").collect()
+    assert [r._rank for r in ranked] == list(range(1000))
+    assert [r.v for r in ranked] == sorted(r.v for r in df.collect())
+
+
+def test_value_ranges_follow_the_order_of_values(spark):
+    edge = [float("-inf"), -1e308, -2.5, -2.4, -1e-300, -5e-324, 0.0, 5e-324, 1e-9, 1.0, 1.0 + 1e-15, 3.0, 1e308,
+            float("inf"), float("nan")]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(edge)], "i int, v double")
+    ranges = [r[0] for r in df.orderBy("i").select(series_ops.value_range("v")).collect()]
+    assert ranges == sorted(ranges)
 
 
 def test_history_positions_match_a_single_sort(spark, sf001):
