@@ -44,17 +44,18 @@ def _full(k: int, expr: F.Column, counted: str) -> F.Column:
 
 
 def bounded_indicators(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                       back: int = WINDOW_HALO) -> DataFrame:
+                       back: int = WINDOW_HALO, later: tuple[int, ...] = ()) -> DataFrame:
     """Every indicator with a bounded look-back, one row per bar.
 
     Adds ret, vol20, ma20, ma50, ma200, rsi, bb_middle, bb_upper, bb_lower,
     momentum, volume_momentum, high_low, open_close, range_pct, trend_flag and
-    the next bar's open, high, low, close. Keeps ``_part``/``_own`` so a
+    the next bar's open, high, low, close; for each h in ``later`` also
+    ``close_<h>_later``, the close h bars on. Keeps ``_part``/``_own`` so a
     caller can join further per-chunk results.
     """
     w = chunk_window()
     n = F.col("n")
-    df = chunked(series, back=back, forward=1, chunk_rows=chunk_rows)
+    df = chunked(series, back=back, forward=max((1, *later)), chunk_rows=chunk_rows)
     df = df.withColumn("ret", F.when(n > 1, (F.try_divide(F.col("close"), F.lag("close").over(w)) - 1) * 100))
     d = F.when(n == 1, F.lit(0.0)).otherwise(F.col("close") - F.lag("close").over(w))
     df = df.withColumn("_d", d)
@@ -75,6 +76,7 @@ def bounded_indicators(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
         "open_close": F.col("close") - F.col("open"),
         "range_pct": F.try_divide(F.col("high") - F.col("low"), F.col("close")) * 100,
         **{f"next_{c}": F.lead(c).over(w) for c in ("open", "high", "low", "close")},
+        **{f"close_{h}_later": F.lead("close", h).over(w) for h in later},
     }
     df = df.withColumns(cols)
     df = df.withColumns({

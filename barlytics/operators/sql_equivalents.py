@@ -597,3 +597,65 @@ SELECT CAST(substr(analysis_date, 1, 10) AS DATE) AS day,
 FROM analysis_runs GROUP BY 1, 2"""
 STREAM_LATEST_SNAPSHOT_SQL = MARKET_SNAPSHOT_SQL
 STREAM_BAR_FILE_INGEST_SQL = INGEST_BAR_FILES_SQL
+
+# Across symbols. The index is the feed IDXALL.
+INDEX_CTE = CLEAN_CTE + """,
+seconds AS (
+  SELECT s.scale, CASE s.scale WHEN 'minute' THEN date_trunc('minute', ts)
+                  ELSE date_trunc('day', ts) + INTERVAL 6 HOUR END AS start, clean.*
+  FROM clean CROSS JOIN (VALUES ('minute'), ('day')) s(scale) WHERE symbol = 'IDXALL'
+),
+rolled AS (
+  SELECT scale, start AS ts, arg_min(open, ts) AS open, max(high) AS high, min(low) AS low,
+         arg_max(close, ts) AS close, sum(volume) AS volume, count(*) AS bars
+  FROM seconds GROUP BY scale, start
+)"""
+INTRADAY_INDEX_BARS_SQL = f"WITH {INDEX_CTE} SELECT * FROM rolled"
+INDEX_BETA_SQL = f"""WITH {INDEX_CTE},
+days AS (SELECT ts::DATE AS day, close FROM rolled WHERE scale = 'day'),
+steps AS (SELECT symbol, ts::DATE AS day, lag(ts::DATE) OVER w AS prev_day, close / NULLIF(lag(close) OVER w, 0) - 1 AS y
+          FROM clean WHERE symbol <> 'IDXALL' WINDOW w AS (PARTITION BY symbol ORDER BY n)),
+pairs AS (SELECT symbol, y, a.close / NULLIF(b.close, 0) - 1 AS x
+          FROM steps LEFT JOIN days a ON a.day = steps.day LEFT JOIN days b ON b.day = steps.prev_day)
+SELECT symbol, regr_count(y, x) AS pairs,
+       CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END AS beta,
+       {PEARSON.format(x="x", y="y")} AS corr
+FROM pairs GROUP BY symbol"""
+MARKET_BREADTH_SQL = f"""WITH {WINDOWS_CTE},
+p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY n) AS previous FROM ind WHERE symbol <> 'IDXALL')
+SELECT ts::DATE AS day, count(*) AS stocks, count(*) FILTER (close > previous) AS advancers,
+       count(*) FILTER (close < previous) AS decliners, count(ma50) AS with_ma50,
+       count(*) FILTER (close - ma50 > 1e-9 * abs(ma50)) AS above_ma50,
+       count(*) FILTER (rsi > 70 * (1 + 1e-9)) AS overbought, count(*) FILTER (rsi < 30 * (1 - 1e-9)) AS oversold
+FROM p GROUP BY day"""
+SIGNAL_OUTCOMES_SQL = f"""WITH {WINDOWS_CTE},
+z AS (SELECT *, CASE WHEN rsi > 70 * (1 + 1e-9) THEN 1 WHEN rsi < 30 * (1 - 1e-9) THEN -1 ELSE 0 END AS zone,
+             CASE WHEN prev_rsi > 70 * (1 + 1e-9) THEN 1 WHEN prev_rsi < 30 * (1 - 1e-9) THEN -1 ELSE 0 END AS old_zone,
+             lead(close, 5) OVER w AS c5, lead(close, 20) OVER w AS c20
+      FROM flagged WHERE symbol <> 'IDXALL' WINDOW w AS (PARTITION BY symbol ORDER BY n)),
+given AS (
+  SELECT 'any' AS signal, * FROM z UNION ALL
+  SELECT 'golden', * FROM z WHERE prev_flag = -1 AND trend_flag = 1 UNION ALL
+  SELECT 'death', * FROM z WHERE prev_flag = 1 AND trend_flag = -1 UNION ALL
+  SELECT 'overbought', * FROM z WHERE zone = 1 AND old_zone <> 1 UNION ALL
+  SELECT 'oversold', * FROM z WHERE zone = -1 AND old_zone <> -1),
+outcomes AS (
+  SELECT signal, 5 AS horizon, (c5 / NULLIF(close, 0) - 1) * 100 AS r FROM given UNION ALL
+  SELECT signal, 20, (c20 / NULLIF(close, 0) - 1) * 100 FROM given)
+SELECT s.signal, h.horizon, count(r) AS events, avg(r) AS mean_return, avg(CASE WHEN r > 0 THEN 1.0 WHEN r <= 0 THEN 0.0 END) AS share_up
+FROM (VALUES ('golden'), ('death'), ('overbought'), ('oversold'), ('any')) s(signal)
+CROSS JOIN (VALUES (5), (20)) h(horizon) LEFT JOIN outcomes o ON o.signal = s.signal AND o.horizon = h.horizon
+GROUP BY s.signal, h.horizon"""
+SYMBOL_REPORT_HISTORY_SQL = f"""WITH {FILES_CTE},
+requested AS (SELECT r.*, data_lines, bad_time_lines, repeated_times, bad_open + bad_high + bad_low + bad_close + bad_vol AS bad,
+             len(CASE WHEN profile = 'basic' THEN list_filter(missing, lambda x: x <> 'Volume') ELSE missing END) AS lacks
+      FROM analysis_requests r LEFT JOIN st USING (file_path)),
+answered AS (SELECT *, CASE WHEN data_lines IS NULL THEN 'missing_source' WHEN data_lines = 0 THEN 'empty'
+                     WHEN lacks > 0 THEN 'missing_columns' WHEN bad_time_lines > 0 OR repeated_times > 0 THEN 'bad_time'
+                     WHEN bad > 0 THEN 'non_numeric' ELSE 'ok' END AS status FROM requested),
+versioned AS (SELECT *, count(*) FILTER (status = 'ok') OVER w AS made,
+             count(*) FILTER (status = 'ok') OVER (PARTITION BY symbol) AS total,
+             last_value(CASE WHEN status = 'ok' THEN request_id END IGNORE NULLS) OVER w AS served
+      FROM answered WINDOW w AS (PARTITION BY symbol ORDER BY requested_at, request_id ROWS UNBOUNDED PRECEDING))
+SELECT symbol, request_id, username, requested_at, status, CASE WHEN status = 'ok' THEN made END AS version,
+       served AS served_request_id, status = 'ok' AND made = total AS is_current FROM versioned"""

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators import clean, forecast, indicators, report, risk, runs, signals, stats
-from barlytics.operators.requests import run_requests
+from barlytics.operators import clean, forecast, indicators, market, report, risk, runs, signals, stats
+from barlytics.operators.requests import report_versions, request_statuses, run_requests
 from barlytics.session import input_fingerprint, materialize, run_folder, stored
 from barlytics.sources import bar_files
 from barlytics.sources.ingest import ingest_to_tables
@@ -485,6 +485,38 @@ def run_analysis_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame
                         run_folder(spark, "requests"))
 
 
+def symbol_report_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run of the request batch with its report version, stored per symbol for audits."""
+    folder = run_folder(spark, "report_history")
+    answers = request_statuses(read_table(spark, tables_dir, "analysis_requests"), _lines(spark, tables_dir),
+                               f"{folder}/reports")
+    return materialize(report_versions(answers), f"{folder}/versions")
+
+
+# ---------------------------------------------------------------- across symbols
+
+def intraday_index_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index per minute and per day; the day bars are also stored as a clean series."""
+    folder = run_folder(spark, "index_bars")
+    out = materialize(market.intraday_index_bars(series(spark, tables_dir)), f"{folder}/bars")
+    days = market.as_loaded_bars(out.where(F.col("scale") == "day"))
+    materialize(clean.clean_series(days), f"{folder}/day_series")
+    return out
+
+
+def index_beta_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = series(spark, tables_dir)
+    return market.index_beta(s, market.day_bars(market.minute_bars(s)))
+
+
+def market_breadth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.market_breadth(_bounded(spark, tables_dir))
+
+
+def signal_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.signal_outcomes(series(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_args(spark: SparkSession, tables_dir: str, name: str) -> dict:

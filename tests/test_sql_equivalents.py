@@ -22,6 +22,8 @@ KEYS = {
     "ingest_bar_files": ["file_path", "ts"], "risk_leaderboard": ["rank"], "bar_quality_audit": ["symbol"],
     "key_findings": ["symbol", "position"], "stream_run_counts": ["day", "symbol"],
     "stream_bar_file_ingest": ["file_path", "ts"],
+    "intraday_index_bars": ["scale", "ts"], "market_breadth": ["day"], "signal_outcomes": ["signal", "horizon"],
+    "symbol_report_history": ["request_id"],
 }
 NAMES = sorted(n[:-4].lower() for n in dir(Q) if n.endswith("_SQL"))
 
