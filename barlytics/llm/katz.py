@@ -80,7 +80,7 @@ def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np
 
 def _part_edges(words: np.ndarray, parts: int) -> np.ndarray:
     """Where the words of each part begin and end: parts are equal ranges of hashes."""
-    return np.searchsorted(words, (np.arange(1, parts) * ((1 << 64) // parts)).astype(np.uint64)) if parts > 1 else np.empty(0, np.int64)
+    return np.searchsorted(words, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)) if parts > 1 else np.empty(0, np.int64)
 
 
 def _blobs(run: int, slices: list[tuple[int, list[bytes]]]) -> pa.RecordBatch:

@@ -141,7 +141,7 @@ def _informed(row: dict, asked: int, span: int, gram: int) -> Windows:
 
 def _ask(runs: DataFrame, asked: int, parts: int, span: int, gram: int) -> DataFrame:
     """Send the next question's hashes to the tasks that add them up, and store the totals by run."""
-    edges = (np.arange(1, parts) * ((1 << 64) // parts)).astype(np.uint64) if parts > 1 else np.empty(0, np.uint64)
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts) if parts > 1 else np.empty(0, np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -57,6 +57,14 @@ def test_scores_match_plain_counting(spark, monkeypatch, entries, run_bytes):
         assert (r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) == pytest.approx(want[r.id], rel=1e-9)
 
 
+def test_two_parts(spark, monkeypatch):
+    rows = corpus(random.Random(2))
+    monkeypatch.setattr(katz, "PART_ENTRIES", sum(len(tokens(text)) for _, text in rows) * 2 // 3)
+    want = expected(rows, lambda i: i % 5 != 0)
+    for r in katz.score_texts(table(spark, rows), F.col("doc_id") % 5 != 0).collect():
+        assert (r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) == pytest.approx(want[r.id], rel=1e-9)
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     found = katz.score_texts(table(spark, [(1, "a b"), (2, None), (2, None)]), F.lit(False)).collect()
     assert sorted((r.id, r.n_tokens, r.n_known, r.score) for r in found) == [(1, 3, 0, 0.0), (2, 1, 0, 0.0), (2, 1, 0, 0.0)]

@@ -35,6 +35,13 @@ def test_spans_match_counting_every_string(spark, monkeypatch, span, gram, part_
     assert sorted((r.id, r.n_bytes, sum(r.ends) - sum(r.starts), len(r.starts), r.kept_sha256) for r in found) == expected(rows, span)
 
 
+def test_two_parts(spark, monkeypatch):
+    rows = corpus(random.Random(2))
+    monkeypatch.setattr(repeats, "PART_BYTES", sum(len((text or "").encode()) for _, text in rows) * 2 // 3)
+    found = repeats.repeated_spans(table(spark, rows), span=40, gram=10).collect()
+    assert sorted((r.id, r.n_bytes, sum(r.ends) - sum(r.starts), len(r.starts), r.kept_sha256) for r in found) == expected(rows, 40)
+
+
 def test_empty_table(spark):
     assert repeats.repeated_spans(table(spark, [])).collect() == []
     assert [r.n_bytes for r in repeats.repeated_spans(table(spark, [(1, None)])).collect()] == [0]
