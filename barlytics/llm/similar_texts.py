@@ -248,7 +248,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs``, all columns, with one document of every component."""
-    found = similar_texts(docs)
+    found = similar_texts(docs, words=words, percent=percent)
     return keep_rows(docs, store(found.filter(F.col("id").eqNullSafe(F.col("component"))).select("id"), "kept"))

@@ -23,8 +23,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each component of near copies stays."""
-    return similar_texts.drop_near_copies(docs)
+    """One document of each component of near copies stays: 80 % of their five-word sequences are shared."""
+    return similar_texts.drop_near_copies(docs, words=5, percent=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
