@@ -49,3 +49,14 @@ def test_notices_are_found_and_other_sentences_left(spark):
     assert rows[0][1][span.start:span.end] == "Released under the MIT License" and span.likeness == 1.0
     assert len(found) == len(rows)
     assert licenses.license_notices(table(spark, [])).collect() == []
+
+
+def test_full_texts_and_headers_are_found_across_lines(spark):
+    known = licenses.known_notices()
+    mit, apache = known["MIT"][-1], next(x for x in known["Apache-2.0"] if x.startswith("Licensed under") and "limitations" in x)
+    rows = [(1, "Some text. This project is licensed under the MIT License. More"), (2, f"Copyright (c) A. Person\n\n{mit}\nint main() {{}}"),
+            (3, "# " + apache.replace("\n", "\n# ") + "\nimport os"), (4, mit.split("\n\n")[0]), (5, f"{known['GPL-2.0'][-1]}\n{mit}"),
+            (6, "Licensed under the Mozilla Public License, version 1.1. Other text follows here."), *((10 + k, x) for k, x in enumerate(sum(known.values(), [])))]
+    got = {r.id: [n.license for n in r.notices] for r in licenses.license_notices(table(spark, rows)).collect()}
+    assert [got[k] for k in range(1, 7)] == [["MIT"], ["MIT"], ["Apache-2.0"], ["MIT"], ["GPL-2.0", "MIT"], []]
+    assert [got[10 + k] for k in range(len(rows) - 6)] == [[license_id] for license_id, wordings in known.items() for _ in wordings]
