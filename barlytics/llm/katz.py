@@ -5,9 +5,10 @@ The share that discounting leaves is spread over all other words in proportion t
 probability, by a backoff weight that makes every distribution sum to one.
 
 Texts are tokenised once and kept in runs. Each run sends its distinct words, and later its distinct
-pairs, with their training counts to the task that answers for their range of hashes, and gets back
-the totals. So words and pairs cross the network once per run, however often they occur in it. The
-successors of a word are told apart by 32-bit fingerprints.
+pairs, with their training counts to the task that answers for their hashes, and gets back the totals.
+So words and pairs cross the network once per run, however often they occur in it. Pairs are dealt by
+both words, so those of a frequent first word are spread over all tasks; what its backoff weight needs
+is added up from one row per task. The successors of a word are told apart by 32-bit fingerprints.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -88,10 +90,13 @@ def _blobs(run: int, slices: list[tuple[int, list[bytes]]]) -> pa.RecordBatch:
                                        pa.array([x for _, x in slices], pa.list_(pa.binary()))], ["run", "part", "data"])
 
 
-def _replies(table: pa.Table, answers: list[list[bytes]], figures: list[float]) -> pa.Table:
-    part = table["part"][0].as_py()
-    return pa.table({"run": pa.array(table["run"].to_pylist() + [None], pa.int64()), "part": pa.array([part] * (len(answers) + 1), pa.int64()),
-                     "answer": pa.array([*answers, None], pa.list_(pa.binary())), "figures": pa.array([None] * len(answers) + [figures], pa.list_(pa.float64()))})
+def _replies(table: pa.Table, answers: list[list[bytes]], figures: list[float], shares: list[tuple[int, list[bytes]]] = []) -> pa.Table:
+    """Answers to each run, and without a run the figures and the ``shares`` that other parts add up."""
+    part, more = table["part"][0].as_py(), len(shares)
+    return pa.table({"run": pa.array(table["run"].to_pylist() + [None] * (1 + more), pa.int64()),
+                     "part": pa.array([part] * (len(answers) + 1) + [p for p, _ in shares], pa.int64()),
+                     "answer": pa.array([*answers, None, *(x for _, x in shares)], pa.list_(pa.binary())),
+                     "figures": pa.array([None] * len(answers) + [figures] + [None] * more, pa.list_(pa.float64()))})
 
 
 def _word_counts(parts: int):
@@ -128,15 +133,20 @@ def _pairs(row: dict):
     return words, pairs // len(words), pairs % len(words), of_token, np.bincount(of_token[train], minlength=len(pairs)), tokens, before, ends
 
 
+def _deal_pairs(words: np.ndarray, first: np.ndarray, second: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in order of their parts, and where parts end. Both words decide, so no first word fills a part."""
+    part = (mix(words[first] ^ mix(words[second])) % np.uint64(parts)).astype(np.int64)
+    return np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))[:-1]
+
+
 def _pair_counts(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 words, first, second, _, times, *_ = _pairs(row)
                 totals = _with_totals(row)
-                edges = np.searchsorted(first, _part_edges(words, parts))
                 slices = []
-                for p, own in enumerate(np.split(np.arange(len(first)), edges)):
+                for p, own in enumerate(np.split(*_deal_pairs(words, first, second, parts))):
                     if len(own):
                         heads, number = np.unique(first[own], return_counts=True)
                         slices.append((p, _pack(words[heads], number.astype(np.uint32), words[second[own]].astype(np.uint32), totals[second[own]], times[own].astype(np.uint32))))
@@ -145,8 +155,12 @@ def _pair_counts(parts: int):
     return run
 
 
-def _add_pairs(tokens: float, types: float):
-    """Totals of each pair; and for each first word the figures that its backoff weight needs."""
+#: What the backoff weight of a first word needs: numbers of pairs by count, the sum of higher counts, covered probability.
+_HEAD_TYPES = [*[np.uint32] * DISCOUNTED, np.uint64, np.uint64]
+
+
+def _add_pairs(tokens: float, types: float, parts: int):
+    """Totals of each pair; and for each first word this part's share of the figures that its backoff weight needs."""
     def add(table: pa.Table) -> pa.Table:
         rows = [_unpack(x, np.uint64, np.uint32, np.uint32, np.uint64, np.uint32) for x in table["data"].to_pylist()]
         heads, head = np.unique(np.concatenate([r[0] for r in rows]), return_inverse=True)
@@ -160,13 +174,40 @@ def _add_pairs(tokens: float, types: float):
         many = np.bincount(own, np.where(totals > DISCOUNTED, totals, 0), minlength=size).astype(np.uint64)
         # In steps of 2^-40, which leaves out digits that no score needs and that would not compress.
         covered = np.round(np.bincount(own, np.where(seen, chance, 0), minlength=size) * COVERED_STEPS).astype(np.uint64)
-        pair_ends, head_ends = np.cumsum([len(r[2]) for r in rows])[:-1], np.cumsum([len(r[0]) for r in rows])[:-1]
-        answers = [_pack(t.astype(np.uint64), *(x[h] for x in few), many[h], covered[h]) for t, h in zip(np.split(totals[inverse], pair_ends), np.split(head, head_ends))]
-        return _replies(table, answers, [float((totals == r).sum()) for r in range(1, DISCOUNTED + 2)])
+        answers = [_pack(t.astype(np.uint64)) for t in np.split(totals[inverse], np.cumsum([len(r[2]) for r in rows])[:-1])]
+        edges = _part_edges(heads, parts)
+        shares = [(p, _pack(*x)) for p, x in enumerate(zip(*(np.split(x, edges) for x in (heads, *few, many, covered)))) if len(x[0])]
+        return _replies(table, answers, [float((totals == r).sum()) for r in range(1, DISCOUNTED + 2)], shares)
 
     return add
 
 
+def _ask_heads(parts: int):
+    """The distinct first words of each run's pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, _, before, *_ = _read(row)
+                heads = words[np.unique(before)]
+                yield _blobs(row["run"], [(p, _pack(x)) for p, x in enumerate(np.split(heads, _part_edges(heads, parts))) if len(x)])
+
+    return run
+
+
+def _add_heads(table: pa.Table) -> pa.Table:
+    """For the first words that each run asks for, the sums of all shares."""
+    asked = table.filter(pc.is_valid(table["run"]))
+    shares = [_unpack(x, np.uint64, *_HEAD_TYPES) for x in table.filter(pc.is_null(table["run"]))["data"].to_pylist()]
+    heads, at = np.unique(np.concatenate([x[0] for x in shares]), return_inverse=True)
+    sums = []
+    for k, kind in enumerate(_HEAD_TYPES, 1):
+        total = np.zeros(len(heads), np.uint64)
+        np.add.at(total, at, np.concatenate([x[k] for x in shares]).astype(np.uint64))
+        sums.append(total.astype(kind))
+    places = [np.searchsorted(heads, _unpack(x, np.uint64)[0]) for x in asked["data"].to_pylist()]
+    return _replies(asked, [_pack(*(x[own] for x in sums)) for own in places], [])
+
+
 def discounts(counts: np.ndarray) -> np.ndarray:
     """Katz's discount factors of counts 1 to DISCOUNTED from the numbers of pairs that occur 1, 2, ... times.
 
@@ -179,15 +220,17 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.where((factor > 0) & (factor < 1), factor, 1 - 0.5 / r)
 
 
-def _score(tokens: float, types: float, factors: np.ndarray):
+def _score(tokens: float, types: float, factors: np.ndarray, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 words, first, second, of_token, _, token, before, ends = _pairs(row)
                 totals = _with_totals(row).astype(float)
-                kinds = [np.uint64, *[np.uint32] * DISCOUNTED, np.uint64, np.uint64]
-                columns = list(zip(*(_unpack(x["answer"], *kinds) for x in sorted(row["pair_totals"], key=lambda x: x["part"]))))
-                pair_total, *few, many, covered = (np.concatenate(x).astype(float) for x in columns)
+                pair_total = np.empty(len(first))
+                pair_total[_deal_pairs(words, first, second, parts)[0]] = np.concatenate(
+                    [_unpack(x["answer"], np.uint64)[0] for x in sorted(row["pair_totals"], key=lambda x: x["part"])])
+                columns = zip(*(_unpack(x["answer"], *_HEAD_TYPES) for x in sorted(row["head_totals"], key=lambda x: x["part"])))
+                *few, many, covered = (np.concatenate(x).astype(float) for x in columns)
                 heads = np.unique(first)
                 # One more than the count of the first word, so that something is always left for unseen pairs.
                 given = totals[heads] + 1
@@ -230,9 +273,11 @@ def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", t
 
     words = store(runs.mapInArrow(_word_counts(parts), blob).groupBy("part").applyInArrow(_add_words, _REPLY), "word_totals")
     tokens, types = (words.agg(F.sum(F.get("figures", F.lit(k)))).first()[0] or 0.0 for k in range(2))
-    runs = _with_answers(runs, words, "word_totals")
-    pairs = store(runs.mapInArrow(_pair_counts(parts), blob).groupBy("part").applyInArrow(_add_pairs(tokens, types), _REPLY), "pair_totals")
+    informed = _with_answers(runs, words, "word_totals")
+    pairs = store(informed.mapInArrow(_pair_counts(parts), blob).groupBy("part").applyInArrow(_add_pairs(tokens, types, parts), _REPLY), "pair_totals")
+    shares = pairs.filter("run IS NULL AND answer IS NOT NULL").select("run", "part", F.col("answer").alias("data"))
+    heads = store(runs.mapInArrow(_ask_heads(parts), blob).unionByName(shares).groupBy("part").applyInArrow(_add_heads, _REPLY), "head_totals")
     counts = pairs.agg(*(F.sum(F.get("figures", F.lit(k))) for k in range(DISCOUNTED + 1))).first()
     factors = discounts(np.array([x or 0.0 for x in counts]))
-    return _with_answers(runs, pairs, "pair_totals").mapInArrow(
-        _score(tokens, types, factors), "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return _with_answers(_with_answers(informed, pairs, "pair_totals"), heads, "head_totals").mapInArrow(
+        _score(tokens, types, factors, parts), "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

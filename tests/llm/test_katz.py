@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import corpus, table
 from pyspark.sql import functions as F
@@ -65,6 +67,17 @@ def test_two_parts(spark, monkeypatch):
         assert (r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) == pytest.approx(want[r.id], rel=1e-9)
 
 
+def test_pairs_of_a_frequent_first_word_are_spread():
+    words = np.unique(np.append(katz.mix(np.arange(10, 4010, dtype=np.uint64)), katz.START))
+    own = np.delete(np.arange(len(words)), np.searchsorted(words, katz.START))
+    text = np.column_stack([np.full(len(own) - 1, own[0]), own[1:]]).ravel()  # the first word before every other
+    row = {"run": 0, "ids": [1], "train": [True], "ends": [len(text)], "data": katz._pack(words, text.astype(np.uint32)),
+           "word_totals": [{"part": 0, "answer": katz._pack(np.ones(len(words), np.uint64))}]}
+    parts = next(katz._pair_counts(8)([pa.RecordBatch.from_pylist([row])]))["data"].to_pylist()
+    sizes = [len(katz._unpack(x[:3], np.uint64, np.uint32, np.uint32)[2]) for x in parts]
+    assert len(sizes) == 8 and max(sizes) < 1.2 * sum(sizes) / 8
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     found = katz.score_texts(table(spark, [(1, "a b"), (2, None), (2, None)]), F.lit(False)).collect()
     assert sorted((r.id, r.n_tokens, r.n_known, r.score) for r in found) == [(1, 3, 0, 0.0), (2, 1, 0, 0.0), (2, 1, 0, 0.0)]
