@@ -27,7 +27,7 @@ WINDOW = SPAN - GRAM + 1
 #: Benchmark words that a task holds at once (about 60 bytes each); a larger benchmark is matched in blocks.
 BLOCK_WORDS = 2_000_000
 
-_SCHEMA = "id long, n_words long, starts array<int>, ends array<int>, items array<string>"
+_SCHEMA = "row long, id long, n_words long, starts array<int>, ends array<int>, items array<string>"
 
 
 def fingerprints(words: np.ndarray) -> np.ndarray:
@@ -104,7 +104,7 @@ def _in_sorted(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
 
-def _mark(benchmark: Benchmark, ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+def _mark(benchmark: Benchmark, rows_of: pa.Array, ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     for first, end, data, offsets in text_runs(texts):
         starts, ends, at = word_spans(data, offsets, ALPHANUMERIC)
         words = window_hash(running_byte_hash(data, fold_case=True), starts, ends)
@@ -118,19 +118,21 @@ def _mark(benchmark: Benchmark, ids: pa.Array, texts: pa.Array) -> Iterator[pa.R
                 spans[row].append((start - int(at[row]), start - int(at[row]) + length))
                 items[row].update(owners[a:b].tolist())
         yield pa.RecordBatch.from_arrays([
-            ids[first:end], pa.array(np.diff(at)),
+            rows_of[first:end], ids[first:end], pa.array(np.diff(at)),
             pa.array([[a for a, _ in x] for x in spans], pa.list_(pa.int32())),
             pa.array([[b for _, b in x] for x in spans], pa.list_(pa.int32())),
             pa.array([[benchmark.item_ids[i] for i in x] for x in items], pa.list_(pa.string())),
-        ], ["id", "n_words", "starts", "ends", "items"])
+        ], ["row", "id", "n_words", "starts", "ends", "items"])
 
 
-def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[pa.Table]:
-    """The distinct benchmark items in blocks of bounded size."""
+def _items(benchmark: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int]:
+    """The distinct benchmark items, and the number of blocks of bounded size that they make."""
     items = store(benchmark.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"))
                   .dropna().distinct(), "benchmark")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = size // (4 * BLOCK_WORDS) + 1
+    return items, (items.agg(F.sum(F.length("text"))).first()[0] or 0) // (4 * BLOCK_WORDS) + 1
+
+
+def _blocks(items: DataFrame, blocks: int) -> Iterator[pa.Table]:
     for block in range(blocks):
         yield items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
 
@@ -156,23 +158,26 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     words are left out, and repeated items count once. Repeated documents each get a row. Other
     columns are not read.
     """
-    texts = texts_of(docs, id_column, text_column)
+    texts = texts_of(docs, id_column, text_column).withColumn("row", F.monotonically_increasing_id())
     parts = []
-    for block in _blocks(benchmark, item_id_column, item_text_column):
+    items, blocks = _items(benchmark, item_id_column, item_text_column)
+    if blocks > 1:
+        texts = store(texts, "numbered")  # every block must see the same row numbers
+    for block in _blocks(items, blocks):
         shared = docs.sparkSession.sparkContext.broadcast((block["id"].to_pylist(), block["text"].combine_chunks()))
 
         def mark(batches, shared=shared):
-            items = Benchmark(*shared.value)
+            known = Benchmark(*shared.value)
             for batch in batches:
-                yield from _mark(items, batch.column("id"), batch.column("text"))
+                yield from _mark(known, batch.column("row"), batch.column("id"), batch.column("text"))
 
         parts.append(texts.mapInArrow(mark, _SCHEMA))
     found = parts[0]
     if len(parts) > 1:
-        # Words are counted in every block; the hits of all blocks of a document are put together.
+        # Words are counted in every block; the hits of all blocks of a row are put together.
         for part in parts[1:]:
             found = found.unionByName(part)
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), *(
+        found = found.groupBy("row").agg(F.first("id").alias("id"), F.max("n_words").alias("n_words"), *(
             F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")))
     return found.select("id", "n_words", _covered(F.col("starts"), F.col("ends")).alias("n_hit"),
                         F.array_sort(F.array_distinct("items")).alias("items"), "starts", "ends")

@@ -68,3 +68,12 @@ def test_clean_documents_stay(spark):
     docs = table(spark, [(1, item), (2, long_text), (3, f"{long_text} {item}"), (4, None)])
     left = decontaminate.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4]  # 40 of 940 words are under one in twenty
+
+
+def test_rows_that_share_an_id_stay_apart_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 10)
+    items = [" ".join(f"{name}{k}" for k in range(13)) for name in ("a", "b", "c")]
+    docs = spark.createDataFrame([(1, items[0]), (1, items[1]), (None, items[2]), (None, "other")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(zip("abc", items)), "item_id string, text string")
+    found = decontaminate.shared_passages(docs, benchmark).collect()
+    assert sorted((r.id or 0, r.n_hit, r["items"]) for r in found) == [(0, 0, []), (0, 13, ["c"]), (1, 13, ["a"]), (1, 13, ["b"])]
