@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlytics.llm import (decontaminate, exact_dedup, katz, language_id, licenses, piece_codec, repeats, similar_texts,
-                           token_counts, training_order)
+from barlytics.llm import (decontaminate, exact_dedup, katz, language_id, licenses, mixing, piece_codec, repeats,
+                           similar_texts, token_counts, training_order)
 from barlytics.llm.tables import read_table
 
 
@@ -85,3 +85,17 @@ def text_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability under single words and word pairs, learned from four fifths of the corpus."""
     found = katz.score_texts(read_table(spark, tables_dir, "documents"), ~held_out(5, 1))
     return found.withColumnRenamed("id", "doc_id").select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+#: Weights of the sources in order of their names, over and over.
+SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the words that a weighted mix of all sources takes of it."""
+    docs = read_table(spark, tables_dir, "documents")
+    # One row per source, sorted in one task.
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (place % len(SOURCE_WEIGHTS) + 1).cast("int"))
+    found = mixing.mix_sources(docs, docs.select("source").distinct().withColumn("weight", weight))
+    return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "passes", "last_words")
