@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlytics.llm import (decontaminate, exact_dedup, katz, language_id, licenses, mixing, piece_codec, repeats,
+from barlytics.llm import (decontaminate, exact_dedup, hard_negatives, katz, language_id, licenses, mixing, piece_codec, repeats,
                            similar_texts, token_counts, training_order)
 from barlytics.llm.tables import read_table
 
@@ -99,3 +99,9 @@ def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (place % len(SOURCE_WEIGHTS) + 1).cast("int"))
     found = mixing.mix_sources(docs, docs.select("source").distinct().withColumn("weight", weight))
     return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "passes", "last_words")
+
+
+def hard_negatives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. One label in seven is moved on by one, as a test of wrong labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_table(spark, tables_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
