@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlytics.llm import (decontaminate, exact_dedup, hard_negatives, katz, language_id, licenses, mixing, piece_codec, repeats,
-                           similar_texts, token_counts, training_order)
+from barlytics.llm import (decontaminate, exact_dedup, hard_negatives, katz, language_id, lexical_search, licenses, mixing,
+                           piece_codec, repeats, similar_texts, token_counts, training_order)
 from barlytics.llm.tables import read_table
 
 
@@ -105,3 +105,10 @@ def hard_negatives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hard negatives of every hundredth vector. One label in seven is moved on by one, as a test of wrong labels."""
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.hard_negatives(read_table(spark, tables_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def document_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, tables_dir, "documents"))
+    found = lexical_search.search(index, read_table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
