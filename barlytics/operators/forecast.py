@@ -8,9 +8,8 @@ symbol's own rows inside one grouped task per symbol; only the four
 forecasts leave the task. An ARIMA(1,1,1) forecast of close is fitted the same
 way on the close differences.
 
-The per-symbol fits hold one symbol's training rows in a task; that bounds
-these two jobs by the longest single history (about 25,000 daily bars per
-century), which is the unit the models are defined on.
+Series up to ``MAX_BARS_PER_TASK`` bars are fitted within a task each. Longer ones
+are fitted over many tasks, to the same trees and the same likelihood.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from barlytics.functions import arima as arima_kernel
 from barlytics.functions import boosting
 from barlytics.operators.indicators import bounded_indicators
 from barlytics.operators.series import spread
+from barlytics.operators.tree_fit import fit_over_tasks
+from barlytics.session import materialize, run_folder
 
 FEATURES = ("open", "high", "low", "close", "ret", "vol20", "ma20", "ma50", "rsi",
             "high_low", "open_close", "range_pct", "momentum")
@@ -47,7 +48,7 @@ def feature_rows(series: DataFrame) -> DataFrame:
     b = bounded_indicators(series)
     vol_ok = F.col("volume").isNotNull() | ~F.col("_has_volume")
     train = _defined(REQUIRED) & vol_ok & _defined(LABELS)
-    return b.select("symbol", "ts", "n", *FEATURES, *LABELS, train.alias("_train"),
+    return b.select("symbol", "ts", "n", "_bars", *FEATURES, *LABELS, train.alias("_train"),
                     (F.col("n") == F.col("_bars")).alias("_last"))
 
 
@@ -73,45 +74,93 @@ def standardize_features(series: DataFrame, rows: DataFrame | None = None) -> Da
                     ((F.col("last_value") - F.col("mean")) / scale).alias("last_z")))
 
 
-MODEL_SCHEMA = "symbol string, label string, forecast double, status string"
+FORECAST_SCHEMA = "symbol string, label string, n long, forecast double"
+MAX_TREE_ROWS = 500_000  # a task takes about 1 KB a row while it fits
 
 
 def _fit_label(pdf: pd.DataFrame, trees: int, depth: int, rate: float) -> pd.DataFrame:
-    """One symbol, one label: standardise on the training rows, fit, predict the last bar."""
-    sym, lab = pdf["symbol"].iloc[0], pdf["label"].iloc[0]
-    train = pdf[pdf["_train"]]
-    last = pdf[pdf["_last"]]
-    feats = list(FEATURES)
-    if train.empty or last.empty or last[feats].isna().any(axis=1).iloc[0]:
-        return pd.DataFrame({"symbol": [sym], "label": [lab], "forecast": [None], "status": ["insufficient_history"]})
-    X = train[feats].to_numpy(dtype="float64")
-    mean = X.mean(axis=0)
-    sd = X.std(axis=0)
-    sd = np.where(sd == 0, 1.0, sd)
-    xz = (last[feats].to_numpy(dtype="float64")[0] - mean) / sd
-    f = boosting.fit_predict((X - mean) / sd, train["y"].to_numpy(dtype="float64"), xz,
-                             trees=trees, depth=depth, rate=rate)
-    return pd.DataFrame({"symbol": [sym], "label": [lab], "forecast": [f], "status": ["ok"]})
-
-
-def forecast_next_bar(series: DataFrame, trees: int = 100, depth: int = 3, rate: float = 0.1) -> DataFrame:
-    """Four boosted-tree forecasts of the next bar per symbol, one row per symbol.
-
-    Each (symbol, label) pair is its own group, so the four models of a
-    symbol train in parallel tasks. A task holds that symbol's training rows,
-    about 1 KB each while it fits.
+    """One symbol, one label: standardise on the training rows, fit, predict the asked rows."""
+    train, asked, feats = pdf[pdf["_train"]], pdf[pdf["_ask"]], list(FEATURES)
+    out = asked[["symbol", "label", "n"]].assign(forecast=np.nan)
+    known = asked[feats].notna().all(axis=1)
+    if len(train) and known.any():
+        X = train[feats].to_numpy(dtype="float64")
+        mean, sd = X.mean(axis=0), X.std(axis=0)
+        sd = np.where(sd == 0, 1.0, sd)
+        model = boosting.fit((X - mean) / sd, train["y"].to_numpy(dtype="float64"), trees, depth, rate)
+        out.loc[known, "forecast"] = model.predict((asked.loc[known, feats].to_numpy(dtype="float64") - mean) / sd)
+    return out
+
+
+def tree_forecasts(series: DataFrame, rows: DataFrame, trees: int = 100, depth: int = 3, rate: float = 0.1,
+                   max_rows_per_task: int = MAX_TREE_ROWS) -> DataFrame:
+    """Forecasts of all four labels for the rows flagged ``_ask``, by models fitted on those flagged ``_train``.
+
+    ``rows`` are the feature rows of ``series``. Columns: symbol, label, n, forecast; NULL without training rows or where a
+    feature of the asked row is missing. Each (symbol, label) pair is a group, so the four models of a symbol
+    train in parallel tasks. Symbols with more bars than ``max_rows_per_task`` are fitted over many tasks.
     """
-    fr = feature_rows(series).where(F.col("_train") | F.col("_last"))
-    per_label = fr.select("symbol", *FEATURES, "_train", "_last",
-                          F.inline(F.array(*[F.struct(F.lit(lab).alias("label"), F.col(lab).alias("y"))
-                                             for lab in LABELS])))
-    fitted = (spread(per_label, ["symbol", "label"]).groupBy("symbol", "label")
-              .applyInPandas(lambda pdf: _fit_label(pdf, trees, depth, rate), MODEL_SCHEMA))
-    wide = fitted.groupBy("symbol").agg(
-        *[F.max(F.when(F.col("label") == lab, F.col("forecast"))).alias(lab) for lab in LABELS],
-        F.min("status").alias("status"))
+    used = rows.where(F.col("_train") | F.col("_ask"))
+    is_long = F.col("_bars") > max_rows_per_task
+    per_label = used.where(~is_long).select("symbol", "n", *FEATURES, "_train", "_ask", F.inline(F.array(
+        *[F.struct(F.lit(lab).alias("label"), F.col(lab).alias("y")) for lab in LABELS])))
+    found = (spread(per_label, ["symbol", "label"]).groupBy("symbol", "label")
+             .applyInPandas(lambda pdf: _fit_label(pdf, trees, depth, rate), FORECAST_SCHEMA))
+    if series.where(is_long).isEmpty():
+        return found
+    stored = materialize(used.where(is_long), f"{run_folder(rows.sparkSession, 'long_series')}/rows")
+    train = stored.where("_train")
+    # Scaling a feature doesn't change a tree, so long series are fitted on the features as they are.
+    models = {} if train.isEmpty() else fit_over_tasks(train, "symbol", list(FEATURES), list(LABELS), trees, depth, rate)
+
+    def predict(parts):
+        for pdf in parts:
+            for symbol, asked in pdf.groupby("symbol"):
+                known = asked[list(FEATURES)].notna().all(axis=1)
+                for lab in LABELS:
+                    out = asked[["symbol", "n"]].assign(label=lab, forecast=np.nan)
+                    if (symbol, lab) in models and known.any():
+                        out.loc[known, "forecast"] = models[symbol, lab].predict(asked.loc[known, list(FEATURES)].to_numpy(dtype="float64"))
+                    yield out[["symbol", "label", "n", "forecast"]]
+
+    return found.unionByName(stored.where("_ask").mapInPandas(predict, FORECAST_SCHEMA))
+
+
+def forecast_next_bar(series: DataFrame, trees: int = 100, depth: int = 3, rate: float = 0.1,
+                      max_rows_per_task: int = MAX_TREE_ROWS) -> DataFrame:
+    """Four boosted-tree forecasts of the next bar per symbol, one row per symbol."""
+    found = tree_forecasts(series, feature_rows(series).withColumn("_ask", F.col("_last")), trees, depth, rate, max_rows_per_task)
+    known = F.when(~F.isnan("forecast"), F.col("forecast"))
+    wide = found.groupBy("symbol").agg(*[F.max(F.when(F.col("label") == lab, known)).alias(lab) for lab in LABELS])
     # Every symbol has a last bar, so every symbol has groups and a row here.
-    return wide.select("symbol", *LABELS, F.coalesce(F.col("status"), F.lit("insufficient_history")).alias("status"))
+    status = F.when(F.col(LABELS[0]).isNull(), "insufficient_history").otherwise("ok")
+    return wide.select("symbol", *LABELS, status.alias("status"))
+
+
+HELD_OUT_BARS = 20
+
+
+def forecast_backtest(series: DataFrame, held_out: int = HELD_OUT_BARS, trees: int = 100, depth: int = 3, rate: float = 0.1,
+                      max_rows_per_task: int = MAX_TREE_ROWS) -> DataFrame:
+    """How far the next-bar forecasts were off on every symbol's last ``held_out`` bars, per price.
+
+    The models see only rows whose next bar comes before those bars; each held-out bar is then forecast from
+    the bar before it. ``naive_mae`` is the error of repeating the price of that bar. Where nothing could be
+    forecast, ``tested`` is 0 and the errors are NULL.
+    """
+    rows = (feature_rows(series)
+            .withColumn("_train", F.col("_train") & (F.col("n") + 1 <= F.col("_bars") - held_out))
+            .withColumn("_ask", F.col("n") >= F.col("_bars") - held_out))
+    found = tree_forecasts(series, rows, trees, depth, rate, max_rows_per_task)
+    # The last bar is asked for as well, so that every symbol has rows; it has no next bar to compare with.
+    actual = rows.where("_ask").select("symbol", "n", F.inline(F.array(*[
+        F.struct(F.lit(lab).alias("label"), F.lit(lab.removeprefix("next_")).alias("target"), F.col(lab).alias("actual"),
+                 F.col(lab.removeprefix("next_")).alias("previous")) for lab in LABELS])))
+    ok = F.col("actual").isNotNull() & F.col("forecast").isNotNull() & ~F.isnan("forecast")
+    off, naive = F.col("forecast") - F.col("actual"), F.col("previous") - F.col("actual")
+    return (found.join(actual, ["symbol", "label", "n"]).groupBy("symbol", "target")
+            .agg(F.count_if(ok).alias("tested"), F.avg(F.when(ok, F.abs(off))).alias("mae"),
+                 F.sqrt(F.avg(F.when(ok, off * off))).alias("rmse"), F.avg(F.when(ok, F.abs(naive))).alias("naive_mae")))
 
 
 ARIMA_SCHEMA = "symbol string, forecast double, status string"

@@ -107,7 +107,9 @@ def shapiro_test(series: DataFrame) -> DataFrame:
     # Each step is its own column so no sub-expression is repeated in the plan.
     # n is NULL where the test cannot run, so no formula below ever divides by zero.
     c = F.col
-    g = g.withColumn("_nn", F.when((c("n") >= 3) & (c("_vp") > 0), c("n").cast("double")))
+    # Returns that differ by rounding noise only are constant.
+    noise = 1e-10 * F.greatest(F.abs("_ret0"), F.abs("_retn0"))
+    g = g.withColumn("_nn", F.when((c("n") >= 3) & (c("_retn0") - c("_ret0") > noise), c("n").cast("double")))
     g = g.withColumn("_rsn", 1 / F.sqrt(c("_nn")))
     g = g.withColumns({"_an": _poly(SW_C1, c("_rsn")) + F.try_divide(c("__mn0"), F.sqrt(c("_M"))),
                        "_an1": _poly(SW_C2, c("_rsn")) + F.try_divide(c("__mn1"), F.sqrt(c("_M"))),
@@ -124,7 +126,8 @@ def shapiro_test(series: DataFrame) -> DataFrame:
     g = g.withColumn("_lin", F.when(c("_nn") == 3, F.lit(math.sqrt(0.5)) * c("_d1")).otherwise(
         c("_an") * c("_d1") + F.when(c("_big"), c("_an1") * c("_d2")).otherwise(F.lit(0.0))
         + F.try_divide(c("_mid"), c("_fac"))))
-    g = g.withColumn("w", F.least(F.try_divide(c("_lin") * c("_lin"), c("_vp") * c("_nn")), F.lit(1.0)))
+    # least and greatest pass over nulls, so both results say themselves where there is no test.
+    g = g.withColumn("w", F.when(c("_nn").isNotNull(), F.least(F.try_divide(c("_lin") * c("_lin"), c("_vp") * c("_nn")), F.lit(1.0))))
     g = g.withColumns({"_w1": F.log(1 - c("w")), "_small": c("_nn") <= 11, "_lnn": F.log(c("_nn")),
                        "_gamma": _poly(SW_G, c("_nn"))})
     g = g.withColumns({
@@ -139,7 +142,7 @@ def shapiro_test(series: DataFrame) -> DataFrame:
          .when(c("_nn") == 3, p3)
          .when(c("_cap"), F.lit(1e-99))
          .otherwise(finite_or_null(norm_sf_udf(c("_z")))))
-    out = g.withColumn("pvalue", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
+    out = g.withColumn("pvalue", F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))))
     return out.select("symbol", "n", "w", "pvalue")
 
 

@@ -438,6 +438,10 @@ def forecast_next_bar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_next_bar(series(spark, tables_dir))
 
 
+def forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(series(spark, tables_dir))
+
+
 def volume_scenarios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scenarios from each symbol's last bar, standing in for a next-bar forecast."""
     s = series(spark, tables_dir)

@@ -196,6 +196,14 @@ def test_shapiro_three_values_closed_form(spark):
     assert r.pvalue == pytest.approx(p, rel=1e-5)
 
 
+def test_shapiro_is_null_without_enough_different_returns(spark):
+    closes = {"FLATT": [7.0] * 30, "STEADY": _closes_from_returns([1.0] * 30), "TWORE": [1.0, 2.0, 3.0], "ONERE": [1.0, 2.0], "NONER": [1.0]}
+    s = clean.clean_series(bars_from_closes(spark, closes))
+    found = {r.symbol: r for r in stats.with_all_symbols(s, stats.shapiro_test(s)).collect()}
+    assert {k: (r.w, r.pvalue) for k, r in found.items()} == dict.fromkeys(closes, (None, None))
+    assert (found["FLATT"].n, found["TWORE"].n) == (29, 2)
+
+
 def test_shapiro_normal_quantiles_give_w_near_one(spark):
     from statistics import NormalDist
 
