@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators import clean, forecast, indicators, market, report, risk, runs, signals, stats
+from barlytics.operators import clean, curated, forecast, indicators, market, report, risk, runs, signals, stats
 from barlytics.operators.requests import report_versions, request_statuses, run_requests
-from barlytics.session import input_fingerprint, materialize, run_folder, stored
+from barlytics.session import checkpoint_root, input_fingerprint, materialize, run_folder, stored
 from barlytics.sources import bar_files
 from barlytics.sources.ingest import ingest_to_tables
 from barlytics.sources.tables import read_table, table_path
@@ -53,8 +53,17 @@ def clean_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("symbol", "ts", "n", "open", "high", "low", "close", "volume")
 
 
+def kept_folder(spark: SparkSession, name: str, tables_dir: str, *tables: str) -> str:
+    """The folder of a job that resumes: the same one as long as its input tables are the same."""
+    return f"{checkpoint_root(spark)}/barlytics/{name}/" + "-".join(
+        input_fingerprint(spark, table_path(tables_dir, t)) for t in tables)
+
+
 def upsert_price_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.upsert_bars(_bars(spark, tables_dir))
+    """Load the bars into the curated table, unless a run before this one did, and return the table."""
+    folder, bars = kept_folder(spark, "curated_bars", tables_dir, "price_bars"), _bars(spark, tables_dir)
+    curated.load_bars(bars, folder, "all")
+    return curated.curated_bars(spark, folder)
 
 
 def bar_quality_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,12 +7,11 @@ partition, so replaying a batch after a failure rewrites the same rows instead
 of adding them again, and the checkpoint makes a restarted query resume at the
 first uncommitted batch.
 
-* ``bar_upsert``: a streaming aggregation keeps, per (symbol, ts), the winning
-  version of the bar in the state store (latest ``loaded_at``, then the same
-  tie-breaks as the batch merge); each batch emits the keys it changed. The
-  curated table is the last emitted row of every key. No watermark: a bar
+* ``bar_upsert``: each batch becomes a load of the curated bars table, which merges the
+  versions of a bar when it is read. No state is kept and there is no watermark: a bar
   loaded months late still replaces its key.
-* ``run_counts``: the same pattern for run counts per (day, symbol).
+* ``run_counts``: a streaming aggregation keeps the number of runs per (day, symbol); each
+  batch writes the counts that it changed, and the last one written of a key is valid.
 * ``bar_file_ingest``: each batch validates and loads the uploaded files it
   carries; files already recorded are skipped, so a file arriving twice under
   one path is loaded once.
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlytics.operators import clean, runs, signals
+from barlytics.operators import clean, curated, runs, signals
 from barlytics.sources import ingest as ingest_mod
 
 BAR_VALUE_COLUMNS = ("open", "high", "low", "close", "volume", "source_file", "loaded_at")
@@ -72,14 +71,11 @@ def bar_upsert(spark: SparkSession, source: str, folder: str, schema: StructType
                glob: str | None = None, max_files: int | None = None) -> None:
     """Run the streaming upsert of loaded bars until the source folder is drained."""
     bars = _source(spark, source, schema, glob, max_files)
-    merged = bars.groupBy("symbol", "ts").agg(F.max(clean.winner_key()).alias("_w"))
-    out = merged.select("symbol", "ts", *[F.col(f"_w.{c}").alias(c) for c in BAR_VALUE_COLUMNS])
-    _run(out, f"{folder}/_checkpoint", lambda df, bid: _write_batch(df, f"{folder}/curated", bid), "update")
+    _run(bars, f"{folder}/_checkpoint", lambda df, bid: curated.load_bars(df, f"{folder}/curated", f"stream {bid}"))
 
 
 def curated_bars(spark: SparkSession, folder: str) -> DataFrame:
-    t = spark.read.parquet(f"{folder}/curated")
-    return latest_per_key(t, ["symbol", "ts"]).select("symbol", "ts", *BAR_VALUE_COLUMNS)
+    return curated.curated_bars(spark, f"{folder}/curated").select("symbol", "ts", *BAR_VALUE_COLUMNS)
 
 
 # ---------------------------------------------------------------- run counts
