@@ -659,3 +659,17 @@ versioned AS (SELECT *, count(*) FILTER (status = 'ok') OVER w AS made,
       FROM answered WINDOW w AS (PARTITION BY symbol ORDER BY requested_at, request_id ROWS UNBOUNDED PRECEDING))
 SELECT symbol, request_id, username, requested_at, status, CASE WHEN status = 'ok' THEN made END AS version,
        served AS served_request_id, status = 'ok' AND made = total AS is_current FROM versioned"""
+
+NIGHTLY_REPORT_REFRESH_SQL = f"""WITH {CLEAN_CTE},
+last_runs AS (
+  SELECT symbol, max(run_time) AS last_run FROM (
+    SELECT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol,
+           CASE WHEN regexp_full_match(analysis_date, '\\d{{4}}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')
+                THEN try_cast(analysis_date AS timestamp) END AS run_time
+    FROM analysis_runs WHERE status = 'ok') WHERE run_time IS NOT NULL GROUP BY symbol
+),
+latest AS (SELECT symbol, ts, max(loaded_at) AS loaded_at FROM price_bars GROUP BY symbol, ts)
+SELECT symbol, any_value(last_run) AS last_run, count(*) FILTER (loaded_at > last_run) AS changed_bars,
+       min(ts) FILTER (loaded_at > last_run) AS first_changed, max(ts) AS last_ts, arg_max(close, ts) AS close
+FROM clean JOIN last_runs USING (symbol) JOIN latest USING (symbol, ts)
+GROUP BY symbol HAVING count(*) FILTER (loaded_at > last_run) > 0"""

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators import clean, curated, forecast, indicators, market, report, risk, runs, signals, stats
-from barlytics.operators.requests import report_versions, request_statuses, run_requests
-from barlytics.session import checkpoint_root, input_fingerprint, materialize, run_folder, stored
+from barlytics.operators import (answers, clean, curated, forecast, indicators, market, refresh, report, risk, runs,
+                                 signals, stats)
+from barlytics.operators.requests import report_versions, run_requests
+from barlytics.session import code_version, input_fingerprint, kept_root, materialize, run_folder, stored
 from barlytics.sources import bar_files
 from barlytics.sources.ingest import ingest_to_tables
 from barlytics.sources.tables import read_table, table_path
@@ -55,8 +56,8 @@ def clean_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kept_folder(spark: SparkSession, name: str, tables_dir: str, *tables: str) -> str:
     """The folder of a job that resumes: the same one as long as its input tables are the same."""
-    return f"{checkpoint_root(spark)}/barlytics/{name}/" + "-".join(
-        input_fingerprint(spark, table_path(tables_dir, t)) for t in tables)
+    return f"{kept_root(spark)}/{name}/" + "-".join(
+        [code_version(), *(input_fingerprint(spark, table_path(tables_dir, t)) for t in tables)])
 
 
 def upsert_price_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,7 +329,7 @@ def validate_bar_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_bar_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_to_tables(spark, _lines(spark, tables_dir), run_folder(spark, "ingest"))
+    return ingest_to_tables(spark, _lines(spark, tables_dir), kept_folder(spark, "ingest", tables_dir, "bar_file_lines"))
 
 
 def missing_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,12 +499,28 @@ def run_analysis_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame
                         run_folder(spark, "requests"))
 
 
+def _answered(spark: SparkSession, tables_dir: str) -> str:
+    """The store of answered requests, with a report for each that could be answered."""
+    folder = kept_folder(spark, "answers", tables_dir, "analysis_requests", "bar_file_lines")
+    answers.answer_requests(read_table(spark, tables_dir, "analysis_requests"), _lines(spark, tables_dir), folder)
+    return folder
+
+
+def requested_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request with the figures of its own report."""
+    return answers.requested_reports(spark, _answered(spark, tables_dir))
+
+
 def symbol_report_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every run of the request batch with its report version, stored per symbol for audits."""
-    folder = run_folder(spark, "report_history")
-    answers = request_statuses(read_table(spark, tables_dir, "analysis_requests"), _lines(spark, tables_dir),
-                               f"{folder}/reports")
-    return materialize(report_versions(answers), f"{folder}/versions")
+    """Every request with the version of its symbol's report that it made, and the one served after it."""
+    return report_versions(answers.answered_requests(spark, _answered(spark, tables_dir)))
+
+
+def nightly_report_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the reports of symbols whose bars changed since their last run; the symbols, with what changed."""
+    folder = kept_folder(spark, "refreshed_reports", tables_dir, "price_bars", "analysis_runs")
+    refresh.refresh_reports(_bars(spark, tables_dir), series(spark, tables_dir), read_table(spark, tables_dir, "analysis_runs"), folder)
+    return refresh.refreshed_symbols(spark, folder)
 
 
 # ---------------------------------------------------------------- across symbols
@@ -540,25 +557,25 @@ def _stream_args(spark: SparkSession, tables_dir: str, name: str) -> dict:
 
 def stream_bar_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the loaded bars through the upsert and return the curated table."""
-    folder = run_folder(spark, "stream_bar_upsert")
+    folder = kept_folder(spark, "stream_bar_upsert", tables_dir, "price_bars")
     sj.bar_upsert(spark, folder=folder, **_stream_args(spark, tables_dir, "price_bars"))
     return sj.curated_bars(spark, folder)
 
 
 def stream_bar_file_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the uploaded files through validation and loading; return the loaded bars."""
-    folder = run_folder(spark, "stream_bar_file_ingest")
+    folder = kept_folder(spark, "stream_bar_file_ingest", tables_dir, "bar_file_lines")
     sj.bar_file_ingest(spark, folder=folder, **_stream_args(spark, tables_dir, "bar_file_lines"))
     return sj.ingested_bars(spark, folder)
 
 
 def stream_run_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_run_counts")
+    folder = kept_folder(spark, "stream_run_counts", tables_dir, "analysis_runs")
     sj.run_counts(spark, folder=folder, **_stream_args(spark, tables_dir, "analysis_runs"))
     return sj.current_run_counts(spark, folder)
 
 
 def stream_latest_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_latest_snapshot")
+    folder = kept_folder(spark, "stream_latest_snapshot", tables_dir, "price_bars")
     sj.latest_snapshot(spark, folder=folder, **_stream_args(spark, tables_dir, "price_bars"))
     return sj.current_snapshot(spark, folder)

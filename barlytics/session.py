@@ -8,7 +8,11 @@ coalescing) and Arrow for the few grouped Python passes.
 
 from __future__ import annotations
 
+import hashlib
+import pkgutil
 import uuid
+from functools import cache
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +62,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def kept_root(spark: SparkSession) -> str:
+    """The folder for tables that later sessions go on with, in the shared checkpoint folder."""
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{d.rstrip('/') if d else checkpoint_root(spark)}/barlytics"
+
+
+@cache
+def code_version() -> str:
+    """Digest of the library's source. Tables kept from another version of it are left alone and built anew."""
+    import barlytics
+
+    digest = hashlib.sha256()
+    for part in ("functions", "operators", "sources", "streaming"):
+        for module in pkgutil.iter_modules([f"{p}/{part}" for p in barlytics.__path__], f"barlytics.{part}."):
+            digest.update((find_spec(module.name).loader.get_source(module.name) or "").encode())
+    return digest.hexdigest()[:12]
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/barlytics/{name}-{uuid.uuid4().hex[:12]}"
@@ -84,8 +106,6 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     Changes whenever the input is rewritten or appended to, so derived tables
     keyed by it are rebuilt exactly when their input changes.
     """
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -99,13 +119,13 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def stored(spark: SparkSession, name: str, key: str, build) -> DataFrame:
-    """Read the table ``name`` for ``key`` from the shared folder, building it once if absent.
+    """Read the table ``name`` for ``key`` from the shared folder, building it once per version of the code if absent.
 
     ``build`` returns the DataFrame to store. The table is complete once
     Spark's commit marker (``_SUCCESS``) exists; an interrupted write is
     simply rebuilt.
     """
-    path = f"{checkpoint_root(spark)}/barlytics/{name}/{key}"
+    path = f"{checkpoint_root(spark)}/barlytics/{name}/{key}-{code_version()}"
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")

@@ -23,7 +23,7 @@ KEYS = {
     "key_findings": ["symbol", "position"], "stream_run_counts": ["day", "symbol"],
     "stream_bar_file_ingest": ["file_path", "ts"],
     "intraday_index_bars": ["scale", "ts"], "market_breadth": ["day"], "signal_outcomes": ["signal", "horizon"],
-    "symbol_report_history": ["request_id"],
+    "symbol_report_history": ["request_id"], "nightly_report_refresh": ["symbol"],
 }
 NAMES = sorted(n[:-4].lower() for n in dir(Q) if n.endswith("_SQL"))
 
