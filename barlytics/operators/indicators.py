@@ -5,17 +5,17 @@ halo bars from the neighbouring chunks (``operators.series.chunked``), so a
 symbol of any length is spread over many tasks while every value equals the
 whole-series definition. Warm-up rules use the global bar number ``n``.
 
-Only the exponential averages are recursive; they run in one grouped pandas
-pass per chunk. Inside a chunk the recursion starts at the first halo bar; the
-halo for these columns is long enough (``EMA_HALO`` bars) that the weight of
-the starting value, (1 - a) ** EMA_HALO, is far below double precision, so the
-result matches the recursion from bar 1. Series shorter than a chunk start at
-bar 1 and are computed exactly.
+Only the exponential averages are recursive; they run in one Arrow pass over the
+same chunks. A chunk turns the averages before it into those at its end by a linear
+step that doesn't depend on them, so the steps of all chunks are found side by side,
+chained in a table with a row per chunk, and every chunk then starts from exact values.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,6 @@ from barlytics.functions.columns import above
 from barlytics.operators.series import DEFAULT_CHUNK_ROWS, chunk_window, chunked, spread, trailing
 
 WINDOW_HALO = 201      # longest bounded frame (200-bar average) plus the previous bar
-EMA_HALO = 12_000      # (25/27) ** 12000 underflows double precision
 MA_WINDOWS = (20, 50, 200)
 RSI_PERIODS = 14
 VOL_WINDOW = 20
@@ -88,28 +87,81 @@ def bounded_indicators(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     return df.where("_own").drop("_d", "_bb_sd")
 
 
-EMA_SCHEMA = ("symbol string, _part long, n long, ts timestamp_ntz, "
-              "ema12 double, ema26 double, macd double, signal double")
+AVERAGES = ("ema12", "ema26", "signal")
+CHUNK_STEP = "symbol string, _part long, bars long, " + ", ".join(f"{c} double" for c in AVERAGES)
 
 
-def _ema_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("n")
-    close = pdf["close"].astype("float64")
-    e12 = close.ewm(span=EMA_FAST, adjust=False).mean()
-    e26 = close.ewm(span=EMA_SLOW, adjust=False).mean()
-    macd = e12 - e26
-    signal = macd.ewm(span=EMA_SIGNAL, adjust=False).mean()
-    out = pd.DataFrame({"symbol": pdf["symbol"], "_part": pdf["_part"], "n": pdf["n"], "ts": pdf["ts"],
-                        "ema12": e12, "ema26": e26, "macd": macd, "signal": signal})
-    return out[pdf["_own"].to_numpy()]
+def exponential_averages(close: np.ndarray, before: tuple[float, ...] | None = None) -> dict[str, np.ndarray]:
+    """ema12, ema26, macd and its signal line per bar, from the three averages on the bar before, if there is one."""
+    def mean(x: np.ndarray, span: int, start: float | None) -> np.ndarray:
+        x = x if start is None else np.concatenate(([start], x))
+        return pd.Series(x).ewm(span=span, adjust=False).mean().to_numpy()[len(x) - len(close):]
 
+    fast, slow, line = before or (None, None, None)
+    ema12, ema26 = mean(close, EMA_FAST, fast), mean(close, EMA_SLOW, slow)
+    return {"ema12": ema12, "ema26": ema26, "macd": ema12 - ema26, "signal": mean(ema12 - ema26, EMA_SIGNAL, line)}
 
-def ema_indicators(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                   back: int = EMA_HALO) -> DataFrame:
-    """EMA12, EMA26, MACD and its signal line per bar (keys symbol, _part, n)."""
-    df = chunked(series.select("symbol", "n", "ts", "close", "_bars"), back=back, chunk_rows=chunk_rows)
-    return (spread(df.select("symbol", "_part", "n", "ts", "close", "_own"), ["symbol", "_part"])
-            .groupBy("symbol", "_part").applyInPandas(_ema_chunk, EMA_SCHEMA))
+
+def _weights() -> np.ndarray:
+    """What one bar leaves of the three averages before it: the same for every close."""
+    a, b, c = (2 / (span + 1) for span in (EMA_FAST, EMA_SLOW, EMA_SIGNAL))
+    return np.array([[1 - a, 0, 0], [0, 1 - b, 0], [c * (1 - a), -c * (1 - b), 1 - c]])
+
+
+def averages_before(chunks: DataFrame) -> DataFrame:
+    """The averages on the bar before each chunk but the first, for series of several chunks (symbol, _part, n, close)."""
+    def step(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("n")
+        found = exponential_averages(pdf["close"].to_numpy("float64"), (0.0, 0.0, 0.0) if pdf["_part"].iloc[0] else None)
+        return pdf[["symbol", "_part"]].tail(1).assign(bars=len(pdf), **{c: found[c][-1] for c in AVERAGES})
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_part")
+        state, states = np.zeros(3), []
+        for bars, step_ in zip(pdf["bars"], pdf[list(AVERAGES)].to_numpy()):
+            states.append(state)
+            state = np.linalg.matrix_power(_weights(), bars) @ state + step_
+        return pdf.assign(**dict(zip(AVERAGES, np.array(states).T)))[1:]
+
+    steps = spread(chunks, ["symbol", "_part"]).groupBy("symbol", "_part").applyInPandas(step, CHUNK_STEP)
+    return steps.groupBy("symbol").applyInPandas(chain, CHUNK_STEP).select(
+        "symbol", "_part", F.array(*AVERAGES).alias("_before"))
+
+
+def with_averages(series: DataFrame, chunks: DataFrame, keep: list[str], chunk_rows: int) -> DataFrame:
+    """The columns ``keep`` of ``chunks`` (bars of ``series`` with ``_part``) and the exponential averages of every bar.
+
+    Where ``chunks`` is dealt by (symbol, _part) already, nothing is shuffled.
+    """
+    before = F.lit(None).cast("array<double>")
+    if series.where(F.col("_bars") > chunk_rows).isEmpty():
+        chunks = chunks.withColumn("_before", before)
+    else:
+        long = with_chunks(series.where(F.col("_bars") > chunk_rows), chunk_rows)
+        chunks = chunks.join(averages_before(long.select("symbol", "_part", "n", "close")), ["symbol", "_part"], "left")
+
+    def add(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n")
+        found = exponential_averages(table.column("close").to_numpy(), table.column("_before")[0].as_py())
+        table = table.select(keep)
+        for name, values in found.items():
+            table = table.append_column(name, pa.array(values))
+        return table
+
+    kept = chunks.select("symbol", "_part", "n", "close", "_before", *[c for c in keep if c not in ("symbol", "_part", "n", "close")])
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.select(*keep).schema] +
+                       [f"{c} double" for c in ("ema12", "ema26", "macd", "signal")])
+    return kept.groupBy("symbol", "_part").applyInArrow(add, schema)
+
+
+def with_chunks(series: DataFrame, chunk_rows: int) -> DataFrame:
+    return series.withColumn("_part", F.floor((F.col("n") - 1) / chunk_rows).cast("long"))
+
+
+def ema_indicators(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """EMA12, EMA26, MACD and its signal line per bar."""
+    chunks = spread(with_chunks(series.select("symbol", "n", "ts", "close"), chunk_rows), ["symbol", "_part"])
+    return with_averages(series, chunks, ["symbol", "ts"], chunk_rows)
 
 
 INDICATOR_COLUMNS = (
@@ -123,15 +175,12 @@ def indicators(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                keep: tuple[str, ...] = ()) -> DataFrame:
     """All seventeen derived columns per bar, plus the bar's own values.
 
-    One chunked pass computes both the bounded windows and the recursive
-    averages; ``keep`` adds internal columns such as ``n`` or the next-bar
-    labels for downstream steps.
+    Bars are shuffled once; the windows and the recursive averages work on the same chunks.
+    ``keep`` adds internal columns such as ``n`` or the next-bar labels for downstream steps.
     """
-    back = max(WINDOW_HALO, EMA_HALO)
-    bounded = bounded_indicators(series, chunk_rows=chunk_rows, back=back)
-    ema = ema_indicators(series, chunk_rows=chunk_rows, back=back)
-    joined = bounded.join(ema.drop("ts", "ema12", "ema26"), ["symbol", "_part", "n"])
-    return joined.select(*INDICATOR_COLUMNS, *keep)
+    bounded = bounded_indicators(series, chunk_rows=chunk_rows)
+    ready = [c for c in INDICATOR_COLUMNS if c not in ("macd", "signal")]
+    return with_averages(series, bounded, [*ready, *keep], chunk_rows).select(*INDICATOR_COLUMNS, *keep)
 
 
 def ema(series: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
