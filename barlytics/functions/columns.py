@@ -51,6 +51,11 @@ def epoch_seconds_to_ntz(c: str | Column) -> Column:
     return F.timestamp_add("SECOND", col(c), _epoch())
 
 
+def from_epoch_micros(c: str | Column) -> Column:
+    """Zone-less UTC timestamp from whole epoch microseconds."""
+    return F.timestamp_add("MICROSECOND", col(c), _epoch())
+
+
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both sides are non-null.
 

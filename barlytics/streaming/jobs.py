@@ -15,10 +15,9 @@ first uncommitted batch.
 * ``bar_file_ingest``: each batch validates and loads the uploaded files it
   carries; files already recorded are skipped, so a file arriving twice under
   one path is loaded once.
-* ``latest_snapshot``: each batch appends its bars to a log partitioned by a
-  hash bucket of the symbol and recomputes the market snapshot of the symbols
-  it touched from their buckets only; symbols that became unusable get a
-  removal marker.
+* ``latest_snapshot``: the stream's state holds what decides about a late or revised bar;
+  each batch works out the snapshots of the symbols that it touched from one short row per
+  month of theirs. Symbols that became unusable get a removal marker.
 """
 
 from __future__ import annotations
@@ -29,8 +28,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlytics.operators import clean, curated, runs, signals
+from barlytics.functions.columns import from_epoch_micros
+from barlytics.operators import curated, runs, signals
+from barlytics.session import RECOMMENDED_CONF
 from barlytics.sources import ingest as ingest_mod
+from barlytics.sources.store import Store
+from barlytics.streaming import tails
 
 BAR_VALUE_COLUMNS = ("open", "high", "low", "close", "volume", "source_file", "loaded_at")
 
@@ -45,11 +48,8 @@ def _source(spark: SparkSession, folder: str, schema: StructType, glob: str | No
     return r.parquet(folder)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{path}/batch={batch_id}")
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -117,40 +117,49 @@ def ingested_status(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- live snapshot
 
 SNAPSHOT_COLUMNS = ("symbol", "ts", "close", "ma20", "ma50", "rsi", "volatility", "momentum", "trend", "rsi_zone")
-SYMBOL_BUCKETS = 64   # hash buckets of the bar log, so a batch re-reads only its symbols' buckets
 
 
-def _bucket(c: str = "symbol") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(SYMBOL_BUCKETS)).cast("int")
+def tail_series(months: DataFrame) -> DataFrame:
+    """The last bars of every usable symbol, numbered as in its clean series, from its months' tails."""
+    whole, newest = Window.partitionBy("symbol"), Window.partitionBy("symbol").orderBy(F.col("t").desc())
+    totals = months.withColumns({c: F.sum(c).over(whole) for c in ("bars", "bad", "without_volume")})
+    usable = totals.where((F.col("bad") == 0) & F.col("without_volume").isin(F.lit(0), F.col("bars")))
+    bars = (usable.select("symbol", "bars", F.inline(F.arrays_zip(F.col("times").alias("t"), F.col("closes").alias("close"))))
+            .withColumn("back", F.row_number().over(newest)).where(F.col("back") <= tails.TAIL))
+    return bars.select("symbol", from_epoch_micros(F.col("t")).alias("ts"), "close", F.col("bars").alias("_bars"),
+                       (F.col("bars") - F.col("back") + 1).alias("n"), F.lead("close").over(newest).alias("_prev_close"))
+
+
+def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the latest micro-batch for each key."""
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "micro_batch").alias("row")).select("row.*")
 
 
 def latest_snapshot(spark: SparkSession, source: str, folder: str, schema: StructType,
                     glob: str | None = None, max_files: int | None = None) -> None:
     """Keep every symbol's market snapshot current as bars arrive."""
-    bars = _source(spark, source, schema, glob, max_files)
-    log_path, snap_path = f"{folder}/bars", f"{folder}/snapshots"
-
     def handle(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
-        _write_batch(df.withColumn("_sb", _bucket()), log_path, batch_id, ["_sb"])
-        touched = df.select("symbol").distinct()
-        # At most SYMBOL_BUCKETS numbers reach the driver; they prune the log to the touched buckets.
-        buckets = [r[0] for r in touched.select(_bucket()).distinct().collect()]
-        history = (s.read.parquet(log_path).where(F.col("_sb").isin(buckets))
-                   .join(touched, "symbol", "left_semi").drop("batch", "_sb"))
-        series = clean.clean_series(history)
-        snap = signals.market_snapshot(signals.latest_snapshot(series))
-        # Symbols touched in this batch that are no longer usable get a removal marker.
-        gone = touched.join(snap.select("symbol"), "symbol", "left_anti")
-        marker = gone.select("symbol", *[F.lit(None).alias(c) for c in SNAPSHOT_COLUMNS[1:]],
-                             F.lit(True).alias("_removed"))
-        rows = snap.withColumn("_removed", F.lit(False))
-        out = rows.unionByName(marker, allowMissingColumns=True)
-        _write_batch(out, snap_path, batch_id)
-
-    _run(bars, f"{folder}/_checkpoint", handle)
+        s, load = df.sparkSession, f"stream {batch_id}"
+        months, snapshots = Store(s, f"{folder}/months"), Store(s, f"{folder}/snapshots")
+        if not months.add(load, {"months": df.withColumn("micro_batch", F.lit(batch_id))}):
+            df.write.format("noop").mode("overwrite").save()     # a repeated batch still has to bring the state up to date
+        months.merge("months", lambda rows: latest_rows(rows, ["symbol", "month"]))
+        known = latest_rows(months.read("months"), ["symbol", "month"])
+        touched = months.read("months").where(F.col("micro_batch") == batch_id).select("symbol").distinct()
+        snap = signals.market_snapshot(signals.latest_snapshot(tail_series(known.join(touched, "symbol", "left_semi"))))
+        # A touched symbol without a snapshot is no longer usable.
+        rows = touched.join(snap.withColumn("usable", F.lit(True)), "symbol", "left").withColumn("micro_batch", F.lit(batch_id))
+        snapshots.add(load, {"snapshots": rows})
+        snapshots.merge("snapshots", lambda rows: latest_rows(rows, ["symbol"]))
+
+    state_store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(state_store)
+    spark.conf.set(state_store, RECOMMENDED_CONF[state_store])
+    try:
+        _run(tails.series_tails(_source(spark, source, schema, glob, max_files)), f"{folder}/_checkpoint", handle, "update")
+    finally:
+        spark.conf.set(state_store, before)
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    t = latest_per_key(spark.read.parquet(f"{folder}/snapshots"), ["symbol"])
-    return t.where(~F.col("_removed")).select(*SNAPSHOT_COLUMNS)
+    return latest_rows(Store(spark, f"{folder}/snapshots").read("snapshots"), ["symbol"]).where("usable").select(*SNAPSHOT_COLUMNS)

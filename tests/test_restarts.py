@@ -76,6 +76,22 @@ def test_live_snapshot_matches_batch_snapshot(spark, sf001, tmp_path):
         assert abs((g[r.symbol].ma20 or 0) - (r.ma20 or 0)) < 1e-9
 
 
+def test_live_snapshot_takes_late_and_revised_bars_in_any_order(spark, odd, tmp_path):
+    pb = read_table(spark, odd, "price_bars")
+    src, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for i, part in enumerate(pb.randomSplit([1.0] * 4, seed=2)):
+        part.coalesce(1).write.mode("append").parquet(src)
+        if i in (0, 2, 3):                                   # the job stops and starts again between files
+            sj.latest_snapshot(spark, src, out, pb.schema, max_files=1)
+    got = {r.symbol: r for r in sj.current_snapshot(spark, out).collect()}
+    want = {r.symbol: r for r in signals.market_snapshot(signals.latest_snapshot(clean.clean_series(pb))).collect()}
+    assert set(got) == set(want) and want
+    for symbol, r in want.items():
+        assert (got[symbol].ts, got[symbol].trend, got[symbol].rsi_zone) == (r.ts, r.trend, r.rsi_zone)
+        for c in ("close", "ma20", "ma50", "rsi", "volatility", "momentum"):
+            assert (got[symbol][c] is None) == (r[c] is None) and abs((got[symbol][c] or 0) - (r[c] or 0)) < 1e-9
+
+
 def test_file_ingest_loads_each_file_once(spark, tmp_path):
     # made-up uploads; the second batch repeats one file under the same path
     first = lines_df(spark, {"u/A.csv": ["time,open,high,low,close,Volume", "1700000000,1,2,0.5,1.5,10"],
