@@ -1,8 +1,9 @@
 """The curated bars table: one row per (symbol, ts), whatever was loaded in whatever order.
 
-Loads only add rows; nothing is looked up or rewritten while loading. The table keeps the distinct versions
-of every bar and picks the winner when it is read. The winner is a maximum under a total order and repeats
-count once, so any split into loads, and any repetition of a load, gives the same table.
+Loads only add rows; nothing is looked up, shuffled or rewritten while loading. The table keeps the versions
+of every bar, drops repeats when loads are merged, and picks the winner when it is read. The winner is a
+maximum under a total order and repeats count once, so any split into loads, and any repetition of a load,
+gives the same table.
 """
 
 from __future__ import annotations
@@ -16,9 +17,8 @@ from barlytics.sources.store import Store
 def load_bars(bars: DataFrame, folder: str, load: str) -> bool:
     """Add loaded bars to the table in ``folder``. False if ``load``, the name of the load, is there already."""
     store = Store(bars.sparkSession, folder)
-    distinct = lambda rows: rows.select(*LOAD_COLUMNS).distinct()
-    added = store.add(load, {"versions": distinct(bars)})
-    store.merge("versions", distinct)
+    added = store.add(load, {"versions": bars.select(*LOAD_COLUMNS)})
+    store.merge("versions", lambda rows: rows.distinct())
     return added
 
 
