@@ -159,8 +159,7 @@ def analysis_report(series: DataFrame, profile: str = "full") -> DataFrame:
                      .otherwise(F.lit("normal"))),
             _num("tests", 6, "shapiro_pvalue", "shapiro_pvalue", "%.4f"),
             _num("tests", 7, "autocorr", "autocorr", "%.4f"),
-            _verdict("tests", 8, "autocorr_strength", F.when(F.abs(F.col("autocorr")) > 0.7, F.lit("strong"))
-                     .when(F.abs(F.col("autocorr")) > 0.3, F.lit("moderate")).otherwise(F.lit("weak"))),
+            _verdict("tests", 8, "autocorr_strength", signals.autocorr_strength_expr(F.col("autocorr"))),
             _num("tests", 9, "arima_forecast", "arima_forecast", "%.2f TL"),
             _verdict("tests", 10, "arima_status", F.col("arima_status")),
             _num("risk", 1, "var95", "var95", "%.2f%%"),
@@ -168,17 +167,10 @@ def analysis_report(series: DataFrame, profile: str = "full") -> DataFrame:
             _num("risk", 3, "sharpe", "sharpe"),
             _verdict("risk", 4, "sharpe_grade", signals.sharpe_grade_expr(F.col("sharpe"))),
             _num("risk", 5, "max_drawdown", "max_drawdown", "%.2f%%", 100.0),
-            _verdict("risk", 6, "drawdown_grade", F.when(F.abs(F.col("max_drawdown")) > 0.3, F.lit("high"))
-                     .when(F.abs(F.col("max_drawdown")) > 0.15, F.lit("medium")).otherwise(F.lit("low"))),
+            _verdict("risk", 6, "drawdown_grade", signals.drawdown_grade_expr(F.col("max_drawdown"))),
             _verdict("risk", 7, "volatility_band", band),
-            _verdict("risk", 8, "risk_level",
-                     F.when(F.coalesce(F.col("annual_volatility") > 30, F.lit(False))
-                            | F.coalesce(F.abs(F.col("sharpe")) > 2, F.lit(False)), F.lit("high"))
-                     .when(F.coalesce(F.col("annual_volatility") > 20, F.lit(False))
-                           | F.coalesce(F.abs(F.col("sharpe")) > 1, F.lit(False)), F.lit("medium"))
-                     .otherwise(F.lit("low"))),
-            _verdict("risk", 9, "performance_grade", F.when(F.col("sharpe") > 1, F.lit("strong"))
-                     .when(F.col("sharpe") < 0, F.lit("weak")).otherwise(F.lit("medium"))),
+            _verdict("risk", 8, "risk_level", signals.risk_level_expr(F.col("annual_volatility"), F.col("sharpe"))),
+            _verdict("risk", 9, "performance_grade", signals.performance_grade_expr(F.col("sharpe"))),
         ]
         for i, r in enumerate(risk.FIB_RATIOS):
             lvl = F.col("min_low") + F.lit(r) * (F.col("max_high") - F.col("min_low"))
@@ -193,7 +185,7 @@ def analysis_report(series: DataFrame, profile: str = "full") -> DataFrame:
              F.when(F.col("cyclical"), F.lit("cyclical")).otherwise(F.lit("not_cyclical"))),
             ("rsi", F.col("rsi"), zone),
             ("volatility", F.col("annual_volatility"),
-             F.when(F.coalesce(F.col("annual_volatility") > 30, F.lit(False)), F.lit("above_market"))
+             F.when(signals.surely_above(F.col("annual_volatility"), 30), F.lit("above_market"))
              .otherwise(F.lit("below_market"))),
             ("normality", p, F.when(F.coalesce(p > 0.05, F.lit(False)), F.lit("reliable")).otherwise(F.lit("caution"))),
             ("var95", F.col("var95"), None),
@@ -201,7 +193,7 @@ def analysis_report(series: DataFrame, profile: str = "full") -> DataFrame:
         ]
         for i, (t, v, verdict) in enumerate(findings):
             rows.append(_row("findings", i + 1, t, v, verdict))
-        strong = F.coalesce(F.col("strength") > 20, F.lit(False))
+        strong = signals.surely_above(F.col("strength"), 20)
         rows += [
             _verdict("recommendations", 1, "stance",
                      F.when(strong, F.concat(F.lit("strong_"), F.col("period_trend"))).otherwise(F.col("period_trend"))),

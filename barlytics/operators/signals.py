@@ -115,10 +115,13 @@ def normality_verdict(k2: DataFrame) -> DataFrame:
     return k2.select("symbol", "pvalue", verdict.alias("verdict"), reliability.alias("reliability"))
 
 
+def autocorr_strength_expr(autocorr: F.Column) -> F.Column:
+    a = F.abs(autocorr)
+    return F.when(above(a, 0.7), F.lit("strong")).when(above(a, 0.3), F.lit("moderate")).otherwise(F.lit("weak"))
+
+
 def autocorr_strength(ac: DataFrame) -> DataFrame:
-    a = F.abs(F.col("autocorr"))
-    s = F.when(above(a, 0.7), F.lit("strong")).when(above(a, 0.3), F.lit("moderate")).otherwise(F.lit("weak"))
-    return ac.select("symbol", "autocorr", s.alias("strength"))
+    return ac.select("symbol", "autocorr", autocorr_strength_expr(F.col("autocorr")).alias("strength"))
 
 
 def sharpe_grade_expr(sharpe: F.Column) -> F.Column:
@@ -130,10 +133,13 @@ def sharpe_grade(sh: DataFrame) -> DataFrame:
     return sh.select("symbol", "sharpe", sharpe_grade_expr(F.col("sharpe")).alias("grade"))
 
 
+def drawdown_grade_expr(max_drawdown: F.Column) -> F.Column:
+    a = F.abs(max_drawdown)
+    return F.when(above(a, 0.3), F.lit("high")).when(above(a, 0.15), F.lit("medium")).otherwise(F.lit("low"))
+
+
 def drawdown_grade(md: DataFrame) -> DataFrame:
-    a = F.abs(F.col("max_drawdown"))
-    g = F.when(above(a, 0.3), F.lit("high")).when(above(a, 0.15), F.lit("medium")).otherwise(F.lit("low"))
-    return md.select("symbol", "max_drawdown", g.alias("grade"))
+    return md.select("symbol", "max_drawdown", drawdown_grade_expr(F.col("max_drawdown")).alias("grade"))
 
 
 def band_expr(av: F.Column) -> F.Column:
@@ -153,20 +159,28 @@ def volatility_band(av: DataFrame) -> DataFrame:
                      position_expr(band).alias("position"))
 
 
+def surely_above(x: F.Column, limit: float) -> F.Column:
+    """Whether ``x`` is above the limit; a NULL isn't."""
+    return F.coalesce(above(x, limit), F.lit(False))
+
+
+def risk_level_expr(annual_volatility: F.Column, sharpe: F.Column) -> F.Column:
+    v, s = annual_volatility, F.abs(sharpe)
+    return (F.when(surely_above(v, 30) | surely_above(s, 2), F.lit("high"))
+            .when(surely_above(v, 20) | surely_above(s, 1), F.lit("medium")).otherwise(F.lit("low")))
+
+
 def risk_level(av_sharpe: DataFrame) -> DataFrame:
-    v = F.col("annual_volatility")
-    s = F.abs(F.col("sharpe"))
-    # A NULL input makes only its own comparison false.
-    lvl = (F.when(F.coalesce(above(v, 30), F.lit(False)) | F.coalesce(above(s, 2), F.lit(False)), F.lit("high"))
-           .when(F.coalesce(above(v, 20), F.lit(False)) | F.coalesce(above(s, 1), F.lit(False)), F.lit("medium"))
-           .otherwise(F.lit("low")))
-    return av_sharpe.select("symbol", "annual_volatility", "sharpe", lvl.alias("level"))
+    level = risk_level_expr(F.col("annual_volatility"), F.col("sharpe"))
+    return av_sharpe.select("symbol", "annual_volatility", "sharpe", level.alias("level"))
+
+
+def performance_grade_expr(sharpe: F.Column) -> F.Column:
+    return F.when(above(sharpe, 1), F.lit("strong")).when(below(sharpe, 0), F.lit("weak")).otherwise(F.lit("medium"))
 
 
 def performance_grade(sh: DataFrame) -> DataFrame:
-    s = F.col("sharpe")
-    g = F.when(above(s, 1), F.lit("strong")).when(below(s, 0), F.lit("weak")).otherwise(F.lit("medium"))
-    return sh.select("symbol", "sharpe", g.alias("grade"))
+    return sh.select("symbol", "sharpe", performance_grade_expr(F.col("sharpe")).alias("grade"))
 
 
 def recommendations(inputs: DataFrame) -> DataFrame:

@@ -45,6 +45,11 @@ def test_report_values_equal_component_queries(series, full):
         assert rep[(r.symbol, "snapshot", "trend")].text == r.trend
         assert rep[(r.symbol, "snapshot", "rsi_zone")].text == r.rsi_zone
         assert rep[(r.symbol, "snapshot", "close")].text == f"{r.close:.2f} TL"
+    wide = risk.risk_summary(series).join(risk.annual_volatility(series).select("symbol", "annual_volatility"), "symbol")
+    for rule, metric, column in ((signals.risk_level, "risk_level", "level"), (signals.drawdown_grade, "drawdown_grade", "grade"),
+                                 (signals.performance_grade, "performance_grade", "grade")):
+        for r in rule(wide).collect():
+            assert rep[(r.symbol, "risk", metric)].text == r[column]
     for r in risk.fibonacci_levels(risk.price_extremes(series)).collect():
         key = (r.symbol, "fibonacci", f"level_{r.ratio:g}")
         assert rep[key].value == pytest.approx(r.level)
