@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.tables import keep_rows, store, texts_of
-from barlytics.llm.textbytes import (ALPHANUMERIC, running_byte_hash, running_hash, sequence_hash, text_runs,
-                                     window_hash, word_spans)
+from barlytics.llm.textbytes import ALPHANUMERIC, byte_hash, running_hash, sequence_hash, text_runs, window_hash, word_spans
 
 #: Consecutive words that make a shared passage.
 SPAN = 13
@@ -56,7 +55,7 @@ class Benchmark:
         marks, windows, owners, lengths = [], [], [], []
         for first, _, data, offsets in text_runs(texts):
             starts, ends, at = word_spans(data, offsets, ALPHANUMERIC)
-            words = window_hash(running_byte_hash(data, fold_case=True), starts, ends)
+            words = byte_hash(data, starts, ends, fold_case=True)
             for row in range(len(offsets) - 1):
                 own = words[at[row]:at[row + 1]]
                 if not len(own):
@@ -107,7 +106,7 @@ def _in_sorted(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 def _mark(benchmark: Benchmark, rows_of: pa.Array, ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     for first, end, data, offsets in text_runs(texts):
         starts, ends, at = word_spans(data, offsets, ALPHANUMERIC)
-        words = window_hash(running_byte_hash(data, fold_case=True), starts, ends)
+        words = byte_hash(data, starts, ends, fold_case=True)
         spans: list[list[tuple[int, int]]] = [[] for _ in range(end - first)]
         items: list[set[int]] = [set() for _ in range(end - first)]
         for found, length, low, high in benchmark.occurrences(words):

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.tables import store
-from barlytics.llm.textbytes import NOT_SPACE, mix, running_byte_hash, text_runs, window_hash, word_spans
+from barlytics.llm.textbytes import NOT_SPACE, byte_hash, mix, text_runs, word_spans
 
 RUN_BYTES = 4 << 20
 #: Entries of a task that adds up counts, about 100 bytes each.
@@ -63,7 +63,7 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin, size, parts, lengths = 0, 0, [], []
         for _, end, data, offsets in text_runs(batch.column("text")):
             starts, stops, at = word_spans(data, offsets, NOT_SPACE)
-            parts.append(np.insert(window_hash(running_byte_hash(data, fold_case=True), starts, stops), at[1:], END))
+            parts.append(np.insert(byte_hash(data, starts, stops, fold_case=True), at[1:], END))
             lengths.append(np.diff(at) + 1)
             size += len(data)
             if size >= RUN_BYTES or end == batch.num_rows:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barlytics.llm.tables import texts_of
-from barlytics.llm.textbytes import ALPHANUMERIC, running_byte_hash, sequence_hash, text_runs, window_hash, word_spans
+from barlytics.llm.textbytes import ALPHANUMERIC, byte_hash, sequence_hash, text_runs, word_spans
 
 #: Usual wordings of short notices by SPDX identifier. Full texts and headers are in ``license_texts``.
 NOTICES = {
@@ -41,7 +41,7 @@ _SCHEMA = "id long, notices array<struct<license:string,likeness:double,start:in
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     starts, ends, at = word_spans(data, offsets, ALPHANUMERIC)
-    return starts, ends, at, window_hash(running_byte_hash(data, fold_case=True), starts, ends)
+    return starts, ends, at, byte_hash(data, starts, ends, fold_case=True)
 
 
 def known_notices() -> dict[str, list[str]]:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 import numpy as np
 import sentencepiece
 
-from barlytics.llm.textbytes import running_byte_hash, window_hash
+from barlytics.llm.textbytes import byte_hash
 
 SPACE_MARK = "▁"
 #: Distinct words that a task remembers, about 150 bytes each; beyond that it starts anew.
@@ -84,7 +84,7 @@ class WordEncoder:
         own = starts + (data[starts] == 0x20)
         first = at_text[:-1][at_text[:-1] < at_text[1:]]
         own[first] = starts[first]
-        keys, at, inverse = np.unique(window_hash(running_byte_hash(data), own, ends), return_index=True, return_inverse=True)
+        keys, at, inverse = np.unique(byte_hash(data, own, ends), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED_WORDS:
             self.forget()
         keys = keys.tolist()

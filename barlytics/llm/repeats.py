@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.tables import store, texts_of
-from barlytics.llm.textbytes import running_byte_hash, text_runs, window_hash
+from barlytics.llm.textbytes import byte_hash, running_byte_hash, text_runs, window_hash
 
 SPAN = 400
 GRAM = 100
@@ -88,7 +88,7 @@ class Windows:
         self.low, self.high, self.anchors = self.low[alive], self.high[alive], self.anchors[alive]
 
     def _stretches(self) -> np.ndarray:
-        return window_hash(self.sums, self.low, self.high - 1 + self.span)
+        return byte_hash(self.data, self.low, self.high - 1 + self.span, sums=self.sums)
 
     def ask_stretches(self) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(self._stretches(), return_counts=True)

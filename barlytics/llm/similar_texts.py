@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barlytics.llm.components import components
 from barlytics.llm.tables import keep_rows, small_side, store, texts_of
-from barlytics.llm.textbytes import NOT_SPACE, mix, running_byte_hash, sequence_hash, text_runs, window_hash, word_spans
+from barlytics.llm.textbytes import NOT_SPACE, byte_hash, mix, sequence_hash, text_runs, word_spans
 
 SHINGLE_WORDS = 4
 #: Documents link when 100 * intersection >= PERCENT * union.
@@ -38,7 +38,7 @@ _SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344], np.uint64)
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of every text. A text of fewer words has its whole sequence as one."""
     starts, ends, at = word_spans(data, offsets, NOT_SPACE)
-    hashes = window_hash(running_byte_hash(data, fold_case=True), starts, ends)
+    hashes = byte_hash(data, starts, ends, fold_case=True)
     shingles = sequence_hash(hashes, words)
     for low, high in zip(at[:-1].tolist(), at[1:].tolist()):
         if high - low >= words:

@@ -6,6 +6,7 @@ hash words, word sequences and byte windows with array operations. No text becom
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,8 @@ import pyarrow as pa
 
 #: Texts are handled in runs of about this many bytes; a longer text makes a run of its own.
 RUN_BYTES = 1 << 20
+#: Byte strings from this length on are hashed one by one with a cryptographic digest.
+LONG_BYTES = 512
 
 _BASE = np.uint64(0x9E3779B97F4A7C1B)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -78,8 +81,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_FOLDED_VALUES = _BYTE_VALUES.copy()
-_FOLDED_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[ord("A"):ord("Z") + 1] += ord("a") - ord("A")
+_FOLDED_VALUES = _BYTE_VALUES[_FOLDED]
 
 
 def _grow_powers(n: int) -> None:
@@ -112,6 +116,20 @@ def window_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _inverses[starts])
 
 
+def byte_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False, sums: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the byte strings [start, end), of any length; with ``fold_case`` A-Z count as a-z.
+
+    Sums modulo 2^64 are equal for some regular strings of 1,024 bytes and more that differ, so strings
+    of ``LONG_BYTES`` take a cryptographic digest instead. ``sums`` is ``running_byte_hash`` of the data, if at hand.
+    """
+    hashes = window_hash(running_byte_hash(data, fold_case) if sums is None else sums, starts, ends)
+    for k in np.flatnonzero(ends - starts >= LONG_BYTES).tolist():
+        own = data[starts[k]:ends[k]]
+        digest = hashlib.blake2b((_FOLDED[own] if fold_case else own).tobytes(), digest_size=8).digest()
+        hashes[k] = int.from_bytes(digest, "little")
+    return hashes
+
+
 def sequence_hash(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of every ``length`` consecutive values, one for each position that has so many."""
     n = len(hashes) - length + 1
