@@ -5,10 +5,11 @@ The share that discounting leaves is spread over all other words in proportion t
 probability, by a backoff weight that makes every distribution sum to one.
 
 Texts are tokenised once and kept in runs. Each run sends its distinct words, and later its distinct
-pairs, with their training counts to the task that answers for their hashes, and gets back the totals.
+pairs, with their training counts to the task that answers for them, and gets back the totals.
 So words and pairs cross the network once per run, however often they occur in it. Pairs are dealt by
-both words, so those of a frequent first word are spread over all tasks; what its backoff weight needs
-is added up from one row per task. The successors of a word are told apart by 32-bit fingerprints.
+their first word, and those of a frequent one over as many tasks as its count asks for; what its backoff
+weight needs is added up from one row per task. Once words are counted, a word goes by its total and its
+number among the words with that total: two small values, which compress far better than a hash.
 """
 
 from __future__ import annotations
@@ -106,24 +107,43 @@ def _word_counts(parts: int):
                 words, tokens, before, train, ends = _read(row)
                 times = np.bincount(tokens[train], minlength=len(words))
                 times[np.searchsorted(words, START)] = sum(row["train"])
+                columns = words, times.astype(np.uint32), np.bincount(before, minlength=len(words)).astype(np.uint32)
                 edges = _part_edges(words, parts)
-                yield _blobs(row["run"], [(p, _pack(w, t.astype(np.uint32))) for p, (w, t) in enumerate(zip(np.split(words, edges), np.split(times, edges))) if len(w)])
+                yield _blobs(row["run"], [(p, _pack(*own)) for p, own in enumerate(zip(*(np.split(x, edges) for x in columns))) if len(own[0])])
 
     return run
 
 
-def _add_words(table: pa.Table) -> pa.Table:
-    rows = [_unpack(x, np.uint64, np.uint32) for x in table["data"].to_pylist()]
-    words, inverse = np.unique(np.concatenate([w for w, _ in rows]), return_inverse=True)
-    totals = np.bincount(inverse, np.concatenate([t for _, t in rows])).astype(np.uint64)
-    real = totals[words != START]
-    answers = np.split(totals[inverse], np.cumsum([len(w) for w, _ in rows])[:-1])
-    return _replies(table, [_pack(x) for x in answers], [float(real.sum()), float((real > 0).sum())])
+def _numbered(totals: np.ndarray) -> np.ndarray:
+    """For every entry its number, from 0, among the entries with the same total."""
+    order = np.argsort(totals, kind="stable")
+    _, first, times = np.unique(totals[order], return_index=True, return_counts=True)
+    number = np.empty(len(totals), np.uint64)
+    number[order] = np.arange(len(totals)) - np.repeat(first, times)
+    return number
 
 
-def _with_totals(row: dict) -> np.ndarray:
-    """Training counts of a run's words, put together from all parts."""
-    return np.concatenate([_unpack(x["answer"], np.uint64)[0] for x in sorted(row["word_totals"], key=lambda x: x["part"])])
+#: What runs hear of each word: its training count, its number among the words with that count, and how many parts share its pairs.
+_WORD_TYPES = [np.uint64, np.uint64, np.uint32]
+
+
+def _add_words(parts: int):
+    def add(table: pa.Table) -> pa.Table:
+        rows = [_unpack(x, np.uint64, np.uint32, np.uint32) for x in table["data"].to_pylist()]
+        words, inverse = np.unique(np.concatenate([r[0] for r in rows]), return_inverse=True)
+        totals, leads = (np.bincount(inverse, np.concatenate([r[k] for r in rows])).astype(np.uint64) for k in (1, 2))
+        number = _numbered(totals) * np.uint64(parts) + np.uint64(table["part"][0].as_py())
+        shared_by = np.minimum(leads * np.uint64(4) // np.uint64(PART_ENTRIES) + np.uint64(1), np.uint64(parts)).astype(np.uint32)
+        real = totals[words != START]
+        answers = [_pack(totals[own], number[own], shared_by[own]) for own in np.split(inverse, np.cumsum([len(r[0]) for r in rows])[:-1])]
+        return _replies(table, answers, [float(real.sum()), float((real > 0).sum())])
+
+    return add
+
+
+def _heard(row: dict, name: str, types: list) -> list[np.ndarray]:
+    """The answers to a run's question, put together from all parts."""
+    return [np.concatenate(x) for x in zip(*(_unpack(x["answer"], *types) for x in sorted(row[name], key=lambda x: x["part"])))]
 
 
 def _pairs(row: dict):
@@ -133,9 +153,9 @@ def _pairs(row: dict):
     return words, pairs // len(words), pairs % len(words), of_token, np.bincount(of_token[train], minlength=len(pairs)), tokens, before, ends
 
 
-def _deal_pairs(words: np.ndarray, first: np.ndarray, second: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs in order of their parts, and where parts end. Both words decide, so no first word fills a part."""
-    part = (mix(words[first] ^ mix(words[second])) % np.uint64(parts)).astype(np.int64)
+def _deal_pairs(words: np.ndarray, first: np.ndarray, second: np.ndarray, shared_by: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in order of their parts, and where parts end. The second word decides among the parts of a frequent first one."""
+    part = ((words[first] % np.uint64(parts) + mix(words[second]) % shared_by[first].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
     return np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))[:-1]
 
 
@@ -144,12 +164,12 @@ def _pair_counts(parts: int):
         for batch in batches:
             for row in batch.to_pylist():
                 words, first, second, _, times, *_ = _pairs(row)
-                totals = _with_totals(row)
+                totals, number, shared_by = _heard(row, "word_totals", _WORD_TYPES)
                 slices = []
-                for p, own in enumerate(np.split(*_deal_pairs(words, first, second, parts))):
+                for p, own in enumerate(np.split(*_deal_pairs(words, first, second, shared_by, parts))):
                     if len(own):
-                        heads, number = np.unique(first[own], return_counts=True)
-                        slices.append((p, _pack(words[heads], number.astype(np.uint32), words[second[own]].astype(np.uint32), totals[second[own]], times[own].astype(np.uint32))))
+                        heads, size = np.unique(first[own], return_counts=True)
+                        slices.append((p, _pack(words[heads], size.astype(np.uint32), totals[second[own]], number[second[own]], times[own].astype(np.uint32))))
                 yield _blobs(row["run"], slices)
 
     return run
@@ -162,13 +182,16 @@ _HEAD_TYPES = [*[np.uint32] * DISCOUNTED, np.uint64, np.uint64]
 def _add_pairs(tokens: float, types: float, parts: int):
     """Totals of each pair; and for each first word this part's share of the figures that its backoff weight needs."""
     def add(table: pa.Table) -> pa.Table:
-        rows = [_unpack(x, np.uint64, np.uint32, np.uint32, np.uint64, np.uint32) for x in table["data"].to_pylist()]
+        rows = [_unpack(x, np.uint64, np.uint32, np.uint64, np.uint64, np.uint32) for x in table["data"].to_pylist()]
         heads, head = np.unique(np.concatenate([r[0] for r in rows]), return_inverse=True)
-        keys = np.repeat(head, np.concatenate([r[1] for r in rows])).astype(np.uint64) << np.uint64(32) | np.concatenate([r[2] for r in rows])
-        keys, at, inverse = np.unique(keys, return_index=True, return_inverse=True)
+        pairs = [np.repeat(head, np.concatenate([r[1] for r in rows])), *(np.concatenate([r[k] for r in rows]) for k in (2, 3))]
+        order = np.lexsort(pairs)
+        new = np.append(True, np.any([x[order[1:]] != x[order[:-1]] for x in pairs], axis=0))
+        inverse = np.empty(len(order), np.int64)
+        inverse[order] = np.cumsum(new) - 1
         totals = np.bincount(inverse, np.concatenate([r[4] for r in rows])).astype(np.int64)
-        own, seen = (keys >> np.uint64(32)).astype(np.int64), totals > 0
-        chance = (np.concatenate([r[3] for r in rows])[at] + 0.5) / (tokens + 0.5 * (types + 1))
+        own, seen = pairs[0][order[new]], totals > 0
+        chance = (pairs[1][order[new]] + 0.5) / (tokens + 0.5 * (types + 1))
         size = len(heads)
         few = [np.bincount(own[totals == r], minlength=size).astype(np.uint32) for r in range(1, DISCOUNTED + 1)]
         many = np.bincount(own, np.where(totals > DISCOUNTED, totals, 0), minlength=size).astype(np.uint64)
@@ -225,12 +248,10 @@ def _score(tokens: float, types: float, factors: np.ndarray, parts: int):
         for batch in batches:
             for row in batch.to_pylist():
                 words, first, second, of_token, _, token, before, ends = _pairs(row)
-                totals = _with_totals(row).astype(float)
-                pair_total = np.empty(len(first))
-                pair_total[_deal_pairs(words, first, second, parts)[0]] = np.concatenate(
-                    [_unpack(x["answer"], np.uint64)[0] for x in sorted(row["pair_totals"], key=lambda x: x["part"])])
-                columns = zip(*(_unpack(x["answer"], *_HEAD_TYPES) for x in sorted(row["head_totals"], key=lambda x: x["part"])))
-                *few, many, covered = (np.concatenate(x).astype(float) for x in columns)
+                totals, _, shared_by = _heard(row, "word_totals", _WORD_TYPES)
+                totals, pair_total = totals.astype(float), np.empty(len(first))
+                pair_total[_deal_pairs(words, first, second, shared_by, parts)[0]] = _heard(row, "pair_totals", [np.uint64])[0]
+                *few, many, covered = (x.astype(float) for x in _heard(row, "head_totals", _HEAD_TYPES))
                 heads = np.unique(first)
                 # One more than the count of the first word, so that something is always left for unseen pairs.
                 given = totals[heads] + 1
@@ -271,7 +292,7 @@ def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", t
     parts = int(total // PART_ENTRIES + 1)
     blob = "run long, part long, data array<binary>"
 
-    words = store(runs.mapInArrow(_word_counts(parts), blob).groupBy("part").applyInArrow(_add_words, _REPLY), "word_totals")
+    words = store(runs.mapInArrow(_word_counts(parts), blob).groupBy("part").applyInArrow(_add_words(parts), _REPLY), "word_totals")
     tokens, types = (words.agg(F.sum(F.get("figures", F.lit(k)))).first()[0] or 0.0 for k in range(2))
     informed = _with_answers(runs, words, "word_totals")
     pairs = store(informed.mapInArrow(_pair_counts(parts), blob).groupBy("part").applyInArrow(_add_pairs(tokens, types, parts), _REPLY), "pair_totals")

@@ -71,10 +71,11 @@ def test_pairs_of_a_frequent_first_word_are_spread():
     words = np.unique(np.append(katz.mix(np.arange(10, 4010, dtype=np.uint64)), katz.START))
     own = np.delete(np.arange(len(words)), np.searchsorted(words, katz.START))
     text = np.column_stack([np.full(len(own) - 1, own[0]), own[1:]]).ravel()  # the first word before every other
+    shared_by = np.where(np.arange(len(words)) == own[0], 8, 1).astype(np.uint32)
     row = {"run": 0, "ids": [1], "train": [True], "ends": [len(text)], "data": katz._pack(words, text.astype(np.uint32)),
-           "word_totals": [{"part": 0, "answer": katz._pack(np.ones(len(words), np.uint64))}]}
+           "word_totals": [{"part": 0, "answer": katz._pack(np.ones(len(words), np.uint64), np.arange(len(words), dtype=np.uint64), shared_by)}]}
     parts = next(katz._pair_counts(8)([pa.RecordBatch.from_pylist([row])]))["data"].to_pylist()
-    sizes = [len(katz._unpack(x[:3], np.uint64, np.uint32, np.uint32)[2]) for x in parts]
+    sizes = [len(katz._unpack(x[:3], np.uint64, np.uint32, np.uint64)[2]) for x in parts]
     assert len(sizes) == 8 and max(sizes) < 1.2 * sum(sizes) / 8
 
 
