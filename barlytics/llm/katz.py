@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.tables import store
+from barlytics.llm.tables import store, stored_by
 from barlytics.llm.textbytes import NOT_SPACE, byte_hash, mix, text_runs, word_spans
 
 RUN_BYTES = 4 << 20
@@ -35,6 +35,8 @@ BROADCAST_BYTES = 48 << 20
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 COVERED_STEPS = 2.0 ** 40
+#: Logarithms of backoff weights are sent in steps of 1 / WEIGHT_STEPS.
+WEIGHT_STEPS = 2.0 ** 36
 START, END = mix(np.array([1, 2], np.uint64))
 
 _REPLY = "run long, part long, answer array<binary>, figures array<double>"
@@ -217,20 +219,6 @@ def _ask_heads(parts: int):
     return run
 
 
-def _add_heads(table: pa.Table) -> pa.Table:
-    """For the first words that each run asks for, the sums of all shares."""
-    asked = table.filter(pc.is_valid(table["run"]))
-    shares = [_unpack(x, np.uint64, *_HEAD_TYPES) for x in table.filter(pc.is_null(table["run"]))["data"].to_pylist()]
-    heads, at = np.unique(np.concatenate([x[0] for x in shares]), return_inverse=True)
-    sums = []
-    for k, kind in enumerate(_HEAD_TYPES, 1):
-        total = np.zeros(len(heads), np.uint64)
-        np.add.at(total, at, np.concatenate([x[k] for x in shares]).astype(np.uint64))
-        sums.append(total.astype(kind))
-    places = [np.searchsorted(heads, _unpack(x, np.uint64)[0]) for x in asked["data"].to_pylist()]
-    return _replies(asked, [_pack(*(x[own] for x in sums)) for own in places], [])
-
-
 def discounts(counts: np.ndarray) -> np.ndarray:
     """Katz's discount factors of counts 1 to DISCOUNTED from the numbers of pairs that occur 1, 2, ... times.
 
@@ -243,6 +231,23 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.where((factor > 0) & (factor < 1), factor, 1 - 0.5 / r)
 
 
+def _add_heads(factors: np.ndarray):
+    """For the first words that each run asks for, the logarithms of their backoff weights, from the sums of all shares."""
+    def add(table: pa.Table) -> pa.Table:
+        asked = table.filter(pc.is_valid(table["run"]))
+        shares = [_unpack(x, np.uint64, *_HEAD_TYPES) for x in table.filter(pc.is_null(table["run"]))["data"].to_pylist()]
+        heads, at = np.unique(np.concatenate([x[0] for x in shares]), return_inverse=True)
+        *few, many, covered = (np.bincount(at, np.concatenate([x[k] for x in shares])) for k in range(1, len(_HEAD_TYPES) + 1))
+        # One more than the count of the first word, so that something is always left for unseen pairs.
+        given = sum(r * x for r, x in enumerate(few, 1)) + many + 1
+        kept = sum(f * r * x for r, (f, x) in enumerate(zip(factors, few), 1)) + many
+        weight = np.log10((1 - kept / given) / np.maximum(1 - covered / COVERED_STEPS, 1e-12))
+        steps = np.round(weight * WEIGHT_STEPS).astype(np.int64)
+        return _replies(asked, [_pack(steps[np.searchsorted(heads, _unpack(x, np.uint64)[0])]) for x in asked["data"].to_pylist()], [])
+
+    return add
+
+
 def _score(tokens: float, types: float, factors: np.ndarray, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,16 +256,11 @@ def _score(tokens: float, types: float, factors: np.ndarray, parts: int):
                 totals, _, shared_by = _heard(row, "word_totals", _WORD_TYPES)
                 totals, pair_total = totals.astype(float), np.empty(len(first))
                 pair_total[_deal_pairs(words, first, second, shared_by, parts)[0]] = _heard(row, "pair_totals", [np.uint64])[0]
-                *few, many, covered = (x.astype(float) for x in _heard(row, "head_totals", _HEAD_TYPES))
-                heads = np.unique(first)
-                # One more than the count of the first word, so that something is always left for unseen pairs.
-                given = totals[heads] + 1
-                kept = sum(f * r * x for r, (f, x) in enumerate(zip(factors, few), 1)) + many
-                weight = (1 - kept / given) / np.maximum(1 - covered / COVERED_STEPS, 1e-12)
+                weight = _heard(row, "head_weights", [np.int64])[0] / WEIGHT_STEPS
                 word = np.log10((totals + 0.5) / (tokens + 0.5 * (types + 1)))
                 factor = np.concatenate([[1.0], factors, [1.0]])[np.minimum(pair_total, DISCOUNTED + 1).astype(int)]
-                at = np.searchsorted(heads, first)
-                score = np.where(pair_total > 0, np.log10(np.maximum(factor * pair_total, 1e-300) / given[at]), np.log10(weight)[at] + word[second])
+                at = np.searchsorted(np.unique(first), first)
+                score = np.where(pair_total > 0, np.log10(np.maximum(factor * pair_total, 1e-300) / (totals[first] + 1)), weight[at] + word[second])
                 begin = np.concatenate([[0], ends[:-1]])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row["ids"], pa.int64()), pa.array(np.diff(ends, prepend=0)), pa.array(np.add.reduceat((totals[token] > 0).astype(np.int64), begin)),
@@ -287,7 +287,11 @@ def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", t
     are scored each. An empty table gives an empty result. Other columns are not read.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), F.coalesce(may_learn, F.lit(False)).alias("train"))
-    runs = store(texts.mapInArrow(_tokenise, "run long, ids array<long>, train array<boolean>, ends array<long>, data array<binary>"), "runs")
+    with stored_by(texts.mapInArrow(_tokenise, "run long, ids array<long>, train array<boolean>, ends array<long>, data array<binary>"), "runs", "run") as runs:
+        return store(_scored(runs), "scores")
+
+
+def _scored(runs: DataFrame) -> DataFrame:
     total = runs.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     parts = int(total // PART_ENTRIES + 1)
     blob = "run long, part long, data array<binary>"
@@ -296,9 +300,9 @@ def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", t
     tokens, types = (words.agg(F.sum(F.get("figures", F.lit(k)))).first()[0] or 0.0 for k in range(2))
     informed = _with_answers(runs, words, "word_totals")
     pairs = store(informed.mapInArrow(_pair_counts(parts), blob).groupBy("part").applyInArrow(_add_pairs(tokens, types, parts), _REPLY), "pair_totals")
-    shares = pairs.filter("run IS NULL AND answer IS NOT NULL").select("run", "part", F.col("answer").alias("data"))
-    heads = store(runs.mapInArrow(_ask_heads(parts), blob).unionByName(shares).groupBy("part").applyInArrow(_add_heads, _REPLY), "head_totals")
     counts = pairs.agg(*(F.sum(F.get("figures", F.lit(k))) for k in range(DISCOUNTED + 1))).first()
     factors = discounts(np.array([x or 0.0 for x in counts]))
-    return _with_answers(_with_answers(informed, pairs, "pair_totals"), heads, "head_totals").mapInArrow(
+    shares = pairs.filter("run IS NULL AND answer IS NOT NULL").select("run", "part", F.col("answer").alias("data"))
+    heads = store(runs.mapInArrow(_ask_heads(parts), blob).unionByName(shares).groupBy("part").applyInArrow(_add_heads(factors), _REPLY), "head_weights")
+    return _with_answers(_with_answers(informed, pairs, "pair_totals"), heads, "head_weights").mapInArrow(
         _score(tokens, types, factors, parts), "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.tables import store, texts_of
+from barlytics.llm.tables import store, stored_by, texts_of
 from barlytics.llm.textbytes import byte_hash, running_byte_hash, text_runs, window_hash
 
 SPAN = 400
@@ -174,7 +174,12 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, gram: int = GRAM, id_colum
     another; overlaps count. Strings never cross texts. Null, empty and shorter texts have no spans.
     Repeated rows are copies of each other. An empty table gives an empty result. Other columns are not read.
     """
-    runs = store(texts_of(docs, id_column, text_column).mapInArrow(_keep, "run long, ids array<long>, offsets array<long>, data binary"), "texts")
+    texts = texts_of(docs, id_column, text_column).mapInArrow(_keep, "run long, ids array<long>, offsets array<long>, data binary")
+    with stored_by(texts, "texts", "run") as runs:
+        return store(_cut_repeats(runs, span, gram), "spans")
+
+
+def _cut_repeats(runs: DataFrame, span: int, gram: int) -> DataFrame:
     parts = int((runs.agg(F.sum(F.element_at("offsets", -1))).first()[0] or 0) // PART_BYTES + 1)
     for asked in range(len(QUESTIONS)):
         runs = _ask(runs, asked, parts, span, gram)

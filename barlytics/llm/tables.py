@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,23 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, f"{run_folder(df.sparkSession, 'corpus')}/{name}")
 
 
+@contextmanager
+def stored_by(df: DataFrame, name: str, key: str) -> Iterator[DataFrame]:
+    """Like ``store``, with rows in buckets of ``key``: joins on it shuffle the other side only.
+
+    Spark keeps the buckets in its catalog, so the table has an entry there until the block ends.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    # As many buckets as a shuffle has partitions; with fewer, Spark would shuffle both sides.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", f"{run_folder(spark, 'corpus')}/{name}").saveAsTable(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def small_side(keys: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``keys`` (a stored table) marked for broadcast if it has at most ``rows`` rows, else as it is.
 
