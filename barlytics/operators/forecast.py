@@ -175,27 +175,31 @@ def _arima_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 TERMS = ["a", "b", "c", "logs", "u", "w"]
-TERMS_SCHEMA = "part long, point int, " + ", ".join(f"{c} double" for c in TERMS)
+TERMS_SCHEMA = "symbol string, part long, point int, " + ", ".join(f"{c} double" for c in TERMS)
+LONG_SERIES_AT_ONCE = 200  # long series that are searched in the same jobs; the driver holds a few thousand points of each
+POINTS_PER_GROUP = 100
 
 
-def _evaluate_over_tasks(diffs: DataFrame, bars: int) -> arima_kernel.Evaluate:
-    """Evaluates points on the differences (n, part, d) of one long series: a few thousand rows come back."""
-    def evaluate(phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _search_over_tasks(diffs: DataFrame, bars: dict[str, int]) -> dict[str, tuple[float, float] | None]:
+    """Searches the differences (symbol, n, part, d) of many long series; each step of all searches is one job."""
+    def evaluate(points: dict) -> dict:
         def part_terms(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values("n")
-            terms = arima_kernel.series_terms(pdf["d"].to_numpy(), int(pdf["n"].iloc[0]) - 2, phi, theta)
-            return pd.DataFrame(dict(zip(TERMS, terms))).assign(part=pdf["part"].iloc[0], point=np.arange(len(phi)))
+            symbol = pdf["symbol"].iloc[0]
+            terms = arima_kernel.series_terms(pdf["d"].to_numpy(), int(pdf["n"].iloc[0]) - 2, *points[symbol])
+            return pd.DataFrame(dict(zip(TERMS, terms))).assign(symbol=symbol, part=pdf["part"].iloc[0], point=np.arange(len(terms[0])))
 
         def joined(pdf: pd.DataFrame) -> pd.DataFrame:
-            terms = pdf.sort_values("part")[TERMS].to_numpy().T[:, :, None]
-            return pd.DataFrame(arima_kernel.join_terms(terms).T, columns=TERMS).assign(
-                part=0, point=pdf["point"].iloc[0])
+            pdf = pdf.sort_values(["part", "point"])
+            point = pdf["point"].unique()
+            terms = pdf[TERMS].to_numpy().reshape(-1, len(point), len(TERMS)).transpose(2, 0, 1)
+            return pd.DataFrame(arima_kernel.join_terms(terms).T, columns=TERMS).assign(symbol=pdf["symbol"].iloc[0], part=0, point=point)
 
-        parts = diffs.groupBy("part").applyInPandas(part_terms, TERMS_SCHEMA)
-        whole = parts.groupBy("point").applyInPandas(joined, TERMS_SCHEMA).toPandas().sort_values("point")
-        return arima_kernel.objective(whole[TERMS].to_numpy().T, bars - 1)
+        parts = diffs.where(F.col("symbol").isin(list(points))).groupBy("symbol", "part").applyInPandas(part_terms, TERMS_SCHEMA)
+        whole = parts.groupBy("symbol", F.floor(F.col("point") / POINTS_PER_GROUP)).applyInPandas(lambda _, pdf: joined(pdf), TERMS_SCHEMA).toPandas()
+        return {symbol: arima_kernel.objective(own.sort_values("point")[TERMS].to_numpy().T, bars[symbol] - 1) for symbol, own in whole.groupby("symbol")}
 
-    return evaluate
+    return arima_kernel.search_all(bars, evaluate)
 
 
 def arima_forecast(series: DataFrame, max_bars_per_task: int = MAX_BARS_PER_TASK,
@@ -203,8 +207,8 @@ def arima_forecast(series: DataFrame, max_bars_per_task: int = MAX_BARS_PER_TASK
     """One-step ARIMA(1,1,1) forecast of close, no drift, by exact likelihood.
 
     The same search runs on every series. Up to ``max_bars_per_task`` bars it
-    runs within one task; for a longer one each of its evaluations is a Spark
-    job over chunks of the series.
+    runs within one task. Longer ones are searched side by side: each step of
+    all their searches is one Spark job over chunks of the series.
     """
     d = F.when(F.col("n") > 1, F.col("close") - F.col("_prev_close"))
     sizes = series.groupBy("symbol").agg(
@@ -214,12 +218,15 @@ def arima_forecast(series: DataFrame, max_bars_per_task: int = MAX_BARS_PER_TASK
     small = series.where(F.col("_bars") <= max_bars_per_task)
     res = spread(small.select("symbol", "n", "close"), ["symbol"]).groupBy("symbol").applyInPandas(
         _arima_symbol, ARIMA_SCHEMA)
-    rows = []
-    for r in long:
-        diffs = series.where((F.col("symbol") == r.symbol) & (F.col("n") > 1)).select(
-            "n", F.floor((F.col("n") - 2) / chunk_rows).alias("part"), d.alias("d"))
-        found = None if r.straight else arima_kernel.search(_evaluate_over_tasks(diffs, r.bars))
-        rows.append((r.symbol, found and r.last + found[1], "ok" if found else "failed"))
+    found = {}
+    curved = [r for r in long if not r.straight]
+    for k in range(0, len(curved), LONG_SERIES_AT_ONCE):
+        bars = {r.symbol: r.bars for r in curved[k:k + LONG_SERIES_AT_ONCE]}
+        diffs = series.where(F.col("symbol").isin(list(bars)) & (F.col("n") > 1)).select(
+            "symbol", "n", F.floor((F.col("n") - 2) / chunk_rows).alias("part"), d.alias("d"))
+        found |= _search_over_tasks(diffs, bars)
+    best = [(r, found.get(r.symbol)) for r in long]
+    rows = [(r.symbol, f and r.last + f[1], "ok" if f else "failed") for r, f in best]
     return res.unionByName(series.sparkSession.createDataFrame(rows, ARIMA_SCHEMA)) if rows else res
 
 

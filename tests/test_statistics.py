@@ -177,6 +177,26 @@ def test_long_series_arima_is_summed_over_chunks(spark):
     assert split.forecast == pytest.approx(whole.forecast, abs=1e-6)
 
 
+def test_long_series_share_their_jobs(spark, monkeypatch):
+    from barlytics.operators import forecast
+
+    rng = np.random.default_rng(4)
+    closes = {f"LONG{c}": [float(v) for v in 100 + np.cumsum(rng.normal(size=size))] for c, size in zip("ABC", (90, 130, 171))}
+    closes["FLATA"] = [7.0] * 100
+    s = clean.clean_series(bars_from_closes(spark, closes)).persist()
+    whole = {r.symbol: r for r in forecast.arima_forecast(s).collect()}
+    steps = []
+    search_all = arima.search_all
+    monkeypatch.setattr(arima, "search_all", lambda series, evaluate: search_all(series, lambda points: steps.append(len(points)) or evaluate(points)))
+    monkeypatch.setattr(arima, "REFINEMENTS", 12)
+    split = {r.symbol: r for r in forecast.arima_forecast(s, max_bars_per_task=50, chunk_rows=60).collect()}
+    s.unpersist()
+    assert steps == [3] * 13
+    assert split.keys() == whole.keys() and split["FLATA"].status == "failed"
+    for symbol in ("LONGA", "LONGB", "LONGC"):
+        assert split[symbol].forecast == pytest.approx(whole[symbol].forecast, abs=1e-3)
+
+
 def _closes_from_returns(rets):
     closes = [100.0]
     for r in rets:
