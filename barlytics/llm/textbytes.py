@@ -14,7 +14,7 @@ import pyarrow as pa
 
 #: Texts are handled in runs of about this many bytes; a longer text makes a run of its own.
 RUN_BYTES = 1 << 20
-#: Byte strings from this length on are hashed one by one with a cryptographic digest.
+#: Byte strings from this length on need more than one sum modulo 2^64.
 LONG_BYTES = 512
 
 _BASE = np.uint64(0x9E3779B97F4A7C1B)
@@ -119,11 +119,16 @@ def window_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def byte_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False, sums: np.ndarray | None = None) -> np.ndarray:
     """Hashes of the byte strings [start, end), of any length; with ``fold_case`` A-Z count as a-z.
 
-    Sums modulo 2^64 are equal for some regular strings of 1,024 bytes and more that differ, so strings
-    of ``LONG_BYTES`` take a cryptographic digest instead. ``sums`` is ``running_byte_hash`` of the data, if at hand.
+    Sums modulo 2^64 are equal for some regular strings of ``LONG_BYTES`` and more that differ. So up to nearly
+    twice that length the hashes of two shorter strings that cover it are joined, and beyond a cryptographic
+    digest is taken. ``sums`` is ``running_byte_hash`` of the data, if at hand.
     """
-    hashes = window_hash(running_byte_hash(data, fold_case) if sums is None else sums, starts, ends)
-    for k in np.flatnonzero(ends - starts >= LONG_BYTES).tolist():
+    sums = running_byte_hash(data, fold_case) if sums is None else sums
+    hashes, size, part = window_hash(sums, starts, ends), ends - starts, LONG_BYTES - 1
+    two = np.flatnonzero((size > part) & (size <= 2 * part))
+    low, high = starts[two], ends[two]
+    hashes[two] = mix(mix(window_hash(sums, low, low + part) + size[two].astype(np.uint64)) ^ window_hash(sums, high - part, high))
+    for k in np.flatnonzero(size > 2 * part).tolist():
         own = data[starts[k]:ends[k]]
         digest = hashlib.blake2b((_FOLDED[own] if fold_case else own).tobytes(), digest_size=8).digest()
         hashes[k] = int.from_bytes(digest, "little")
