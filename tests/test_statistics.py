@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from barlytics.functions import arima, boosting
@@ -151,6 +153,20 @@ def test_arima_search_finds_the_best_valley():
         assert found <= best.min() + 1e-6
 
 
+def test_adf_holds_few_regressor_rows_at_a_time():
+    """The regressors of all these bars would take 160 MB."""
+    n = 200_000
+    bars = pd.DataFrame({"symbol": "LONGA", "n": np.arange(1, n + 1), "close": np.random.default_rng(2).normal(size=n).cumsum(),
+                         "_own": True, "_K": 97, "_mean": 0.0})
+    tracemalloc.start()
+    found = stats._gram_chunk(bars)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
+    common = found[(found["kind"] == "G") & (found["i"] == 0) & (found["j"] == 0)]
+    assert common["v"].tolist() == [n - 98]
+
+
 def test_arima_fails_on_a_straight_line(spark):
     from barlytics.operators import forecast
 
