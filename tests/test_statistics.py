@@ -153,6 +153,24 @@ def test_arima_search_finds_the_best_valley():
         assert found <= best.min() + 1e-6
 
 
+def test_arima_points_with_one_theta_share_a_pass_over_the_series(monkeypatch):
+    passes, sums = [], arima._sums
+    monkeypatch.setattr(arima, "_sums", lambda d, theta: passes.append(len(theta)) or sums(d, theta))
+    phi, theta = (x.ravel() for x in np.meshgrid(np.linspace(-0.9, 0.9, 30), [-0.5, 0.0, 0.7]))
+    d = np.random.default_rng(6).normal(size=240)
+    found, _ = arima.objective(arima.series_terms(d, 0, phi, theta), len(d))
+    assert passes == [3]
+    # The same likelihood, from the covariances of the differences.
+    for k in (0, 41, 89):
+        p, t = phi[k], theta[k]
+        cov = np.empty(len(d))
+        cov[0], cov[1] = 1 + (p + t) ** 2 / (1 - p * p), (p + t) * (1 + p * t) / (1 - p * p)
+        cov[2:] = cov[1] * p ** np.arange(1, len(d) - 1)
+        matrix = cov[np.abs(np.subtract.outer(np.arange(len(d)), np.arange(len(d))))]
+        want = len(d) * np.log(d @ np.linalg.solve(matrix, d) / len(d)) + np.linalg.slogdet(matrix)[1]
+        assert found[k] == pytest.approx(want, abs=1e-8)
+
+
 def test_adf_holds_few_regressor_rows_at_a_time():
     """The regressors of all these bars would take 160 MB."""
     n = 200_000
