@@ -127,6 +127,17 @@ def test_boosting_matches_plain_implementation():
             naive_boosting.fit_predict(X, y, xn, trees=8), abs=1e-9)
 
 
+def test_boosting_splits_a_node_without_cutting_equal_values_apart():
+    values = np.array([[1.0, 2, 2, 2, 3, 3], [5, 4, 3, 2, 1, 0], [7, 7, 7, 7, 7, 7]])
+    order = np.argsort(values, axis=1, kind="stable")
+    ranks = np.take_along_axis(values, order, axis=1)
+    # The best cut, after the second row, lies between equal values of the first feature.
+    assert boosting.best_split(order[:1], ranks[:1], np.array([0.0, 0, 9, 9, 9, 9])) == (0, 0)
+    assert boosting.best_split(order, ranks, np.array([0.0, 0, 9, 9, 9, 9])) == (1, 3)
+    assert boosting.best_split(order[2:], ranks[2:], np.arange(6.0)) is None
+    assert boosting.best_split(order, ranks, np.ones(6)) is None
+
+
 def test_boosting_training_loss_never_rises():
     rng = np.random.default_rng(2)
     X = rng.normal(size=(200, 5))
