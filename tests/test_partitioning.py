@@ -116,3 +116,27 @@ def test_history_positions_match_a_single_sort(spark, sf001):
     want = mine.select(F.row_number().over(Window.orderBy(*order)).alias("pos"), "symbol", "analysis_date",
                        "report_path", "status")
     assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+
+
+def test_the_clean_series_shuffles_the_bars_once(spark, sf001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "1")                                   # tables count as large until they were read
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    try:
+        s = clean.clean_series(read_table(spark, sf001, "price_bars"))
+        s.collect()
+        plan = s._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.unset(threshold)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+    assert len(shuffles) == 1
+    assert "max(struct(loaded_at" not in plan                        # versions are picked by the sort, not by an aggregate
+
+
+def test_loads_without_a_time_are_versions_of_one_bar(spark):
+    rows = [("AAA", None, 1.0, 1), ("AAA", None, 2.0, 2), ("AAA", 1, 3.0, 1), ("AAA", 1, 4.0, 2), ("AAA", 2, 5.0, 1)]
+    bars = spark.createDataFrame(rows, "symbol string, t long, close double, loaded long").selectExpr(
+        "symbol", "cast(timestamp_seconds(t) as timestamp_ntz) ts", "close open", "close high", "close low", "close", "1D volume",
+        "'f' source_file", "cast(timestamp_seconds(loaded) as timestamp_ntz) loaded_at")
+    assert [r.close for r in clean.clean_series(bars).orderBy("ts").collect()] == [2.0, 4.0, 5.0]
