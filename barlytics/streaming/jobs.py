@@ -15,9 +15,9 @@ first uncommitted batch.
 * ``bar_file_ingest``: each batch validates and loads the uploaded files it
   carries; files already recorded are skipped, so a file arriving twice under
   one path is loaded once.
-* ``latest_snapshot``: the stream's state holds what decides about a late or revised bar;
-  each batch works out the snapshots of the symbols that it touched from one short row per
-  month of theirs. Symbols that became unusable get a removal marker.
+* ``latest_snapshot``: each batch keeps the loaded bars that it brings, works out anew the months
+  that they fall in, and from one short row per month the snapshots of the symbols that it touched.
+  Symbols that became unusable get a removal marker.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from barlytics.functions.columns import from_epoch_micros
 from barlytics.operators import curated, runs, signals
-from barlytics.session import RECOMMENDED_CONF
+from barlytics.operators.clean import LOAD_COLUMNS
 from barlytics.sources import ingest as ingest_mod
 from barlytics.sources.store import Store
 from barlytics.streaming import tails
@@ -138,11 +138,20 @@ def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
 def latest_snapshot(spark: SparkSession, source: str, folder: str, schema: StructType,
                     glob: str | None = None, max_files: int | None = None) -> None:
     """Keep every symbol's market snapshot current as bars arrive."""
+    versions, months, snapshots = (Store(spark, f"{folder}/{name}") for name in ("versions", "months", "snapshots"))
+
     def handle(df: DataFrame, batch_id: int) -> None:
-        s, load = df.sparkSession, f"stream {batch_id}"
-        months, snapshots = Store(s, f"{folder}/months"), Store(s, f"{folder}/snapshots")
-        if not months.add(load, {"months": df.withColumn("micro_batch", F.lit(batch_id))}):
-            df.write.format("noop").mode("overwrite").save()     # a repeated batch still has to bring the state up to date
+        load, number = f"stream {batch_id}", F.lit(batch_id).alias("micro_batch")
+        # Sorted by month, so that a later batch reads little more than the months it needs.
+        versions.add(load, {"versions": df.where(F.col("symbol").isNotNull()).select(*LOAD_COLUMNS, tails.month_of("ts").alias("month"), number)
+                            .sortWithinPartitions("month")})
+        if not months.has(load):
+            bars = versions.read("versions")
+            brought = bars.where(F.col("micro_batch") == batch_id).select("symbol", "month").distinct()
+            if batch_id:
+                span = brought.agg(F.min("month"), F.max("month")).first()
+                bars = bars.where(F.col("month").between(*span)).join(brought, ["symbol", "month"], "left_semi")
+            months.add(load, {"months": tails.month_tails(bars).select("*", number)})
         months.merge("months", lambda rows: latest_rows(rows, ["symbol", "month"]))
         known = latest_rows(months.read("months"), ["symbol", "month"])
         touched = months.read("months").where(F.col("micro_batch") == batch_id).select("symbol").distinct()
@@ -151,14 +160,10 @@ def latest_snapshot(spark: SparkSession, source: str, folder: str, schema: Struc
         rows = touched.join(snap.withColumn("usable", F.lit(True)), "symbol", "left").withColumn("micro_batch", F.lit(batch_id))
         snapshots.add(load, {"snapshots": rows})
         snapshots.merge("snapshots", lambda rows: latest_rows(rows, ["symbol"]))
+        # Only now: merging drops repeats, and with them the mark of the batch that brought them.
+        versions.merge("versions", lambda rows: rows.dropDuplicates(list(LOAD_COLUMNS)).sortWithinPartitions("month"))
 
-    state_store = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(state_store)
-    spark.conf.set(state_store, RECOMMENDED_CONF[state_store])
-    try:
-        _run(tails.series_tails(_source(spark, source, schema, glob, max_files)), f"{folder}/_checkpoint", handle, "update")
-    finally:
-        spark.conf.set(state_store, before)
+    _run(_source(spark, source, schema, glob, max_files), f"{folder}/_checkpoint", handle)
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:

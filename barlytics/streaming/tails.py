@@ -1,77 +1,37 @@
-"""What a stream of loaded bars keeps of every series: enough for its snapshot, and to take late and revised bars.
+"""What decides about a symbol's live snapshot: one short row per month of its bars.
 
-State is kept per symbol and month, so a symbol with very many bars is spread over tasks. It holds the kept
-version of each bar, counts that tell whether the series is usable, and the month's last bars. A batch looks up
-only the bars that it brings; one short row per month that it touched comes out.
+A month's row counts its bars and the faults that make a series unusable, and holds its last bars. It is
+worked out from all loaded versions of that month's bars, so late and revised bars need no treatment of
+their own, and a symbol with very many bars is spread over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from barlytics.functions.columns import epoch_micros
+from barlytics.functions.columns import epoch_micros, is_finite, not_finite
+from barlytics.operators.clean import PRICES, WINNER_COLUMNS
 
 TAIL = 51     # the snapshot's bars and the one before them
-VALUES = ("close", "volume", "open", "high", "low")   # in the order that decides between two versions of a bar
-VERSION = "loaded long, source string, kinds string, " + ", ".join(f"{c} double" for c in VALUES)
-TAILS = "symbol string, month string, bars long, bad long, without_volume long, times array<long>, closes array<double>"
-
-
-def _kind(c: str) -> Column:
-    """0 for a missing value, 1 for a number, 2 for NaN: the order in which versions compare them."""
-    return F.when(F.col(c).isNull(), "0").when(F.isnan(c), "2").otherwise("1")
-
-
-def _order(version: tuple) -> tuple:
-    loaded, source, kinds, *values = version
-    return loaded, source, *zip(kinds, values)
-
-
-def _faults(version: tuple) -> tuple[int, int]:
-    """Whether a price or the volume is unusable, and whether the volume is missing."""
-    kinds, values = version[2], version[3:]
-    return int("0" in kinds[0] + kinds[2:] or "2" in kinds or any(abs(v) == float("inf") for v in values)), int(kinds[1] == "0")
-
-
-class SeriesTails(StatefulProcessor):
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.versions = handle.getMapState("versions", "t long", VERSION)
-        self.summary = handle.getValueState("summary", "bars long, bad long, without_volume long, times array<long>, closes array<double>")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        best: dict[int, tuple] = {}
-        for pdf in rows:
-            columns = [pdf[c].tolist() for c in ("t", "loaded", "source", "kinds", *VALUES)]
-            for t, *version in zip(*columns):
-                if t not in best or _order(version) > _order(best[t]):
-                    best[t] = tuple(version)
-        bars, bad, without_volume, times, closes = self.summary.get() or (0, 0, 0, [], [])
-        tail = dict(zip(times, closes))
-        for t, version in best.items():
-            old = self.versions.getValue((t,))
-            if old is not None and _order(old) >= _order(version):
-                continue
-            self.versions.updateValue((t,), version)
-            now, before = _faults(version), _faults(old) if old is not None else (0, 0)
-            bars, bad, without_volume = bars + (old is None), bad + now[0] - before[0], without_volume + now[1] - before[1]
-            tail[t] = version[3]
-        times = sorted(tail)[-TAIL:]
-        state = (bars, bad, without_volume, times, [tail[t] for t in times])
-        self.summary.update(state)
-        yield pd.DataFrame([(*key, *state)], columns=["symbol", "month", "bars", "bad", "without_volume", "times", "closes"])
-
-    def close(self) -> None:
-        pass
 
 
-def series_tails(bars: DataFrame) -> DataFrame:
-    """The months that a stream of loaded bars changes, each with its counts and last bars."""
-    number = lambda c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c)
-    rows = bars.select("symbol", F.date_format("ts", "yyyy-MM").alias("month"), epoch_micros("ts").alias("t"), epoch_micros("loaded_at").alias("loaded"),
-                       F.col("source_file").alias("source"), F.concat(*[_kind(c) for c in VALUES]).alias("kinds"), *[number(c) for c in VALUES])
-    return rows.groupBy("symbol", "month").transformWithStateInPandas(SeriesTails(), TAILS, "Update", "None")
+def month_of(ts: str) -> Column:
+    return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit(""))
+
+
+def month_tails(versions: DataFrame) -> DataFrame:
+    """symbol, month, bars, bad, without_volume, and times and closes of the last bars, from loaded bars with their month."""
+    # One sort puts the winning version of a bar first, and the newest bars of a month before the others.
+    newest = Window.partitionBy("symbol", "month").orderBy(F.col("ts").desc())
+    ranked = Window.partitionBy("symbol", "month").orderBy(F.col("ts").desc(), *[F.col(c).desc() for c in WINNER_COLUMNS])
+    marked = versions.repartition("symbol", "month").withColumn("_before", F.lag(F.struct("ts")).over(ranked))
+    won = (marked.where(F.col("_before").isNull() | ~F.col("_before.ts").eqNullSafe(F.col("ts")))
+           .withColumn("_back", F.row_number().over(newest)))
+    bad = F.col("volume").isNotNull() & ~is_finite("volume")
+    for c in PRICES:
+        bad = bad | not_finite(c)
+    last = F.sort_array(F.collect_list(F.when(F.col("_back") <= TAIL, F.struct(epoch_micros("ts").alias("t"), "close"))))
+    return (won.groupBy("symbol", "month")
+            .agg(F.count(F.lit(1)).alias("bars"), F.count_if(bad).alias("bad"), F.count_if(F.col("volume").isNull()).alias("without_volume"), last.alias("_last"))
+            .select("symbol", "month", "bars", "bad", "without_volume", F.col("_last.t").alias("times"), F.col("_last.close").alias("closes")))

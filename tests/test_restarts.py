@@ -11,7 +11,8 @@ from barlytics.operators.requests import run_requests
 from barlytics.sources import ingest
 from barlytics.sources.tables import read_table
 from barlytics.streaming import jobs as sj
-from helpers import lines_df
+from barlytics.streaming import tails
+from helpers import bars_from_closes, lines_df
 
 
 def _land(df, folder, parts: int, key: str):
@@ -92,6 +93,18 @@ def test_live_snapshot_takes_late_and_revised_bars_in_any_order(spark, odd, tmp_
             assert (got[symbol][c] is None) == (r[c] is None) and abs((got[symbol][c] or 0) - (r[c] or 0)) < 1e-9
 
 
+def test_month_rows_of_the_live_snapshot_are_worked_out_without_a_python_pass_over_bars(spark):
+    bars = bars_from_closes(spark, {"A": [float(k) for k in range(1, 41)]})    # made-up series of 40 days from 1 January
+    revised = bars.where("close = 3").withColumns({"close": F.lit(float("nan")), "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 1 DAY")})
+    rows = tails.month_tails(bars.union(revised).withColumn("month", tails.month_of("ts")))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan and plan.count("Exchange hashpartitioning") == 1
+    january, february = rows.orderBy("month").collect()
+    assert (january.month, january.bars, january.bad, january.without_volume) == ("2024-01", 31, 1, 0)
+    assert (february.bars, february.bad, february.closes) == (9, 0, [float(k) for k in range(32, 41)])
+    assert january.closes[:2] == [1.0, 2.0] and january.closes[2] != january.closes[2] and len(january.times) == 31
+
+
 def test_file_ingest_loads_each_file_once(spark, tmp_path):
     # made-up uploads; the second batch repeats one file under the same path
     first = lines_df(spark, {"u/A.csv": ["time,open,high,low,close,Volume", "1700000000,1,2,0.5,1.5,10"],
