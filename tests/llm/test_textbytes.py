@@ -1,6 +1,9 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
-from barlytics.llm.textbytes import byte_hash, running_byte_hash, window_hash
+from barlytics.llm.textbytes import NOT_SPACE, byte_hash, running_byte_hash, text_runs, window_hash, word_spans
 
 
 def test_regular_strings_have_hashes_of_their_own():
@@ -21,3 +24,14 @@ def test_case_counts_unless_folded():
         starts = np.array([0, 1200])
         assert len(set(byte_hash(data, starts, starts + size).tolist())) == 2
         assert len(set(byte_hash(data, starts, starts + size, fold_case=True).tolist())) == 1
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array(["some words made up for the test " * 60] * 2000)
+    tracemalloc.start()
+    for _, _, data, offsets in text_runs(texts):
+        starts, ends, _ = word_spans(data, offsets, NOT_SPACE)
+        byte_hash(data, starts, ends, fold_case=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20
