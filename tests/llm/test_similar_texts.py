@@ -59,6 +59,22 @@ def test_components_match_all_pairs(spark, monkeypatch, seed, common):
     assert len(found) == len(rows)
 
 
+def test_texts_with_many_changes_of_their_own_hardly_meet(spark, monkeypatch):
+    rng, met = random.Random(13), []
+    base, texts = words(rng, 120), []
+    for k in range(160):
+        own = list(base)
+        for at in rng.sample(range(10, 110, 8), 2 if k % 16 == 0 else 4):
+            own[at] = f"new{rng.randrange(10**6)}"
+        texts.append((k, " ".join(own)))
+    meetings = similar_texts._meetings
+    monkeypatch.setattr(similar_texts, "_meetings", lambda *a: met.append(meetings(*a)) or met[0])
+    own = sets(texts)
+    want = reach(own, lambda a, b: 100 * len(own[a] & own[b]) >= 85 * len(own[a] | own[b]))
+    assert {r.id: r.component for r in similar_texts.similar_texts(table(spark, texts)).collect()} == want
+    assert len(set(want.values())) > 140 and met[0].count() <= len(texts)
+
+
 def test_odd_ids_and_empty_table(spark):
     assert similar_texts.similar_texts(table(spark, [])).collect() == []
     rows = [(None, "a b c d e"), (4, "a b c d e"), (4, "a b c d e"), (None, "x"), (None, None), (6, " ")]
